@@ -76,16 +76,28 @@ def _emphasis_nano(text: Column) -> Column:
     return (bangs * F.lit(int(EXCLAMATION_EACH * NANO)) + q).cast("bigint")
 
 
-def _lexicon_side(lexicon: DataFrame, suffix: str) -> DataFrame:
+_LEX_COLS = ("term", "val", "boost", "neg")
+
+
+def _lexicon_side(lexicon: DataFrame) -> DataFrame:
+    """The lexicon under neutral column names.  All four lookups join this same
+    plan, so Spark builds and ships one broadcast and reuses it."""
     return lexicon.select(
-        F.col("term").alias(f"term{suffix}"),
-        F.col("valence").alias(f"val{suffix}"),
-        F.col("boost").alias(f"boost{suffix}"),
-        F.col("is_negator").alias(f"neg{suffix}"),
+        F.col("term").alias("lx_term"),
+        F.col("valence").alias("lx_val"),
+        F.col("boost").alias("lx_boost"),
+        F.col("is_negator").alias("lx_neg"),
     )
 
 
-def token_rows(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFrame) -> DataFrame:
+def _lookup(df: DataFrame, side: DataFrame, key: Column, suffix: str) -> DataFrame:
+    joined = df.join(side, key == F.col("lx_term"), "left")
+    return joined.withColumnsRenamed({f"lx_{c}": f"{c}{suffix}" for c in _LEX_COLS})
+
+
+def token_rows(
+    df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per sentiment-bearing token (plus one anchor row per text).
 
     Output: keys, n_tok, cap_diff, but_at, emph_nano, pos, tok, the
@@ -93,6 +105,7 @@ def token_rows(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataF
     """
     text = F.col(text_col)
     toks = scoring_tokens(text)
+    keys = [*keys, *carry]
     staged = df.select(*keys, toks.alias("_toks"), _emphasis_nano(text).alias("emph_nano"))
     t = F.col("_toks")
     ctx = F.transform(
@@ -106,24 +119,30 @@ def token_rows(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataF
             F.get(t, i + 1).alias("n1"),
         ),
     )
-    exploded = staged.select(
+    # Review-level facts are computed in their own projection below the
+    # generator.  Expressions placed in the same select as a generator are
+    # evaluated after it, once per exploded row, which would make each of them
+    # quadratic in the text length.
+    facts = staged.select(
         *keys,
         F.size(t).alias("n_tok"),
         (F.exists(t, is_upper) & F.exists(t, lambda w: ~is_upper(w))).alias("cap_diff"),
         F.array_position(F.transform(t, F.lower), "but").cast("int").alias("but_at"),
         "emph_nano",
-        F.explode_outer(ctx).alias("c"),
+        ctx.alias("_ctx"),
+    )
+    exploded = facts.select(
+        *keys, "n_tok", "cap_diff", "but_at", "emph_nano", F.explode_outer("_ctx").alias("c")
     ).select(*keys, "n_tok", "cap_diff", "but_at", "emph_nano", "c.*")
 
-    lex0 = _lexicon_side(lexicon, "0")
-    looked = exploded.join(lex0, F.lower(F.col("tok")) == F.col("term0"), "left")
+    side = _lexicon_side(lexicon)
+    looked = _lookup(exploded, side, F.lower(F.col("tok")), "0")
     # Keep sentiment-bearing tokens, and position 0 (or the empty-text row) as an
     # anchor so every text reaches the aggregate.
     looked = looked.where(F.col("val0").isNotNull() | F.col("pos").isNull() | (F.col("pos") == 0))
     for d in (1, 2, 3):
-        side = _lexicon_side(lexicon, str(d))
         key = F.when(F.col("val0").isNotNull(), F.lower(F.col(f"p{d}")))
-        looked = looked.join(side, key == F.col(f"term{d}"), "left")
+        looked = _lookup(looked, side, key, str(d))
     return looked
 
 
@@ -207,14 +226,19 @@ def score_texts(
     text_col: str,
     lexicon: DataFrame,
     breakdown: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Score each row's text; one output row per key.
 
-    Output: keys + ``score`` (compound, four decimals, halves up; 0 for a text
+    ``carry`` names columns (functionally dependent on the key) that travel
+    through the scorer as extra grouping columns.  Use it only for short
+    values such as lines: every token row holds a copy.
+
+    Output: keys + carry + ``score`` (compound, four decimals, halves up; 0 for a text
     without tokens, null for null text).  With ``breakdown`` also ``neg``,
     ``neu`` and ``pos`` shares (three decimals).  ``keys`` must be unique.
     """
-    keys = list(keys)
+    keys = [*keys, *carry]
     vals = token_values(token_rows(df, keys, text_col, lexicon))
     pos_mass = F.when(F.col("v_nano") > 0, F.col("v_nano") + F.lit(NANO))
     neg_mass = F.when(F.col("v_nano") < 0, -F.col("v_nano") + F.lit(NANO))

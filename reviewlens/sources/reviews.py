@@ -25,8 +25,14 @@ def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_reviews(raw: DataFrame) -> DataFrame:
-    """One stored row per review_id (copies are identical)."""
-    return raw.dropDuplicates(["review_id"])
+    """One stored row per review_id.
+
+    Stored copies of a review are identical in every column, so a hash
+    ``distinct`` after hash-partitioning by review_id removes them: one
+    shuffle, no sort, and the result stays partitioned by review_id for the
+    scorer and joins downstream.
+    """
+    return raw.repartition("review_id").distinct()
 
 
 def validate(raw_distinct: DataFrame) -> DataFrame:
