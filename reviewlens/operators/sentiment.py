@@ -286,3 +286,152 @@ def sentiment_class(score: Column) -> Column:
         .when((score > 0.25) & (score <= 1), F.lit(1))
         .cast("int")
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# The same rules in DuckDB SQL, written the other way round: tokens are
+# unnested to rows and their neighbours found with lag/lead windows.  Tests
+# compare the Spark job with it.  It scores ``src(k, text)`` into
+# ``scores(k, score, neg, neu, pos)`` and needs the ``lex`` CTE of the cleaned
+# lexicon (reviewlens.sources.words.CLEAN_LEXICON_SQL).
+
+_SQL_WORD = r"[^\t-\r\x1c-\x1f\x{85}\p{Z}]+"
+_SQL_PUNCT = r"^[!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+$"
+
+
+def _d(x: float) -> str:
+    return f"CAST({x!r} AS DOUBLE)"
+
+
+def _sql_upper(c: str) -> str:
+    return f"(upper({c}) = {c} AND lower({c}) <> {c})"
+
+
+def _sql_negated(d: int) -> str:
+    return f"(coalesce(g{d}, false) OR contains(lower(p{d}), 'n''t'))"
+
+
+def _sql_pass(d: int, prev: str) -> str:
+    ran = f"(p{d} IS NOT NULL AND v{d} IS NULL)"
+    scalar = f"(b{d} + CASE WHEN {_sql_upper(f'p{d}')} AND cap THEN {_d(CAPS_INCREMENT)} ELSE {_d(0.0)} END)"
+    signed = f"(CASE WHEN {prev} < 0 THEN -{scalar} ELSE {scalar} END * {_d(DISTANCE_SCALE[d])})"
+    boosted = f"CASE WHEN {ran} AND b{d} IS NOT NULL THEN {prev} + {signed} ELSE {prev} END"
+    if d == 1:
+        rule = f"CASE WHEN {_sql_negated(1)} THEN bo * {_d(NEGATION_SCALAR)} ELSE bo END"
+    elif d == 2:
+        rule = (
+            f"CASE WHEN lower(p2) = 'never' AND lower(p1) IN ('so', 'this') THEN bo * {_d(NEVER_SO_SCALAR_D2)} "
+            f"WHEN {_sql_negated(2)} THEN bo * {_d(NEGATION_SCALAR)} ELSE bo END"
+        )
+    else:
+        never_so = (
+            "coalesce((lower(p3) = 'never' AND lower(p2) IN ('so', 'this')) OR lower(p1) IN ('so', 'this'), false)"
+        )
+        hedge = (
+            "coalesce((lower(p3) IN ('kind', 'sort') AND lower(p2) = 'of') "
+            "OR (lower(p2) IN ('kind', 'sort') AND lower(p1) = 'of'), false)"
+        )
+        ruled = (
+            f"(CASE WHEN {never_so} THEN bo * {_d(NEVER_SO_SCALAR_D3)} "
+            f"WHEN {_sql_negated(3)} THEN bo * {_d(NEGATION_SCALAR)} ELSE bo END)"
+        )
+        rule = f"CASE WHEN {hedge} THEN {ruled} - {_d(HEDGE_DECREMENT)} ELSE {ruled} END"
+    return f"""
+pass{d} AS (
+  SELECT * EXCLUDE (bo), CASE WHEN {ran} THEN {rule} ELSE bo END AS c{d}
+  FROM (SELECT *, {boosted} AS bo FROM {'base' if d == 1 else f'pass{d - 1}'})
+)"""
+
+
+SCORE_TEXTS_SQL = f"""
+toks AS (
+  SELECT k, text,
+         list_transform(
+           list_filter(regexp_extract_all(text, '{_SQL_WORD}'), lambda x: length(x) > 1),
+           lambda x: CASE WHEN length(regexp_replace(x, '{_SQL_PUNCT}', '', 'g')) >= 2
+                     THEN regexp_replace(x, '{_SQL_PUNCT}', '', 'g') ELSE x END) AS t
+  FROM src
+),
+per_text AS (
+  SELECT k, len(t) AS n_tok,
+         CAST(least(length(text) - length(replace(text, '!', '')), {EXCLAMATION_MAX}) * {int(EXCLAMATION_EACH * NANO)}
+              + CASE WHEN length(text) - length(replace(text, '?', '')) > 3 THEN {int(QUESTION_MANY * NANO)}
+                     WHEN length(text) - length(replace(text, '?', '')) > 1
+                     THEN (length(text) - length(replace(text, '?', ''))) * {int(QUESTION_EACH * NANO)}
+                     ELSE 0 END AS BIGINT) AS emph
+  FROM toks
+),
+tok_rows AS (
+  SELECT k, unnest(t) AS tok, unnest(range(len(t))) AS pos FROM toks
+),
+ctx AS (
+  SELECT k, pos, tok,
+         lag(tok, 1) OVER w AS p1, lag(tok, 2) OVER w AS p2, lag(tok, 3) OVER w AS p3, lead(tok, 1) OVER w AS n1,
+         bool_or({_sql_upper('tok')}) OVER (PARTITION BY k) AND NOT bool_and({_sql_upper('tok')}) OVER (PARTITION BY k) AS cap,
+         min(CASE WHEN lower(tok) = 'but' THEN pos END) OVER (PARTITION BY k) AS but_pos
+  FROM tok_rows
+  WINDOW w AS (PARTITION BY k ORDER BY pos)
+),
+base AS (
+  SELECT c.*, l0.valence AS v0, l0.boost AS b0,
+         l1.valence AS v1, l1.boost AS b1, l1.is_negator AS g1,
+         l2.valence AS v2, l2.boost AS b2, l2.is_negator AS g2,
+         l3.valence AS v3, l3.boost AS b3, l3.is_negator AS g3,
+         CASE WHEN {_sql_upper('tok')} AND cap
+              THEN CASE WHEN l0.valence > 0 THEN l0.valence + {_d(CAPS_INCREMENT)} ELSE l0.valence - {_d(CAPS_INCREMENT)} END
+              ELSE l0.valence END AS c0
+  FROM ctx c
+  LEFT JOIN lex l0 ON l0.term = lower(c.tok)
+  LEFT JOIN lex l1 ON l1.term = lower(c.p1)
+  LEFT JOIN lex l2 ON l2.term = lower(c.p2)
+  LEFT JOIN lex l3 ON l3.term = lower(c.p3)
+),
+{_sql_pass(1, 'c0')},
+{_sql_pass(2, 'c1')},
+{_sql_pass(3, 'c2')},
+valued AS (
+  SELECT k,
+         CASE WHEN v0 IS NOT NULL AND b0 IS NULL AND NOT coalesce(lower(tok) = 'kind' AND lower(n1) = 'of', false)
+              THEN (CASE WHEN coalesce(lower(p1) = 'least' AND NOT coalesce(lower(p2) IN ('at', 'very'), false), false)
+                         THEN c3 * {_d(NEGATION_SCALAR)} ELSE c3 END)
+                   * CASE WHEN but_pos IS NOT NULL AND pos < but_pos THEN {_d(BUT_BEFORE)}
+                          WHEN but_pos IS NOT NULL AND pos > but_pos THEN {_d(BUT_AFTER)}
+                          ELSE {_d(1.0)} END
+              ELSE {_d(0.0)} END AS v
+  FROM pass3
+),
+nano AS (SELECT k, CAST(floor(v * {float(NANO)!r} + 0.5) AS BIGINT) AS vn FROM valued),
+sums AS (
+  SELECT k, CAST(sum(vn) AS BIGINT) AS s,
+         CAST(coalesce(sum(CASE WHEN vn > 0 THEN vn + {NANO} END), 0) AS BIGINT) AS pm,
+         CAST(coalesce(sum(CASE WHEN vn < 0 THEN -vn + {NANO} END), 0) AS BIGINT) AS nm,
+         count(*) FILTER (WHERE vn <> 0) AS n_nonzero
+  FROM nano GROUP BY k
+),
+totals AS (
+  SELECT p.k, p.n_tok, p.emph, coalesce(s.s, 0) AS s, coalesce(s.pm, 0) AS pm, coalesce(s.nm, 0) AS nm,
+         coalesce(s.n_nonzero, 0) AS n_nonzero
+  FROM per_text p LEFT JOIN sums s USING (k)
+),
+scores AS (
+  SELECT k,
+         CASE WHEN n_tok IS NULL THEN NULL
+              ELSE floor((x / sqrt(x * x + {_d(NORMALIZATION_ALPHA)})) * {_d(10000.0)} + {_d(0.5)}) / {_d(10000.0)} END AS score,
+         CASE WHEN n_tok IS NULL THEN NULL WHEN n_tok = 0 THEN {_d(0.0)}
+              ELSE floor(CAST(ne AS DOUBLE) / tot * {_d(1000.0)} + {_d(0.5)}) / {_d(1000.0)} END AS neg,
+         CASE WHEN n_tok IS NULL THEN NULL WHEN n_tok = 0 THEN {_d(0.0)}
+              ELSE floor(CAST(nu AS DOUBLE) / tot * {_d(1000.0)} + {_d(0.5)}) / {_d(1000.0)} END AS neu,
+         CASE WHEN n_tok IS NULL THEN NULL WHEN n_tok = 0 THEN {_d(0.0)}
+              ELSE floor(CAST(pe AS DOUBLE) / tot * {_d(1000.0)} + {_d(0.5)}) / {_d(1000.0)} END AS pos
+  FROM (
+    SELECT *, CAST(pe + ne + nu AS DOUBLE) AS tot
+    FROM (
+      SELECT *,
+             CAST(CASE WHEN s > 0 THEN s + emph WHEN s < 0 THEN s - emph ELSE s END AS DOUBLE) / {float(NANO)!r} AS x,
+             CASE WHEN pm > nm THEN pm + emph ELSE pm END AS pe,
+             CASE WHEN nm > pm THEN nm + emph ELSE nm END AS ne,
+             CAST(n_tok - n_nonzero AS BIGINT) * {NANO} AS nu
+      FROM totals
+    )
+  )
+)"""

@@ -71,3 +71,34 @@ def quarantine(validated: DataFrame) -> DataFrame:
         F.coalesce(bad_grade, F.lit(False)).alias("bad_grade"),
         F.coalesce(bad_date, F.lit(False)).alias("bad_date"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB formulations of the same rules, used by the tests as an independent
+# check.  They read the raw tables registered as views under their names.
+
+# White space (as in reviewlens.functions.text) in RE2 syntax.
+SQL_WHITE_SPACE = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
+
+
+def sql_strip(expr: str) -> str:
+    """SQL for ``expr`` with outer white space removed."""
+    return f"regexp_replace({expr}, '^{SQL_WHITE_SPACE}+|{SQL_WHITE_SPACE}+$', '', 'g')"
+
+
+VALIDATED_REVIEWS_SQL = f"""
+validated AS (
+  SELECT review_id,
+         CASE WHEN regexp_full_match({sql_strip('grade')}, '[0-9]{{1,3}}')
+                   AND CAST({sql_strip('grade')} AS INTEGER) <= 100
+              THEN CAST({sql_strip('grade')} AS INTEGER) END AS grade,
+         NULLIF({sql_strip('publication')}, '') AS publication,
+         lower(NULLIF({sql_strip('publication')}, '')) AS publication_key,
+         text,
+         CASE WHEN regexp_full_match({sql_strip('date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                   AND substr({sql_strip('date')}, 1, 4) <> '0000'
+              THEN CAST(try_strptime({sql_strip('date')}, '%Y-%m-%d') AS DATE) END AS date,
+         grade AS raw_grade,
+         date AS raw_date
+  FROM (SELECT DISTINCT * FROM reviews) r
+)"""

@@ -76,3 +76,34 @@ def word_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     }
     cleaned = cleaners[name](raw)
     return F.broadcast(cleaned) if row_count_at_most(raw, MAX_BROADCAST_ROWS) else cleaned
+
+
+# ------------------------------------------------------------ reference SQL
+
+def _sql_norm(col: str) -> str:
+    from reviewlens.sources.reviews import sql_strip
+
+    return f"lower({sql_strip(col)})"
+
+
+CLEAN_LEXICON_SQL = f"""
+lex AS (
+  SELECT {_sql_norm('term')} AS term,
+         avg(DISTINCT valence) AS valence,
+         avg(DISTINCT boost) AS boost,
+         bool_or(coalesce(is_negator, false)) AS is_negator
+  FROM lexicon
+  WHERE {_sql_norm('term')} <> ''
+  GROUP BY 1
+)"""
+
+CLEAN_STOPWORDS_SQL = f"""
+stop AS (SELECT DISTINCT {_sql_norm('term')} AS term FROM stopwords WHERE {_sql_norm('term')} <> '')"""
+
+CLEAN_LEMMAS_SQL = """
+lem AS (SELECT form, min(lemma) AS lemma FROM lemmas GROUP BY form)"""
+
+CLEAN_EXCLUSIONS_SQL = f"""
+excl AS (SELECT DISTINCT target, {_sql_norm('term')} AS term FROM exclusions)"""
+
+LOAD_LEXICON_SQL = f"WITH {CLEAN_LEXICON_SQL} SELECT term, valence, boost, is_negator FROM lex"
