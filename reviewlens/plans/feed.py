@@ -44,3 +44,19 @@ def feed_arrival_lag(spark: SparkSession, data_dir: str, epoch: str = FEED_EPOCH
     sent_hour = F.floor(micros / F.lit(3_600_000_000))
     lag = (F.col("first_file") - sent_hour).cast("int")
     return per_line.groupBy(lag.alias("lag")).agg(F.count("*").alias("lines"))
+
+
+# ------------------------------------------------------------ reference SQL
+
+FEED_LINES_PER_FILE_SQL = """
+WITH received AS (SELECT file_no, count(*) AS received FROM feed_lines GROUP BY file_no),
+firsts AS (SELECT line_id, min(file_no) AS f FROM feed_lines GROUP BY line_id),
+new AS (SELECT f AS file_no, count(*) AS new_lines FROM firsts GROUP BY f)
+SELECT file_no, received, coalesce(new_lines, 0) AS new_lines, received - coalesce(new_lines, 0) AS resent
+FROM received LEFT JOIN new USING (file_no)"""
+
+FEED_ARRIVAL_LAG_SQL = """
+WITH firsts AS (SELECT line_id, min(file_no) AS f, min(sent_at) AS sent_at FROM feed_lines GROUP BY line_id)
+SELECT CAST(f - floor((epoch_us(sent_at) - epoch_us(TIMESTAMPTZ '2024-06-01 00:00:00+00')) / 3600000000) AS INTEGER) AS lag,
+       count(*) AS lines
+FROM firsts GROUP BY 1"""

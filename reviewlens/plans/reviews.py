@@ -16,7 +16,14 @@ from reviewlens.functions.hashing import sample_hash
 from reviewlens.functions.parsing import GRADE_MARKERS, TEXT_MARKERS, is_missing, parse_date, parse_grade
 from reviewlens.operators.stats import equal_width_histogram, global_top_k, percent
 from reviewlens.sources.csv_io import read_csv, write_csv
-from reviewlens.sources.reviews import dedupe_reviews, distinct_reviews, quarantine, raw_reviews
+from reviewlens.sources.reviews import (
+    VALIDATED_REVIEWS_SQL,
+    dedupe_reviews,
+    distinct_reviews,
+    quarantine,
+    raw_reviews,
+    sql_strip,
+)
 from reviewlens.sources.storage import new_run_dir
 from reviewlens.sources.tables import REVIEWS_SCHEMA
 
@@ -207,3 +214,93 @@ def grade_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Parsed grades of distinct reviews in ``bins`` equal-width bins."""
     return equal_width_histogram(distinct_reviews(spark, data_dir), "grade", bins)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL over the raw tables (registered as views under their names),
+# used by the tests as an independent statement of each query's result.
+
+def _sql_missing(col: str, markers: tuple[str, ...] = ()) -> str:
+    parts = [f"{col} IS NULL", f"{col} = ''", f"regexp_full_match(lower({sql_strip(col)}), '[+-]?nan')"]
+    parts += [f"contains({col}, '{m}')" for m in markers]
+    return "(" + " OR ".join(parts) + ")"
+
+
+def _sql_band(col: str) -> str:
+    cases = " ".join(f"WHEN {col} BETWEEN {lo} AND {hi} THEN '{label}'" for label, lo, hi in GRADE_BANDS)
+    return f"CASE {cases} END"
+
+
+def sql_sample_hash(key: str, seed: int) -> str:
+    return f"CAST('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 8) AS UBIGINT)"
+
+
+def sql_histogram(values_cte: str, bins: int) -> str:
+    """SQL of an equal-width histogram over ``vals(x DOUBLE)`` defined by ``values_cte``."""
+    return f"""
+{values_cte},
+b AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM vals),
+binned AS (
+  SELECT (SELECT count(*) FROM range(1, {bins}) r(i) WHERE b.lo + i * ((b.hi - b.lo) / CAST({bins} AS DOUBLE)) <= x) AS bin
+  FROM vals, b),
+grid AS (SELECT CAST(i AS INTEGER) AS bin, lo, hi FROM range(0, {bins}) r(i), b WHERE lo IS NOT NULL)
+SELECT g.bin,
+       CASE WHEN g.bin = 0 THEN lo ELSE lo + g.bin * ((hi - lo) / CAST({bins} AS DOUBLE)) END AS bin_lo,
+       CASE WHEN g.bin = {bins - 1} THEN hi ELSE lo + (g.bin + 1) * ((hi - lo) / CAST({bins} AS DOUBLE)) END AS bin_hi,
+       (SELECT count(*) FROM binned WHERE binned.bin = g.bin) AS n
+FROM grid g"""
+
+
+TABLE_SHAPE_SQL = "SELECT count(*) AS n_rows, 5 AS n_columns, count(DISTINCT review_id) AS n_reviews FROM reviews"
+
+DESCRIBE_REVIEWS_SQL = f"""
+WITH {VALIDATED_REVIEWS_SQL.replace("(SELECT DISTINCT * FROM reviews)", "reviews")}
+SELECT count(grade) AS grade_count, avg(grade) AS grade_mean, stddev_samp(grade) AS grade_stddev,
+       min(grade) AS grade_min, max(grade) AS grade_max, min(date) AS date_min, max(date) AS date_max,
+       count(text) AS text_count
+FROM validated"""
+
+MISSING_VALUE_COUNTS_SQL = f"""
+SELECT count(*) FILTER (WHERE review_id IS NULL) AS review_id,
+       count(*) FILTER (WHERE {_sql_missing('grade', GRADE_MARKERS)}) AS grade,
+       count(*) FILTER (WHERE {_sql_missing('publication')}) AS publication,
+       count(*) FILTER (WHERE {_sql_missing('text', TEXT_MARKERS)}) AS text,
+       count(*) FILTER (WHERE {_sql_missing('date')}) AS date
+FROM reviews"""
+
+FLAG_MISSING_VALUES_SQL = f"""
+SELECT review_id, {_sql_missing('grade', GRADE_MARKERS)} AS grade_missing,
+       {_sql_missing('text', TEXT_MARKERS)} AS text_missing
+FROM (SELECT DISTINCT * FROM reviews)"""
+
+PARSE_REVIEW_DATES_SQL = f"WITH {VALIDATED_REVIEWS_SQL} SELECT review_id, raw_date, date FROM validated"
+
+FIRST_REVIEWS_SQL = f"""
+WITH {VALIDATED_REVIEWS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY review_id) AS INTEGER) AS rank, review_id, date, text, grade
+FROM validated ORDER BY review_id LIMIT 10"""
+
+SAMPLE_REVIEWS_FRACTION_SQL = f"""
+SELECT DISTINCT * FROM reviews WHERE {sql_sample_hash('review_id', 0)} < {int(0.1 * 2**32)}"""
+
+SAMPLE_REVIEWS_N_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY h, review_id) AS INTEGER) AS rank, review_id, grade, publication, text, date
+FROM (SELECT *, {sql_sample_hash('review_id', 0)} AS h FROM (SELECT DISTINCT * FROM reviews))
+ORDER BY h, review_id LIMIT 5"""
+
+GRADE_COUNTS_SQL = f"WITH {VALIDATED_REVIEWS_SQL} SELECT grade, count(*) AS n FROM validated GROUP BY grade"
+
+GRADE_BANDS_SQL = f"WITH {VALIDATED_REVIEWS_SQL} SELECT review_id, grade, {_sql_band('grade')} AS band FROM validated"
+
+GRADE_BAND_SHARES_SQL = f"""
+WITH {VALIDATED_REVIEWS_SQL},
+bands(band) AS (VALUES {", ".join(f"('{label}')" for label, _, _ in GRADE_BANDS)}),
+counts AS (SELECT {_sql_band('grade')} AS band, count(*) AS n FROM validated GROUP BY 1),
+filled AS (SELECT bands.band, coalesce(n, 0) AS n FROM bands LEFT JOIN counts USING (band)),
+total AS (SELECT sum(n) AS t FROM filled)
+SELECT band, n, CASE WHEN t > 0 THEN floor(100.0 * n / t * 10 + 0.5) / 10 END AS pct FROM filled, total"""
+
+GRADE_HISTOGRAM_SQL = "WITH " + f"{VALIDATED_REVIEWS_SQL}," + sql_histogram(
+    "vals AS (SELECT CAST(grade AS DOUBLE) AS x FROM validated WHERE grade IS NOT NULL)", 10
+)

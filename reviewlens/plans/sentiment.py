@@ -13,8 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
 from reviewlens.functions.text import split_lines, word_count
-from reviewlens.operators.sentiment import score_texts, scoring_tokens, sentiment_class
+from reviewlens.operators.sentiment import SCORE_TEXTS_SQL, score_texts, scoring_tokens, sentiment_class
 from reviewlens.operators.stats import (
     equal_width_histogram,
     fit_columns,
@@ -22,12 +24,11 @@ from reviewlens.operators.stats import (
     global_top_k,
     top_k,
 )
-from reviewlens.plans.reviews import band_domain, grade_band, sample_reviews_n
+from reviewlens.plans.reviews import _sql_band, band_domain, grade_band, sample_reviews_n, sql_histogram
 from reviewlens.sources.csv_io import read_csv, write_csv
-from reviewlens.sources.reviews import distinct_reviews
+from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, distinct_reviews
 from reviewlens.sources.storage import new_run_dir
-from reviewlens.sources.words import word_table
-from reviewlens.sources.tables import StructType, StructField, LongType, StringType, DoubleType
+from reviewlens.sources.words import CLEAN_LEXICON_SQL, word_table
 
 SCORES_CSV_SCHEMA = StructType(
     [StructField("review_id", LongType()), StructField("text", StringType()), StructField("score", DoubleType())]
@@ -334,3 +335,112 @@ def scoring_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.select("review_id", F.explode(scoring_tokens(F.col("text"))).alias("tok")).select(
         "review_id", F.lower("tok").alias("term_lc")
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+SQL_WORD_COUNT = r"len(regexp_extract_all(text, '[^\t-\r\x1c-\x1f\x{85}\p{Z}]+'))"
+
+SCORED_REVIEWS_SQL = f"""
+{VALIDATED_REVIEWS_SQL},
+{CLEAN_LEXICON_SQL},
+src AS (SELECT review_id AS k, text FROM validated),
+{SCORE_TEXTS_SQL},
+scored AS (
+  SELECT v.*, s.score, s.neg, s.neu, s.pos,
+         CAST(CASE WHEN s.score > -1 AND s.score <= 0.25 THEN 0 WHEN s.score > 0.25 AND s.score <= 1 THEN 1 END AS INTEGER) AS target
+  FROM validated v JOIN scores s ON s.k = v.review_id
+)"""
+
+SENTIMENT_CLASSES_SQL = f"WITH {SCORED_REVIEWS_SQL} SELECT review_id, score, target FROM scored"
+
+CLASS_COUNTS_SQL = f"""
+WITH {SCORED_REVIEWS_SQL},
+t(target) AS (VALUES (0), (1)),
+c AS (SELECT target, count(*) AS n FROM scored WHERE target IS NOT NULL GROUP BY target),
+f AS (SELECT t.target, coalesce(n, 0) AS n FROM t LEFT JOIN c USING (target))
+SELECT target, n, CASE WHEN sum(n) OVER () > 0 THEN n / sum(n) OVER () END AS share FROM f"""
+
+CLASS_REVIEWS_SQL = f"WITH {SCORED_REVIEWS_SQL} SELECT review_id, text, score FROM scored WHERE target = 1"
+
+SCORE_HISTOGRAM_SQL = f"WITH {SCORED_REVIEWS_SQL}," + sql_histogram(
+    "vals AS (SELECT score AS x FROM scored WHERE score IS NOT NULL)", 15
+)
+
+POLARITY_BREAKDOWN_SQL = f"WITH {SCORED_REVIEWS_SQL} SELECT review_id, neg, neu, pos, score AS compound FROM scored"
+
+SCORE_REVIEW_LINES_SQL = f"""
+WITH {VALIDATED_REVIEWS_SQL},
+{CLEAN_LEXICON_SQL},
+lines AS (
+  SELECT review_id, CAST(generate_subscripts(string_split(text, chr(10)), 1) - 1 AS INTEGER) AS line_no,
+         unnest(string_split(text, chr(10))) AS line
+  FROM validated WHERE text IS NOT NULL),
+src AS (SELECT {{'r': review_id, 'l': line_no}} AS k, line AS text FROM lines),
+{SCORE_TEXTS_SQL}
+SELECT review_id, line_no, line, score FROM lines JOIN scores ON scores.k = {{'r': review_id, 'l': line_no}}"""
+
+PUBLICATION_SENTIMENT_SUMMARY_SQL = f"""
+WITH {SCORED_REVIEWS_SQL}
+SELECT publication_key, count(*) AS reviews, count(score) AS scored, avg(score) AS mean_score,
+       count(*) FILTER (WHERE target = 1) AS positive, avg(grade) AS mean_grade
+FROM scored GROUP BY publication_key"""
+
+MONTHLY_SENTIMENT_TREND_SQL = f"""
+WITH {SCORED_REVIEWS_SQL}
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS reviews, avg(score) AS mean_score,
+       CASE WHEN count(target) > 0 THEN (count(*) FILTER (WHERE target = 1)) / count(target) END AS positive_share
+FROM scored WHERE date IS NOT NULL GROUP BY 1"""
+
+BAND_CLASS_CROSSTAB_SQL = f"""
+WITH {SCORED_REVIEWS_SQL},
+cells AS (SELECT band, target FROM (VALUES ('96-100'), ('90-95'), ('80-89'), ('70-79')) b(band),
+                                   (VALUES (0), (1)) t(target)),
+c AS (SELECT {_sql_band('grade')} AS band, target, count(*) AS n FROM scored
+      WHERE target IS NOT NULL AND {_sql_band('grade')} IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT cells.band, cells.target, coalesce(n, 0) AS n FROM cells LEFT JOIN c USING (band, target))
+SELECT band, target, n, CASE WHEN sum(n) OVER (PARTITION BY band) > 0 THEN n / sum(n) OVER (PARTITION BY band) END AS share_of_band
+FROM f"""
+
+EXTREME_REVIEWS_PER_PUBLICATION_SQL = f"""
+WITH {SCORED_REVIEWS_SQL},
+cands AS (SELECT publication_key, review_id, score FROM scored WHERE score IS NOT NULL AND publication_key IS NOT NULL),
+ranked AS (
+  SELECT *, 'top' AS side, row_number() OVER (PARTITION BY publication_key ORDER BY score DESC, review_id) AS rank FROM cands
+  UNION ALL
+  SELECT *, 'bottom' AS side, row_number() OVER (PARTITION BY publication_key ORDER BY score ASC, review_id) AS rank FROM cands)
+SELECT publication_key, side, CAST(rank AS INTEGER) AS rank, review_id, score FROM ranked WHERE rank <= 3"""
+
+LENGTH_BY_CLASS_SQL = f"""
+WITH {SCORED_REVIEWS_SQL},
+l AS (SELECT target, {SQL_WORD_COUNT} AS n_words FROM scored WHERE target IS NOT NULL),
+r AS (SELECT target, n_words, row_number() OVER (PARTITION BY target ORDER BY n_words) AS rn,
+             count(*) OVER (PARTITION BY target) AS m FROM l),
+s AS (SELECT target, count(*) AS reviews, avg(n_words) AS mean_words,
+             CAST(min(n_words) FILTER (WHERE rn = ceil(m / 2.0)) AS INTEGER) AS median_words,
+             CAST(max(n_words) AS INTEGER) AS max_words FROM r GROUP BY target)
+SELECT t.target, coalesce(reviews, 0) AS reviews, mean_words, median_words, max_words
+FROM (VALUES (0), (1)) t(target) LEFT JOIN s USING (target)"""
+
+_SCORING_TOKENS_SQL = r"""
+stoks AS (
+  SELECT review_id, lower(unnest(list_transform(
+           list_filter(regexp_extract_all(text, '[^\t-\r\x1c-\x1f\x{85}\p{Z}]+'), lambda x: length(x) > 1),
+           lambda x: CASE WHEN length(regexp_replace(x, '^[!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+$', '', 'g')) >= 2
+                     THEN regexp_replace(x, '^[!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+$', '', 'g') ELSE x END))) AS term_lc
+  FROM validated
+)"""
+
+LEXICON_COVERAGE_SQL = f"""
+WITH {VALIDATED_REVIEWS_SQL}, {CLEAN_LEXICON_SQL}, {_SCORING_TOKENS_SQL}
+SELECT count(*) AS tokens, count(*) FILTER (WHERE lex.valence IS NOT NULL) AS matched,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE lex.valence IS NOT NULL)) / count(*) END AS share,
+       count(DISTINCT term_lc) FILTER (WHERE lex.term IS NULL) AS unknown_terms
+FROM stoks LEFT JOIN lex ON lex.term = stoks.term_lc"""
+
+UNKNOWN_TERMS_TOP_SQL = f"""
+WITH {VALIDATED_REVIEWS_SQL}, {CLEAN_LEXICON_SQL}, {_SCORING_TOKENS_SQL},
+c AS (SELECT term_lc AS term, count(*) AS n, count(DISTINCT review_id) AS reviews FROM stoks
+      WHERE term_lc NOT IN (SELECT term FROM lex) GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, term) AS INTEGER) AS rank, term, n, reviews
+FROM c ORDER BY n DESC, term LIMIT 100"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import word_count
 from reviewlens.operators.stats import confidence_band, least_squares
-from reviewlens.plans.sentiment import scored_reviews
+from reviewlens.plans.sentiment import SCORED_REVIEWS_SQL, SQL_WORD_COUNT, scored_reviews
 
 BOOTSTRAP_RESAMPLES = 200
 BOOTSTRAP_SEED = 0
@@ -125,3 +125,43 @@ def regression_band_bootstrap(
         F.percentile("yb", 0.975).alias("upper"),
         F.count("*").alias("resamples"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+_SERIES_SQL = f"""
+{SCORED_REVIEWS_SQL},
+pts AS (SELECT review_id, score, {SQL_WORD_COUNT} AS n_words FROM scored WHERE score IS NOT NULL),
+series AS (SELECT score, CAST(arg_max(n_words, review_id) AS INTEGER) AS n_words, min(review_id) AS first_id
+           FROM pts GROUP BY score)"""
+
+
+def _sql_fit(points: str) -> str:
+    return f"""
+SELECT count(*) AS n,
+       CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 THEN regr_sxy(y, x) / regr_sxx(y, x) END AS slope,
+       CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 THEN avg(y) - regr_sxy(y, x) / regr_sxx(y, x) * avg(x) END AS intercept,
+       CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
+            THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END AS r,
+       CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
+            THEN power(regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)), 2) END AS r2
+FROM {points}"""
+
+
+LENGTH_BY_SCORE_SQL = f"WITH {_SERIES_SQL} SELECT score, n_words, first_id FROM series"
+
+SERIES_SORTED_BY_LENGTH_SQL = f"""
+WITH {_SERIES_SQL}
+SELECT CAST(row_number() OVER (ORDER BY n_words, first_id) AS INTEGER) AS rank, score, n_words, first_id FROM series"""
+
+SERIES_SORTED_BY_SCORE_SQL = f"""
+WITH {_SERIES_SQL}
+SELECT CAST(row_number() OVER (ORDER BY score) AS INTEGER) AS rank, score, n_words FROM series"""
+
+SCORE_LENGTH_REGRESSION_SQL = f"WITH {_SERIES_SQL}" + _sql_fit(
+    "(SELECT score AS x, CAST(n_words AS DOUBLE) AS y FROM series)"
+)
+
+SCORE_LENGTH_REGRESSION_ALL_SQL = f"WITH {_SERIES_SQL}" + _sql_fit(
+    "(SELECT score AS x, CAST(n_words AS DOUBLE) AS y FROM pts)"
+)

@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from reviewlens.functions.text import normalize, word_count, words
 from reviewlens.operators.stats import global_top_k, top_k
 from reviewlens.operators.tokens import cloud_words, drop_stopwords, lemmatize, review_tokens, tag_adjectives
-from reviewlens.plans.sentiment import review_scores
-from reviewlens.sources.reviews import distinct_reviews
-from reviewlens.sources.words import word_table
+from reviewlens.plans.sentiment import SCORED_REVIEWS_SQL, review_scores
+from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, distinct_reviews
+from reviewlens.sources.words import (
+    CLEAN_EXCLUSIONS_SQL,
+    CLEAN_LEMMAS_SQL,
+    CLEAN_STOPWORDS_SQL,
+    word_table,
+)
 
 # Sketch sizes: log2 of the HLL register count.  2^14 registers give a
 # relative standard error of about 0.8%, 2^16 about 0.4%; small sets are
@@ -201,3 +206,97 @@ def duplicate_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return grouped.where(F.col("n_reviews") >= 2)
 
+
+
+# ------------------------------------------------------------ reference SQL
+
+_TOKENS_SQL = f"""
+{VALIDATED_REVIEWS_SQL},
+{CLEAN_STOPWORDS_SQL},
+{CLEAN_LEMMAS_SQL},
+ntoks AS (
+  SELECT review_id, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS token
+  FROM (SELECT review_id, regexp_extract_all(lower(regexp_replace(text, '[^a-zA-Z0-9]', ' ', 'g')), '[a-z0-9]+') AS t
+        FROM validated WHERE text IS NOT NULL)),
+kept AS (SELECT * FROM ntoks WHERE token NOT IN (SELECT term FROM stop)),
+lemmatized AS (SELECT kept.*, coalesce(lem.lemma, token) AS lemma FROM kept LEFT JOIN lem ON lem.form = token),
+adjectives AS (
+  SELECT review_id, pos, lemma AS term,
+         CASE WHEN p.term IS NOT NULL THEN p.tag WHEN regexp_matches(lemma, '(ble|ful|ous|ive|less)$') THEN 'JJ' END AS tag
+  FROM lemmatized LEFT JOIN pos_tags p ON p.term = lemma)"""
+
+_SQL_WORDS = r"regexp_extract_all(text, '[^\t-\r\x1c-\x1f\x{85}\p{Z}]+')"
+
+NORMALIZED_TEXT_SQL = f"""
+WITH {VALIDATED_REVIEWS_SQL}
+SELECT review_id, lower(regexp_replace(text, '[^a-zA-Z0-9]', ' ', 'g')) AS norm FROM validated WHERE text IS NOT NULL"""
+
+REVIEW_TOKENS_SQL = f"WITH {_TOKENS_SQL} SELECT review_id, pos, token FROM ntoks"
+
+REVIEW_WORD_COUNTS_SQL = f"""
+WITH {VALIDATED_REVIEWS_SQL}
+SELECT review_id, CAST(len({_SQL_WORDS}) AS INTEGER) AS n_words FROM validated"""
+
+REVIEW_WORD_FREQUENCIES_SQL = f"""
+WITH {VALIDATED_REVIEWS_SQL}
+SELECT review_id, word, count(*) AS n
+FROM (SELECT review_id, unnest({_SQL_WORDS}) AS word FROM validated WHERE text IS NOT NULL)
+GROUP BY review_id, word"""
+
+TOKENS_WITHOUT_STOPWORDS_SQL = f"WITH {_TOKENS_SQL} SELECT review_id, pos, token FROM kept"
+
+LEMMATIZED_TOKENS_SQL = f"WITH {_TOKENS_SQL} SELECT review_id, pos, token, lemma FROM lemmatized"
+
+ADJECTIVE_TOKENS_SQL = f"WITH {_TOKENS_SQL} SELECT * FROM adjectives WHERE tag IN ('JJ', 'JJR', 'JJS')"
+
+_ADJ_BY_CLASS = f"""
+{SCORED_REVIEWS_SQL}, {_TOKENS_SQL.replace(VALIDATED_REVIEWS_SQL + ",", "", 1)},
+adj_counts AS (
+  SELECT s.target, a.term, count(*) AS n
+  FROM adjectives a JOIN scored s USING (review_id)
+  WHERE a.tag IN ('JJ', 'JJR', 'JJS') AND s.target IS NOT NULL
+  GROUP BY 1, 2)"""
+
+ADJECTIVE_COUNTS_BY_CLASS_SQL = f"WITH {_ADJ_BY_CLASS} SELECT target, term, n FROM adj_counts"
+
+TOP_ADJECTIVES_BY_CLASS_SQL = f"""
+WITH {_ADJ_BY_CLASS}, {CLEAN_EXCLUSIONS_SQL},
+k AS (SELECT c.* FROM adj_counts c ANTI JOIN excl e ON e.target = c.target AND e.term = c.term),
+r AS (SELECT *, row_number() OVER (PARTITION BY target ORDER BY n DESC, term) AS rank FROM k)
+SELECT target, CAST(rank AS INTEGER) AS rank, term, n FROM r WHERE rank <= 20"""
+
+DUPLICATE_REVIEW_TEXTS_SQL = f"""
+WITH {VALIDATED_REVIEWS_SQL}
+SELECT text, count(*) AS n_reviews, min(review_id) AS min_review_id, max(review_id) AS max_review_id
+FROM validated WHERE text IS NOT NULL AND text <> '' GROUP BY text HAVING count(*) >= 2"""
+
+FREQUENT_TOKENS_APPROX_SQL = f"""
+WITH {_TOKENS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY n DESC, term) AS INTEGER) AS rank, term, n
+FROM (SELECT token AS term, count(*) AS n FROM kept GROUP BY 1) ORDER BY n DESC, term LIMIT 50"""
+
+_CLOUD_WORD = r"[\p{L}\p{N}_][\p{L}\p{N}_']*"
+
+_CLOUD_WORDS_SQL = f"""
+{VALIDATED_REVIEWS_SQL},
+{CLEAN_STOPWORDS_SQL},
+cw AS (
+  SELECT review_id, list_filter(
+           list_transform(regexp_extract_all(text, '{_CLOUD_WORD.replace("'", "''")}'),
+                          lambda w: regexp_replace(lower(w), '''s$', '')),
+           lambda w: NOT regexp_full_match(w, '\\p{{Nd}}+') AND length(w) > 0) AS w
+  FROM validated WHERE text IS NOT NULL)"""
+
+WORD_CLOUD_WEIGHTS_SQL = f"""
+WITH {_CLOUD_WORDS_SQL},
+words AS (SELECT unnest(w) AS word FROM cw),
+vocab AS (SELECT word, count(*) AS n FROM words WHERE word NOT IN (SELECT term FROM stop) GROUP BY word),
+mapped AS (
+  SELECT CASE WHEN v.word LIKE '%s' AND v.word NOT LIKE '%ss' AND length(v.word) > 1
+                   AND substr(v.word, 1, length(v.word) - 1) IN (SELECT word FROM vocab)
+              THEN substr(v.word, 1, length(v.word) - 1) ELSE v.word END AS term, n
+  FROM vocab v),
+totals AS (SELECT term, CAST(sum(n) AS BIGINT) AS n FROM mapped GROUP BY term),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY n DESC, term) AS INTEGER) AS rank, term, n
+           FROM totals ORDER BY n DESC, term LIMIT 200)
+SELECT rank, term, n, n / max(n) OVER () AS weight FROM ranked"""
