@@ -108,32 +108,35 @@ def token_rows(
     keys = [*keys, *carry]
     staged = df.select(*keys, toks.alias("_toks"), _emphasis_nano(text).alias("emph_nano"))
     t = F.col("_toks")
-    ctx = F.transform(
-        t,
-        lambda w, i: F.struct(
-            i.alias("pos"),
-            w.alias("tok"),
-            F.get(t, i - 1).alias("p1"),
-            F.get(t, i - 2).alias("p2"),
-            F.get(t, i - 3).alias("p3"),
-            F.get(t, i + 1).alias("n1"),
-        ),
+    n = F.size(t)
+
+    def shifted(k: int) -> Column:
+        # The token k places back at every position (null before the start),
+        # built from slices so no per-element lambda runs.
+        if k > 0:
+            pad = F.array(*[F.lit(None).cast("string")] * k)
+            return F.slice(F.concat(pad, t), 1, n)
+        return F.slice(F.concat(t, F.array(F.lit(None).cast("string"))), 2, n)
+
+    ctx = F.arrays_zip(
+        t.alias("tok"), shifted(1).alias("p1"), shifted(2).alias("p2"), shifted(3).alias("p3"), shifted(-1).alias("n1")
     )
+    lowered = F.split(F.lower(F.concat_ws(" ", t)), " ")
     # Review-level facts are computed in their own projection below the
     # generator.  Expressions placed in the same select as a generator are
     # evaluated after it, once per exploded row, which would make each of them
     # quadratic in the text length.
     facts = staged.select(
         *keys,
-        F.size(t).alias("n_tok"),
+        n.alias("n_tok"),
         (F.exists(t, is_upper) & F.exists(t, lambda w: ~is_upper(w))).alias("cap_diff"),
-        F.array_position(F.transform(t, F.lower), "but").cast("int").alias("but_at"),
+        F.array_position(lowered, "but").cast("int").alias("but_at"),
         "emph_nano",
         ctx.alias("_ctx"),
     )
     exploded = facts.select(
-        *keys, "n_tok", "cap_diff", "but_at", "emph_nano", F.explode_outer("_ctx").alias("c")
-    ).select(*keys, "n_tok", "cap_diff", "but_at", "emph_nano", "c.*")
+        *keys, "n_tok", "cap_diff", "but_at", "emph_nano", F.posexplode_outer("_ctx").alias("pos", "c")
+    ).select(*keys, "n_tok", "cap_diff", "but_at", "emph_nano", "pos", "c.*")
 
     side = _lexicon_side(lexicon)
     looked = _lookup(exploded, side, F.lower(F.col("tok")), "0")

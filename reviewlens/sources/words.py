@@ -37,13 +37,24 @@ def clean_lexicon(raw: DataFrame) -> DataFrame:
         .where(F.col("term") != "")
         .groupBy("term")
         .agg(
-            F.expr("avg(DISTINCT valence)").alias("valence"),
-            F.expr("avg(DISTINCT boost)").alias("boost"),
+            _mean_of_distinct("valence").alias("valence"),
+            _mean_of_distinct("boost").alias("boost"),
             F.bool_or("is_negator").alias("is_negator"),
         )
     )
 
 
+def _mean_of_distinct(col: str):
+    """Mean of a group's distinct non-null values, summed in ascending order.
+
+    Unlike ``avg(DISTINCT ...)`` this plans without an ``Expand``, so every
+    use of the cleaned lexicon has the same plan and its broadcast is reused.
+    """
+    values = F.array_sort(F.collect_set(col))
+    total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+    return F.when(F.size(values) > 0, total / F.size(values))
+
+
 def clean_stopwords(raw: DataFrame) -> DataFrame:
     """Distinct stop words, trimmed and lower-cased: one column ``term``."""
     return raw.select(normalize_term(F.col("term")).alias("term")).where(F.col("term") != "").distinct()
