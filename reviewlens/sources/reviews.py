@@ -25,14 +25,15 @@ def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_reviews(raw: DataFrame) -> DataFrame:
-    """One stored row per review_id.
+    """One stored row per review_id (stored copies are identical).
 
-    Stored copies of a review are identical in every column, so a hash
-    ``distinct`` after hash-partitioning by review_id removes them: one
-    shuffle, no sort, and the result stays partitioned by review_id for the
-    scorer and joins downstream.
+    ``dropDuplicates`` keeps a partial aggregate before its shuffle, so copies
+    are collapsed inside each map task: even a review whose copies make up a
+    large share of all rows sends at most one row per task to the exchange.
+    The result is hash-partitioned by review_id, which the scorer's aggregate
+    and the join back to the reviews reuse without another exchange.
     """
-    return raw.repartition("review_id").distinct()
+    return raw.dropDuplicates(["review_id"])
 
 
 def validate(raw_distinct: DataFrame) -> DataFrame:
