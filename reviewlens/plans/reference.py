@@ -35,6 +35,7 @@ REFERENCE_SQL = {
         sentiment.publication_sentiment_summary,
         sentiment.PUBLICATION_SENTIMENT_SUMMARY_SQL,
     ),
+    "publication_name_variants": (sentiment.publication_name_variants, sentiment.PUBLICATION_NAME_VARIANTS_SQL),
     "monthly_sentiment_trend": (sentiment.monthly_sentiment_trend, sentiment.MONTHLY_SENTIMENT_TREND_SQL),
     "band_class_crosstab": (sentiment.band_class_crosstab, sentiment.BAND_CLASS_CROSSTAB_SQL),
     "extreme_reviews_per_publication": (

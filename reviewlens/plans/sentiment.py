@@ -12,9 +12,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from reviewlens.functions.parsing import publication_key
+
 from reviewlens.functions.text import split_lines, word_count
 from reviewlens.operators.sentiment import SCORE_TEXTS_SQL, score_texts, scoring_tokens, sentiment_class
 from reviewlens.operators.stats import (
@@ -26,7 +27,7 @@ from reviewlens.operators.stats import (
 )
 from reviewlens.plans.reviews import _sql_band, band_domain, grade_band, sample_reviews_n, sql_histogram
 from reviewlens.sources.csv_io import read_csv, write_csv
-from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, distinct_reviews
+from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, dedupe_reviews, distinct_reviews, raw_reviews
 from reviewlens.sources.storage import new_run_dir
 from reviewlens.sources.words import CLEAN_LEXICON_SQL, word_table
 
@@ -444,3 +445,22 @@ c AS (SELECT term_lc AS term, count(*) AS n, count(DISTINCT review_id) AS review
       WHERE term_lc NOT IN (SELECT term FROM lex) GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, term) AS INTEGER) AS rank, term, n, reviews
 FROM c ORDER BY n DESC, term LIMIT 100"""
+
+
+def publication_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored spelling of an outlet name under the key it merges into.
+
+    One row per (publication_key, publication as stored): the number of
+    distinct reviews with that spelling.  It shows which case and padding
+    variants the per-publication summaries merge.
+    """
+    raw = dedupe_reviews(raw_reviews(spark, data_dir))
+    keyed = raw.select("review_id", F.col("publication").alias("stored"), publication_key(F.col("publication")).alias("publication_key"))
+    return keyed.groupBy("publication_key", "stored").agg(F.count("*").alias("reviews"))
+
+
+PUBLICATION_NAME_VARIANTS_SQL = f"""
+WITH {VALIDATED_REVIEWS_SQL}
+SELECT v.publication_key, r.publication AS stored, count(*) AS reviews
+FROM validated v JOIN (SELECT DISTINCT review_id, publication FROM reviews) r USING (review_id)
+GROUP BY 1, 2"""
