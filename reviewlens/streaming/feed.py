@@ -250,6 +250,44 @@ def reassemble_feed(
     return run_batches(grouped, handle, checkpoint, drain, output_mode="update")
 
 
+def read_text_stream(spark: SparkSession, fmt: str, **options) -> DataFrame:
+    """Any unbounded source of text lines with a ``value`` column.
+
+    ``fmt`` is a Spark streaming format (``text``, ``socket``, ``kafka`` ...)
+    and ``options`` its reader options (``path``, ``host``/``port``, ...).
+    Kafka's binary value is cast to a string.
+    """
+    stream = spark.readStream.format(fmt).options(**options).load()
+    return stream.select(F.col("value").cast("string").alias("value"))
+
+
+def score_text_stream(
+    stream: DataFrame,
+    lexicon: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    drain: bool = True,
+    timeout_s: float | None = None,
+) -> StreamingQuery:
+    """Split unkeyed text lines on line feeds, score each piece and store it.
+
+    Lines carry no key, so each micro-batch numbers its rows
+    (``batch_id``, ``row_id``).  The numbering is only stable within one
+    attempt, which is enough: a batch folder is written whole or rewritten
+    whole (``write_batch``).  Output: row_id, piece, text, score.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        keyed = batch.select(F.monotonically_increasing_id().alias("row_id"), "value")
+        pieces = keyed.select("row_id", F.posexplode(split_lines(F.col("value"))).alias("piece", "text")).withColumn(
+            "piece", F.col("piece").cast("int")
+        )
+        scored = score_texts(pieces, ["row_id", "piece"], "text", lexicon, carry=["text"])
+        write_batch(scored.select("row_id", "piece", "text", "score"), batch_id, out_dir)
+
+    return run_batches(stream, handle, checkpoint, drain, timeout_s)
+
+
 # ------------------------------------------------------------ final views
 
 
