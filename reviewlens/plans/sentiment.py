@@ -8,6 +8,7 @@ partitioning of that shuffle, so scoring the whole table costs one exchange.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from reviewlens.functions.parsing import publication_key
-
 from reviewlens.functions.text import split_lines, word_count
 from reviewlens.operators.sentiment import SCORE_TEXTS_SQL, score_texts, scoring_tokens, sentiment_class
 from reviewlens.operators.stats import (
@@ -28,7 +28,8 @@ from reviewlens.operators.stats import (
 from reviewlens.plans.reviews import _sql_band, band_domain, grade_band, sample_reviews_n, sql_histogram
 from reviewlens.sources.csv_io import read_csv, write_csv
 from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, dedupe_reviews, distinct_reviews, raw_reviews
-from reviewlens.sources.storage import new_run_dir
+from reviewlens.sources.storage import new_run_dir, shared_dir
+from reviewlens.sources.versioned import upsert_by_key
 from reviewlens.sources.words import CLEAN_LEXICON_SQL, word_table
 
 SCORES_CSV_SCHEMA = StructType(
@@ -64,17 +65,22 @@ def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_reviews_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every distinct review and store the scored table keyed by review_id.
+    """Score every distinct review and upsert the scored table by review_id.
 
-    The table is written as Parquet into a fresh run folder below the shared
-    checkpoint folder, so a rerun or a retried job produces a complete new
-    table with one row per review_id and never appends to an older one.
-    Returns the stored table.
+    The scored table lives at a stable place below the shared checkpoint
+    folder (one table per input folder) and is versioned: a rerun writes the
+    next version with every scored review_id replaced, so it updates rows in
+    place and adds none; rerunning on unchanged input leaves the table's
+    rows unchanged.  Returns the new version.
     """
     scored = scored_reviews(spark, data_dir).select("review_id", "publication", "grade", "date", "text", "score")
-    path = os.path.join(new_run_dir(spark, "scored_reviews"), "scored")
-    scored.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return upsert_by_key(spark, scored, scored_table_dir(spark, data_dir), ["review_id"])
+
+
+def scored_table_dir(spark: SparkSession, data_dir: str) -> str:
+    """Stable location of the scored table for one input folder."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "reviewlens", "scored_reviews", tag)
 
 
 def sentiment_classes(spark: SparkSession, data_dir: str) -> DataFrame:

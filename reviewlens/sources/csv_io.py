@@ -30,15 +30,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(quoteAll="true", **CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read headed CSV written by ``write_csv`` (or any RFC 4180 CSV).
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True) -> DataFrame:
+    """Read CSV written by ``write_csv`` (or any RFC 4180 CSV).
 
-    With a schema the columns are typed as declared; without one, types are
-    inferred by an extra pass over the data.
+    With a schema the columns are typed as declared (and, for headerless
+    files, named by it); without one, types are inferred by an extra pass
+    over the data.
     """
-    reader = spark.read.options(multiLine="true", **CSV_OPTIONS)
+    options = dict(CSV_OPTIONS, header="true" if header else "false")
+    reader = spark.read.options(multiLine="true", **options)
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", "false")
+        reader = reader.schema(schema).option("enforceSchema", "false" if header else "true")
     else:
         reader = reader.option("inferSchema", "true")
     return reader.csv(path)

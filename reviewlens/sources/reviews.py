@@ -40,7 +40,7 @@ def validate(raw_distinct: DataFrame) -> DataFrame:
     """Parsed columns plus the raw grade and date, one row per review.
 
     Columns: review_id, grade INT, publication, publication_key, text,
-    date DATE, raw_grade, raw_date.
+    date DATE, raw_grade, raw_date, raw_publication.
     """
     return raw_distinct.select(
         "review_id",
@@ -51,6 +51,7 @@ def validate(raw_distinct: DataFrame) -> DataFrame:
         parse_date(F.col("date")).alias("date"),
         F.col("grade").alias("raw_grade"),
         F.col("date").alias("raw_date"),
+        F.col("publication").alias("raw_publication"),
     )
 
 
@@ -66,7 +67,7 @@ def quarantine(validated: DataFrame) -> DataFrame:
     return validated.where(F.coalesce(bad_grade, F.lit(False)) | F.coalesce(bad_date, F.lit(False))).select(
         "review_id",
         F.col("raw_grade").alias("grade"),
-        "publication",
+        F.col("raw_publication").alias("publication"),
         "text",
         F.col("raw_date").alias("date"),
         F.coalesce(bad_grade, F.lit(False)).alias("bad_grade"),
