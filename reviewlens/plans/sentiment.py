@@ -89,19 +89,25 @@ def sentiment_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many reviews are positive and how many are not, with shares."""
-    counts = (
-        review_scores(spark, data_dir)
-        .where(F.col("target").isNotNull())
-        .groupBy("target")
-        .agg(F.count("*").alias("n"))
+    """How many reviews are positive and how many are not, with shares.
+
+    One global aggregate with a conditional count per class (partial in every
+    task), then the one-row result is unpivoted into the two class rows.
+    """
+    totals = review_scores(spark, data_dir).agg(
+        F.count_if(F.col("target") == 0).alias("n0"), F.count_if(F.col("target") == 1).alias("n1")
     )
-    filled = class_domain(spark).join(F.broadcast(counts), "target", "left").select(
-        "target", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
+    rows = totals.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit(0).alias("target"), F.col("n0").alias("n")),
+                F.struct(F.lit(1).alias("target"), F.col("n1").alias("n")),
+            )
+        ),
+        (F.col("n0") + F.col("n1")).alias("total"),
     )
-    total = filled.agg(F.sum("n").alias("total"))
     share = F.when(F.col("total") > 0, F.col("n") / F.col("total"))
-    return filled.crossJoin(F.broadcast(total)).select("target", "n", share.alias("share"))
+    return rows.select(F.col("target").cast("int").alias("target"), F.col("n").cast("bigint").alias("n"), share.alias("share"))
 
 
 def class_reviews(spark: SparkSession, data_dir: str, target: int = 1) -> DataFrame:

@@ -126,25 +126,43 @@ def score_pieces(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def ingest_feed(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, drain: bool = True, **stream_opts
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    drain: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Store each distinct line once: line_id, review_ref, line_no, value,
     sent_at, first_file.
 
-    The first arrival of a line is the copy in its smallest file; taking one
-    file per micro-batch (the default here) makes the kept copy that one.
+    A streaming aggregation keyed by line_id keeps, across micro-batches, the
+    values of the copy in the smallest file and the batch times (Spark's
+    per-batch ``current_timestamp``, kept in the offset log and reused on
+    replay) of the first and the latest batch that saw the line.  In update
+    mode every batch emits the lines it touched; a line is new exactly when
+    both times are this batch's, so it is stored once, with its smallest file
+    even when copies arrive in several files of one batch.
     """
-    stream_opts.setdefault("max_files_per_trigger", 1)
-    lines = read_feed_stream(spark, source_dir, **stream_opts)
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.parquet(source_dir).withColumn("_seen", F.current_timestamp())
+    first = F.min_by(F.struct("review_ref", "line_no", "value", "sent_at"), F.col("file_no"))
+    per_line = lines.groupBy("line_id").agg(
+        first.alias("f"),
+        F.min("file_no").alias("first_file"),
+        F.min("_seen").alias("first_seen"),
+        F.max("_seen").alias("last_seen"),
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = F.min_by(F.struct("review_ref", "line_no", "value", "sent_at"), F.col("file_no"))
-        rows = batch.groupBy("line_id").agg(first.alias("f"), F.min("file_no").alias("first_file"))
+        new = batch.where(F.col("first_seen") == F.col("last_seen"))
         write_batch(
-            rows.select("line_id", "f.review_ref", "f.line_no", "f.value", "f.sent_at", "first_file"), batch_id, out_dir
+            new.select("line_id", "f.review_ref", "f.line_no", "f.value", "f.sent_at", "first_file"), batch_id, out_dir
         )
 
-    return run_batches(lines, handle, checkpoint, drain)
+    return run_batches(per_line, handle, checkpoint, drain, output_mode="update")
 
 
 def score_feed(
