@@ -103,9 +103,8 @@ def confidence_band(df: DataFrame, x: str, y: str, points: int = 100, z: float =
     Output: i, x, fit, lower, upper; no rows when there are no points.
     """
     fit = fit_columns(fit_summary(df, x, y)).where(F.col("n") > 0)
-    step = (F.col("max_x") - F.col("min_x")) / F.lit(float(points - 1))
     grid = fit.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
-    gx = F.col("min_x") + F.col("i") * step
+    gx = F.col("min_x") + F.col("i") * (F.col("max_x") - F.col("min_x")) / F.lit(float(points - 1))
     sse = F.greatest(F.col("syy") - F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx")), F.lit(0.0))
     s = F.sqrt(F.try_divide(sse, (F.col("n") - 2).cast("double")))
     spread = F.try_divide((F.col("gx") - F.col("mx")) ** 2, F.col("sxx"))

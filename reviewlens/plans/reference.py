@@ -46,6 +46,8 @@ REFERENCE_SQL = {
     "lexicon_coverage": (sentiment.lexicon_coverage, sentiment.LEXICON_COVERAGE_SQL),
     "unknown_terms_top": (sentiment.unknown_terms_top, sentiment.UNKNOWN_TERMS_TOP_SQL),
     "length_by_score": (series.length_by_score, series.LENGTH_BY_SCORE_SQL),
+    "regression_band": (series.regression_band, series.REGRESSION_BAND_SQL),
+    "grade_score_correlation": (sentiment.grade_score_correlation, sentiment.GRADE_SCORE_CORRELATION_SQL),
     "series_sorted_by_length": (series.series_sorted_by_length, series.SERIES_SORTED_BY_LENGTH_SQL),
     "series_sorted_by_score": (series.series_sorted_by_score, series.SERIES_SORTED_BY_SCORE_SQL),
     "score_length_regression": (series.score_length_regression, series.SCORE_LENGTH_REGRESSION_SQL),

@@ -476,3 +476,15 @@ WITH {VALIDATED_REVIEWS_SQL}
 SELECT v.publication_key, r.publication AS stored, count(*) AS reviews
 FROM validated v JOIN (SELECT DISTINCT review_id, publication FROM reviews) r USING (review_id)
 GROUP BY 1, 2"""
+
+GRADE_SCORE_CORRELATION_SQL = f"""
+WITH {SCORED_REVIEWS_SQL},
+p AS (SELECT CAST(grade AS DOUBLE) AS x, score AS y FROM scored WHERE grade IS NOT NULL AND score IS NOT NULL)
+SELECT count(*) AS n,
+       CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
+            THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END AS r,
+       CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 THEN regr_sxy(y, x) / regr_sxx(y, x) END AS slope,
+       CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 THEN avg(y) - regr_sxy(y, x) / regr_sxx(y, x) * avg(x) END AS intercept,
+       avg(y) FILTER (WHERE x >= 90) AS mean_score_high,
+       avg(y) FILTER (WHERE x < 70) AS mean_score_low
+FROM p"""

@@ -165,3 +165,21 @@ SCORE_LENGTH_REGRESSION_SQL = f"WITH {_SERIES_SQL}" + _sql_fit(
 SCORE_LENGTH_REGRESSION_ALL_SQL = f"WITH {_SERIES_SQL}" + _sql_fit(
     "(SELECT score AS x, CAST(n_words AS DOUBLE) AS y FROM pts)"
 )
+
+REGRESSION_BAND_SQL = f"""
+WITH {_SERIES_SQL},
+f AS (
+  SELECT count(*) AS n, avg(score) AS mx, avg(n_words) AS my, regr_sxx(n_words, score) AS sxx,
+         regr_syy(n_words, score) AS syy, regr_sxy(n_words, score) AS sxy, min(score) AS min_x, max(score) AS max_x
+  FROM series),
+g AS (
+  SELECT CAST(i AS INTEGER) AS i, min_x + i * (max_x - min_x) / 99.0 AS x, n, mx, sxx, syy, sxy,
+         CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope
+  FROM f, range(0, 100) r(i) WHERE n > 0),
+h AS (SELECT *, (my_ - slope * mx) + slope * x AS fit FROM (SELECT g.*, f.my AS my_ FROM g, f))
+SELECT i, x, fit,
+       CASE WHEN fit IS NOT NULL AND n >= 3 THEN fit - 1.96 * sqrt(greatest(syy - sxy * sxy / sxx, 0) / (n - 2))
+            * sqrt(1.0 / n + (x - mx) * (x - mx) / sxx) END AS lower,
+       CASE WHEN fit IS NOT NULL AND n >= 3 THEN fit + 1.96 * sqrt(greatest(syy - sxy * sxy / sxx, 0) / (n - 2))
+            * sqrt(1.0 / n + (x - mx) * (x - mx) / sxx) END AS upper
+FROM h"""
