@@ -190,7 +190,12 @@ def profile_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reviews per parsed grade, null grade as its own row."""
-    return distinct_reviews(spark, data_dir).groupBy("grade").agg(F.count("*").alias("n"))
+    return grade_counts_from(distinct_reviews(spark, data_dir))
+
+
+def grade_counts_from(reviews: DataFrame) -> DataFrame:
+    """Rows per ``grade`` of a frame with one row per review."""
+    return reviews.groupBy("grade").agg(F.count("*").alias("n"))
 
 
 def grade_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +206,11 @@ def grade_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per band (0 for empty bands) and percentage of banded reviews."""
-    reviews = distinct_reviews(spark, data_dir)
+    return grade_band_shares_from(spark, distinct_reviews(spark, data_dir))
+
+
+def grade_band_shares_from(spark: SparkSession, reviews: DataFrame) -> DataFrame:
+    """Band counts and shares of a frame with one row per review and ``grade``."""
     counts = reviews.select(grade_band(F.col("grade")).alias("band")).where(F.col("band").isNotNull())
     counts = counts.groupBy("band").agg(F.count("*").alias("n"))
     filled = band_domain(spark).join(F.broadcast(counts), "band", "left").select(

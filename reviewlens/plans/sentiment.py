@@ -94,7 +94,12 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     One global aggregate with a conditional count per class (partial in every
     task), then the one-row result is unpivoted into the two class rows.
     """
-    totals = review_scores(spark, data_dir).agg(
+    return class_counts_from(review_scores(spark, data_dir))
+
+
+def class_counts_from(scores: DataFrame) -> DataFrame:
+    """Class counts and shares of a frame with one row per review and ``target``."""
+    totals = scores.agg(
         F.count_if(F.col("target") == 0).alias("n0"), F.count_if(F.col("target") == 1).alias("n1")
     )
     rows = totals.select(

@@ -33,21 +33,30 @@ def length_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     partial before the shuffle, so a score shared by many reviews is combined
     in each task.
     """
-    return scored_lengths(spark, data_dir).groupBy("score").agg(
+    return length_by_score_from(scored_lengths(spark, data_dir))
+
+
+def length_by_score_from(points: DataFrame) -> DataFrame:
+    """The series from (review_id, score, n_words) rows with non-null scores."""
+    return points.groupBy("score").agg(
         F.max_by("n_words", "review_id").alias("n_words"),
         F.min("review_id").alias("first_id"),
     )
 
 
 def series_sorted_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The series ranked by ascending length, ties by each score's first review.
+    """The series ranked by ascending length, ties by each score's first review."""
+    return sorted_by_length_from(length_by_score(spark, data_dir))
+
+
+def sorted_by_length_from(series: DataFrame) -> DataFrame:
+    """Rank a series by (n_words, first_id).
 
     The series has at most one row per distinct four-decimal score (20,001
     values), so a global ordering over it stays small at any input size.
     """
     from pyspark.sql.window import Window
 
-    series = length_by_score(spark, data_dir)
     w = Window.orderBy("n_words", "first_id")
     return series.select(F.row_number().over(w).cast("int").alias("rank"), "score", "n_words", "first_id")
 

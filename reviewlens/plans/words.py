@@ -74,35 +74,44 @@ def adjective_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjective_counts_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjective occurrences per sentiment class and term."""
-    adjectives = adjective_tokens(spark, data_dir)
-    classes = review_scores(spark, data_dir).where(F.col("target").isNotNull()).select("review_id", "target")
-    return adjectives.join(classes, "review_id").groupBy("target", "term").agg(F.count("*").alias("n"))
+    return adjective_counts_from(adjective_tokens(spark, data_dir), review_scores(spark, data_dir))
+
+
+def adjective_counts_from(adjectives: DataFrame, classes: DataFrame) -> DataFrame:
+    """Count adjective rows per (target, term) over reviews with a class."""
+    classed = classes.where(F.col("target").isNotNull()).select("review_id", "target")
+    return adjectives.join(classed, "review_id").groupBy("target", "term").agg(F.count("*").alias("n"))
 
 
 def top_adjectives_by_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent adjectives of each class after the exclusion list."""
     counts = adjective_counts_by_class(spark, data_dir)
-    exclusions = word_table(spark, data_dir, "exclusions")
+    return top_adjectives_from(counts, word_table(spark, data_dir, "exclusions"), k)
+
+
+def top_adjectives_from(counts: DataFrame, exclusions: DataFrame, k: int = 20) -> DataFrame:
+    """Rank (target, term, n) counts within each class after removing exclusions."""
     kept = counts.join(exclusions, ["target", "term"], "left_anti")
     ranked = top_k(kept, ["target"], [F.col("n").desc(), F.col("term")], k)
     return ranked.select("target", "rank", "term", "n")
 
 
-def split_words_for_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word-cloud words of distinct reviews with their position: review_id, pos, word."""
-    reviews = distinct_reviews(spark, data_dir).where(F.col("text").isNotNull())
-    return reviews.select("review_id", F.posexplode(cloud_words(F.col("text"))).alias("pos", "word"))
+def word_cloud_weights(spark: SparkSession, data_dir: str, max_words: int = 200) -> DataFrame:
+    """Top non-stop words with plurals merged, weighted by the top count."""
+    reviews = distinct_reviews(spark, data_dir)
+    return word_cloud_weights_from(reviews, word_table(spark, data_dir, "stopwords"), max_words)
 
 
-def word_cloud_weights(spark: SparkSession, data_dir: str, max_words: int = 200) -> DataFrame:
-    """Top non-stop words with plurals merged, weighted by the top count.
+def word_cloud_weights_from(reviews: DataFrame, stopwords: DataFrame, max_words: int = 200) -> DataFrame:
+    """Word-cloud weights of the ``text`` of a frame with one row per review.
 
     The vocabulary is counted with a partial aggregate; plural merging is a
     join of the vocabulary with itself on the singular form, so its cost
     follows the vocabulary, not the corpus.
     """
-    stopwords = word_table(spark, data_dir, "stopwords")
-    counted = drop_stopwords(split_words_for_cloud(spark, data_dir), stopwords, "word")
+    texts = reviews.where(F.col("text").isNotNull())
+    found = texts.select(F.explode(cloud_words(F.col("text"))).alias("word"))
+    counted = drop_stopwords(found, stopwords, "word")
     vocab = counted.groupBy("word").agg(F.count("*").alias("n"))
     singular = F.expr("substring(word, 1, length(word) - 1)")
     plural = F.col("word").endswith("s") & ~F.col("word").endswith("ss") & (F.length("word") > 1)
@@ -122,9 +131,13 @@ def word_cloud_weights(spark: SparkSession, data_dir: str, max_words: int = 200)
 
 def collocations(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
     """Adjacent non-stop word pairs whose Dunning log-likelihood ratio exceeds the threshold."""
-    stopwords = word_table(spark, data_dir, "stopwords")
-    reviews = distinct_reviews(spark, data_dir).where(F.col("text").isNotNull())
-    seq = reviews.select("review_id", cloud_words(F.col("text")).alias("w"))
+    reviews = distinct_reviews(spark, data_dir)
+    return collocations_from(reviews, word_table(spark, data_dir, "stopwords"), threshold)
+
+
+def collocations_from(reviews: DataFrame, stopwords: DataFrame, threshold: float = 30.0) -> DataFrame:
+    """Collocations of the ``text`` of a frame with one row per review."""
+    seq = reviews.where(F.col("text").isNotNull()).select(cloud_words(F.col("text")).alias("w"))
     pairs = seq.where(F.size("w") >= 2).select(
         F.explode(
             F.transform(
