@@ -8,7 +8,6 @@ Above the bound the table is joined with an ordinary shuffle join.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Largest word table that is broadcast.  Two million short rows stay far below
 # Spark's 8 GB broadcast ceiling and a typical executor's memory.
@@ -18,8 +17,3 @@ MAX_BROADCAST_ROWS = 2_000_000
 def row_count_at_most(df: DataFrame, bound: int) -> bool:
     """True when ``df`` has at most ``bound`` rows; reads at most bound + 1 rows."""
     return df.limit(bound + 1).count() <= bound
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when its row count is within ``max_rows``, else ``df``."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df

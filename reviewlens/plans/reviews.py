@@ -157,32 +157,39 @@ def reviews_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, REVIEWS_SCHEMA)
 
 
-def profile_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_reviews(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """The profile as one long table of (section, name, value) rows.
 
     Sections: ``shape`` (rows, columns, reviews), ``describe`` (grade and date
     statistics, text count), ``missing`` (per-column missing counts) and
-    ``sample`` (review_ids of the seeded ten-percent sample, counted).
+    ``sample`` (reviews in the seeded sample).  All of it is one aggregate
+    over one scan of the raw table, then unpivoted.
     """
-
-    def longform(df: DataFrame, section: str) -> DataFrame:
-        cols = df.columns
-        stacked = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in cols)
-        return df.selectExpr(f"stack({len(cols)}, {stacked}) AS (name, value)").select(
-            F.lit(section).alias("section"), "name", "value"
-        )
-
-    sample = sample_reviews_fraction(spark, data_dir).agg(F.count("*").alias("sampled_reviews"))
-    parts = [
-        longform(table_shape(spark, data_dir), "shape"),
-        longform(describe_reviews(spark, data_dir), "describe"),
-        longform(missing_value_counts(spark, data_dir), "missing"),
-        longform(sample, "sample"),
+    raw = raw_reviews(spark, data_dir)
+    g, d = parse_grade(F.col("grade")), parse_date(F.col("date"))
+    in_sample = sample_hash(F.col("review_id"), seed) < F.lit(int(fraction * 2**32))
+    metrics = [
+        ("shape", "n_rows", F.count("*")),
+        ("shape", "n_columns", F.lit(len(raw.columns))),
+        ("shape", "n_reviews", F.count_distinct("review_id")),
+        ("describe", "grade_count", F.count(g)),
+        ("describe", "grade_mean", F.avg(g)),
+        ("describe", "grade_stddev", F.stddev_samp(g)),
+        ("describe", "grade_min", F.min(g)),
+        ("describe", "grade_max", F.max(g)),
+        ("describe", "date_min", F.min(d)),
+        ("describe", "date_max", F.max(d)),
+        ("describe", "text_count", F.count("text")),
+        ("missing", "review_id", F.count_if(F.col("review_id").isNull())),
+        ("missing", "grade", F.count_if(is_missing(F.col("grade"), GRADE_MARKERS))),
+        ("missing", "publication", F.count_if(is_missing(F.col("publication")))),
+        ("missing", "text", F.count_if(is_missing(F.col("text"), TEXT_MARKERS))),
+        ("missing", "date", F.count_if(is_missing(F.col("date")))),
+        ("sample", "sampled_reviews", F.count_distinct(F.when(in_sample, F.col("review_id")))),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    one_row = raw.agg(*[m.cast("string").alias(f"m{i}") for i, (_, _, m) in enumerate(metrics)])
+    stacked = ", ".join(f"'{sec}', '{name}', m{i}" for i, (sec, name, _) in enumerate(metrics))
+    return one_row.selectExpr(f"stack({len(metrics)}, {stacked}) AS (section, name, value)")
 
 
 # ---------------------------------------------------------------- grades
