@@ -8,13 +8,15 @@ resends are combined inside each task before the shuffle.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.sources.tables import read_table
 
-# File numbers count whole hours from this instant (UTC).
-FEED_EPOCH = "2024-06-01 00:00:00"
+# File numbers count whole hours from this instant.
+FEED_EPOCH = datetime(2024, 6, 1, tzinfo=timezone.utc)
 
 
 def first_arrivals(feed: DataFrame) -> DataFrame:
@@ -36,11 +38,16 @@ def feed_lines_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("file_no", "received", new_lines.alias("new_lines"), (F.col("received") - new_lines).alias("resent"))
 
 
-def feed_arrival_lag(spark: SparkSession, data_dir: str, epoch: str = FEED_EPOCH) -> DataFrame:
-    """Distinct lines per whole-hour lag between sending hour and arrival file."""
+def feed_arrival_lag(spark: SparkSession, data_dir: str, epoch: datetime = FEED_EPOCH) -> DataFrame:
+    """Distinct lines per whole-hour lag between sending hour and arrival file.
+
+    Hours are counted from an absolute instant, so the result does not depend
+    on the session time zone.
+    """
     feed = read_table(spark, data_dir, "feed_lines")
     per_line = feed.groupBy("line_id").agg(F.min("file_no").alias("first_file"), F.min("sent_at").alias("sent_at"))
-    micros = F.unix_micros(F.col("sent_at")) - F.unix_micros(F.to_timestamp(F.lit(epoch)))
+    epoch_micros = int(epoch.timestamp()) * 1_000_000
+    micros = F.unix_micros(F.col("sent_at")) - F.lit(epoch_micros)
     sent_hour = F.floor(micros / F.lit(3_600_000_000))
     lag = (F.col("first_file") - sent_hour).cast("int")
     return per_line.groupBy(lag.alias("lag")).agg(F.count("*").alias("lines"))
