@@ -161,15 +161,13 @@ def test_sample_is_partition_independent(spark, small_dir):
 
 
 def test_length_by_score_last_review_wins(spark):
-    from reviewlens.plans import series
+    from reviewlens.plans.series import length_by_score_from, sorted_by_length_from
 
     pts = spark.createDataFrame([(1, 0.5, 10), (2, 0.1, 7), (3, 0.5, 4)], "review_id bigint, score double, n_words int")
-    got = sorted(
-        tuple(r)
-        for r in pts.groupBy("score").agg(F.max_by("n_words", "review_id"), F.min("review_id")).collect()
-    )
-    assert got == [(0.1, 7, 2), (0.5, 4, 1)]
-    assert hasattr(series, "length_by_score")
+    series = length_by_score_from(pts)
+    assert sorted(tuple(r) for r in series.collect()) == [(0.1, 7, 2), (0.5, 4, 1)]
+    ranked = [tuple(r) for r in sorted_by_length_from(series).orderBy("rank").collect()]
+    assert ranked == [(1, 0.5, 4, 1), (2, 0.1, 7, 2)]
 
 
 def test_compound_is_bounded():
