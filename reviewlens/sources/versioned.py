@@ -25,16 +25,28 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def success_markers_written(spark: SparkSession) -> bool:
+    """Whether Spark's file commits leave a ``_SUCCESS`` marker (the default)."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return conf.get("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").lower() != "false"
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers of the table that finished writing, ascending."""
+    """Version numbers of the table that finished writing, ascending.
+
+    A version counts when its ``_SUCCESS`` marker exists; on clusters that
+    write no markers every version folder counts (Spark moves files into a
+    version folder only when its job commits).
+    """
     jvm = spark.sparkContext._jvm
     root, fs = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
+    markers = success_markers_written(spark)
     found = []
     for status in fs.listStatus(root):
         m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if m and (not markers or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             found.append(int(m.group(1)))
     return sorted(found)
 
