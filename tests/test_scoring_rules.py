@@ -68,3 +68,34 @@ def test_shares_sum_to_one(scored):
     # "The island is good." : tokens The, island, is, good -> 3 neutral, good 2+1
     r = scored[0]
     assert (r["neg"], r["neu"], r["pos"]) == (0.0, 0.5, 0.5)
+
+
+# More combinations, each written as the arithmetic of the rules.
+MORE_CASES = [
+    # Upper-case booster in mixed-case text: boost plus the capitals increment.
+    ("The island is VERY good.", 2.0 + (0.293 + 0.733)),
+    # "never this" directly before the word.
+    ("Never this good.", 2.0 * 1.5),
+    # A hedge also lowers a negative word by 0.293.
+    ("It was sort of awful.", -3.0 - 0.293),
+    # A dampener flips sign on a negative word, then the negator two back scales it.
+    ("not slightly awful", (-3.0 + 0.293) * -0.74),
+    # Booster three places back is weighted 0.9.
+    ("so the island good", 2.0 + 0.293 * 0.9),
+    # Emoticons are tokens; "?" counts only from two on.
+    ("great :) ?", 3.0),
+    # The contrastive "but" lowers what comes before and raises what follows.
+    ("BUT good", 2.0 * 1.5 + 0.0),
+]
+
+
+@pytest.fixture(scope="module")
+def more_scored(spark, lexicon):
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(MORE_CASES)], "id bigint, text string")
+    return {r["id"]: r["score"] for r in score_texts(df, ["id"], "text", lexicon).collect()}
+
+
+@pytest.mark.parametrize("i", range(len(MORE_CASES)))
+def test_more_rule_combinations(more_scored, i):
+    text, s = MORE_CASES[i]
+    assert more_scored[i] == pytest.approx(compound(s), abs=1e-9), text
