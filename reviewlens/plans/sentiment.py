@@ -27,10 +27,11 @@ from reviewlens.operators.stats import (
 )
 from reviewlens.plans.reviews import _sql_band, band_domain, grade_band, sample_reviews_n, sql_histogram
 from reviewlens.sources.csv_io import read_csv, write_csv
-from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, dedupe_reviews, distinct_reviews, raw_reviews
+from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, dedupe_reviews, distinct_reviews, raw_reviews, sql_strip
 from reviewlens.sources.storage import new_run_dir, shared_dir
 from reviewlens.sources.versioned import upsert_by_key
-from reviewlens.sources.words import CLEAN_LEXICON_SQL, word_table
+from reviewlens.sources.tables import read_table
+from reviewlens.sources.words import CLEAN_LEXICON_SQL, normalize_term, word_table
 
 SCORES_CSV_SCHEMA = StructType(
     [StructField("review_id", LongType()), StructField("text", StringType()), StructField("score", DoubleType())]
@@ -367,6 +368,33 @@ def publication_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.groupBy("publication_key", "stored").agg(F.count("*").alias("reviews"))
 
 
+def lexicon_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised lexicon terms whose raw rows disagree.
+
+    One row per trimmed, lower-cased term whose raw rows carry more than one
+    distinct non-null valence, more than one distinct non-null boost, or both
+    a true and a not-true negator flag (null counts as false): raw_rows, the
+    sorted distinct valences and boosts, and whether any row marks a negator.
+    These are the terms whose cleaned entry is a mean of disagreeing values.
+    """
+    raw = read_table(spark, data_dir, "lexicon")
+    normed = raw.select(
+        normalize_term(F.col("term")).alias("term"),
+        "valence",
+        "boost",
+        F.coalesce(F.col("is_negator"), F.lit(False)).alias("neg"),
+    ).where(F.col("term") != "")
+    grouped = normed.groupBy("term").agg(
+        F.count("*").alias("raw_rows"),
+        F.array_sort(F.collect_set("valence")).alias("valences"),
+        F.array_sort(F.collect_set("boost")).alias("boosts"),
+        F.count_distinct("neg").alias("neg_values"),
+        F.bool_or("neg").alias("any_negator"),
+    )
+    conflict = (F.size("valences") > 1) | (F.size("boosts") > 1) | (F.col("neg_values") > 1)
+    return grouped.where(conflict).select("term", "raw_rows", "valences", "boosts", "any_negator")
+
+
 # ------------------------------------------------------------ reference SQL
 
 SQL_WORD_COUNT = r"len(regexp_extract_all(text, '[^\t-\r\x1c-\x1f\x{85}\p{Z}]+'))"
@@ -493,3 +521,16 @@ SELECT count(*) AS n,
        avg(y) FILTER (WHERE x >= 90) AS mean_score_high,
        avg(y) FILTER (WHERE x < 70) AS mean_score_low
 FROM p"""
+
+LEXICON_CONFLICTS_SQL = f"""
+WITH n AS (
+  SELECT lower({sql_strip('term')}) AS term, valence, boost, coalesce(is_negator, false) AS neg
+  FROM lexicon WHERE lower({sql_strip('term')}) <> ''),
+g AS (
+  SELECT term, count(*) AS raw_rows,
+         coalesce(list_sort(list_distinct(list(valence) FILTER (WHERE valence IS NOT NULL))), CAST([] AS DOUBLE[])) AS valences,
+         coalesce(list_sort(list_distinct(list(boost) FILTER (WHERE boost IS NOT NULL))), CAST([] AS DOUBLE[])) AS boosts,
+         count(DISTINCT neg) AS neg_values, bool_or(neg) AS any_negator
+  FROM n GROUP BY term)
+SELECT term, raw_rows, valences, boosts, any_negator FROM g
+WHERE len(valences) > 1 OR len(boosts) > 1 OR neg_values > 1"""
