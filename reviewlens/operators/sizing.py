@@ -17,3 +17,17 @@ MAX_BROADCAST_ROWS = 2_000_000
 def row_count_at_most(df: DataFrame, bound: int) -> bool:
     """True when ``df`` has at most ``bound`` rows; reads at most bound + 1 rows."""
     return df.limit(bound + 1).count() <= bound
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for a small intermediate that a
+    plan reads more than once.
+
+    Uses Spark's reliable ``checkpoint()`` into the cluster's checkpoint
+    folder (shared storage), so later stages read the stored rows instead of
+    recomputing the subtree and a lost executor does not force a rerun.
+    Without a checkpoint folder the frame is returned unchanged.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)

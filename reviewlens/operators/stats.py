@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.parsing import round_half_up
+from reviewlens.operators.sizing import materialize
 
 
 def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
@@ -23,9 +24,12 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     column has no non-null values.
 
     The input is first reduced to (value, count) pairs by a partially
-    aggregated ``groupBy``; edges are computed from a one-row summary.
+    aggregated ``groupBy`` and materialised (one row per distinct value);
+    edges are computed from a one-row summary.
     """
-    values = df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("x")).count()
+    # (value, count) pairs are read three times below (range, binning, grid);
+    # they are materialised once so the input plan runs once.
+    values = materialize(df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("x")).count())
     summary = values.agg(F.min("x").alias("mn"), F.max("x").alias("mx"))
     bounds = summary.select(
         F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reviewlens.functions.hashing import sample_hash
 from reviewlens.functions.parsing import GRADE_MARKERS, TEXT_MARKERS, is_missing, parse_date, parse_grade
@@ -223,8 +224,10 @@ def grade_band_shares_from(spark: SparkSession, reviews: DataFrame) -> DataFrame
     filled = band_domain(spark).join(F.broadcast(counts), "band", "left").select(
         "band", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
     )
-    total = filled.agg(F.sum("n").alias("total"))
-    return filled.crossJoin(F.broadcast(total)).select("band", "n", percent(F.col("n"), F.col("total")).alias("pct"))
+    # The total over the four band rows comes from a window over those rows,
+    # so the reviews are read once.
+    total = F.sum("n").over(Window.partitionBy(F.lit(1)))
+    return filled.select("band", "n", percent(F.col("n"), total).alias("pct"))
 
 
 def grade_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:

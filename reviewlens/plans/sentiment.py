@@ -201,19 +201,34 @@ def publication_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def grade_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Agreement of text sentiment with the critic's grade: r, fit, group means."""
+    """Agreement of text sentiment with the critic's grade: r, fit, group means.
+
+    The least-squares sums and both group means come from one aggregate, so
+    the scored reviews are read once.
+    """
     scored = scored_reviews(spark, data_dir).where(F.col("grade").isNotNull() & F.col("score").isNotNull())
-    summary = fit_summary(scored, "grade", "score")
-    fit = fit_columns(summary).select("n", "r", "slope", "intercept")
-    means = scored.agg(
-        F.avg(F.when(F.col("grade") >= 90, F.col("score"))).alias("mean_score_high"),
-        F.avg(F.when(F.col("grade") < 70, F.col("score"))).alias("mean_score_low"),
+    x, y = F.col("grade").cast("double"), F.col("score")
+    summary = scored.agg(
+        F.count("*").alias("n"),
+        F.avg(x).alias("mx"),
+        F.avg(y).alias("my"),
+        F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"),
+        F.regr_sxy(y, x).alias("sxy"),
+        F.avg(F.when(F.col("grade") >= 90, y)).alias("mean_score_high"),
+        F.avg(F.when(F.col("grade") < 70, y)).alias("mean_score_low"),
     )
-    return fit.crossJoin(means)
+    return fit_columns(summary).select("n", "r", "slope", "intercept", "mean_score_high", "mean_score_low")
 
 
 def band_class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade band x sentiment class counts, with each band's class shares."""
+    """Grade band x sentiment class counts, with each band's class shares.
+
+    Band totals come from a window over the eight result cells, so the
+    scored reviews are read once.
+    """
+    from pyspark.sql.window import Window
+
     scored = scored_reviews(spark, data_dir).select(grade_band(F.col("grade")).alias("band"), "target")
     counts = scored.where(F.col("band").isNotNull() & F.col("target").isNotNull()).groupBy("band", "target").agg(
         F.count("*").alias("n")
@@ -222,12 +237,9 @@ def band_class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = cells.join(F.broadcast(counts), ["band", "target"], "left").select(
         "band", "target", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
     )
-    totals = filled.groupBy("band").agg(F.sum("n").alias("band_total"))
-    return filled.join(F.broadcast(totals), "band").select(
-        "band",
-        "target",
-        "n",
-        F.when(F.col("band_total") > 0, F.col("n") / F.col("band_total")).alias("share_of_band"),
+    band_total = F.sum("n").over(Window.partitionBy("band"))
+    return filled.select(
+        "band", "target", "n", F.when(band_total > 0, F.col("n") / band_total).alias("share_of_band")
     )
 
 
@@ -251,57 +263,65 @@ def monthly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def extreme_reviews_per_publication(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each publication's k most positive and k most negative reviews.
 
-    Ranked with ``row_number() <= k``, which Spark plans as a partial top-k
-    before the shuffle, so a dominant publication does not send all of its
-    reviews to one task.
+    Every review is listed once per side with a side-specific sort key, and a
+    single ``row_number() <= k`` over (publication_key, side) ranks both.
+    Spark plans it as a partial top-k before the shuffle, so a dominant
+    publication does not send all of its reviews to one task, and the scored
+    reviews are read once.
     """
     scored = review_scores(spark, data_dir).join(
         distinct_reviews(spark, data_dir).select("review_id", "publication_key"), "review_id"
     )
-    base = scored.where(F.col("score").isNotNull() & F.col("publication_key").isNotNull()).select(
-        "publication_key", "review_id", "score"
-    )
-    top = top_k(base, ["publication_key"], [F.col("score").desc(), F.col("review_id")], k).withColumn(
-        "side", F.lit("top")
-    )
-    bottom = top_k(base, ["publication_key"], [F.col("score").asc(), F.col("review_id")], k).withColumn(
-        "side", F.lit("bottom")
-    )
-    return top.unionByName(bottom).select("publication_key", "side", "rank", "review_id", "score")
+    base = scored.where(F.col("score").isNotNull() & F.col("publication_key").isNotNull())
+    sides = base.select(
+        "publication_key",
+        "review_id",
+        "score",
+        F.explode(
+            F.array(
+                F.struct(F.lit("top").alias("side"), (-F.col("score")).alias("key")),
+                F.struct(F.lit("bottom").alias("side"), F.col("score").alias("key")),
+            )
+        ).alias("s"),
+    ).select("publication_key", "review_id", "score", "s.side", "s.key")
+    ranked = top_k(sides, ["publication_key", "side"], [F.col("key"), F.col("review_id")], k)
+    return ranked.select("publication_key", "side", "rank", "review_id", "score")
 
 
 def length_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review length (white-space words) per sentiment class: count, mean,
-    lower median and maximum."""
-    scored = scored_reviews(spark, data_dir).where(F.col("target").isNotNull())
-    lengths = scored.select("target", word_count(F.col("text")).alias("n_words"))
-    # Lower median: the value at position ceil(m/2) of the sorted counts.  Word
-    # counts are few distinct integers per class, so the exact order statistic
-    # is found from a (target, n_words) histogram and a running sum.
-    hist = lengths.groupBy("target", "n_words").agg(F.count("*").alias("c"))
+    lower median and maximum.
+
+    Word counts are few distinct integers per class, so everything comes from
+    one (target, n_words) histogram: running sums over it give the lower
+    median (the value at position ceil(m/2)), and its totals give the count,
+    mean and maximum.  The scored reviews are read once.
+    """
     from pyspark.sql.window import Window
 
-    w = Window.partitionBy("target").orderBy("n_words").rowsBetween(Window.unboundedPreceding, 0)
-    cum = hist.withColumn("cum", F.sum("c").over(w)).withColumn(
-        "m", F.sum("c").over(Window.partitionBy("target"))
-    )
-    median = cum.where(F.col("cum") >= F.ceil(F.col("m") / 2)).groupBy("target").agg(
-        F.min("n_words").alias("median_words")
+    scored = scored_reviews(spark, data_dir).where(F.col("target").isNotNull())
+    hist = scored.groupBy("target", word_count(F.col("text")).alias("n_words")).agg(F.count("*").alias("c"))
+    by_target = Window.partitionBy("target")
+    running = Window.partitionBy("target").orderBy("n_words").rowsBetween(Window.unboundedPreceding, 0)
+    cum = hist.select(
+        "target",
+        "n_words",
+        "c",
+        F.sum("c").over(running).alias("cum"),
+        F.sum("c").over(by_target).alias("m"),
     )
-    stats = lengths.groupBy("target").agg(
-        F.count("*").alias("reviews"), F.avg("n_words").alias("mean_words"), F.max("n_words").alias("max_words")
+    stats = cum.groupBy("target").agg(
+        F.max("m").alias("reviews"),
+        (F.sum(F.col("n_words") * F.col("c")) / F.max("m")).alias("mean_words"),
+        F.min(F.when(F.col("cum") >= F.ceil(F.col("m") / 2), F.col("n_words"))).alias("median_words"),
+        F.max("n_words").alias("max_words"),
     )
-    return (
-        class_domain(spark)
-        .join(F.broadcast(stats), "target", "left")
-        .join(F.broadcast(median), "target", "left")
-        .select(
-            "target",
-            F.coalesce(F.col("reviews"), F.lit(0)).cast("bigint").alias("reviews"),
-            "mean_words",
-            F.col("median_words").cast("int").alias("median_words"),
-            F.col("max_words").cast("int").alias("max_words"),
-        )
+    return class_domain(spark).join(F.broadcast(stats), "target", "left").select(
+        "target",
+        F.coalesce(F.col("reviews"), F.lit(0)).cast("bigint").alias("reviews"),
+        F.col("mean_words").cast("double").alias("mean_words"),
+        F.col("median_words").cast("int").alias("median_words"),
+        F.col("max_words").cast("int").alias("max_words"),
     )
 
 
@@ -322,16 +342,17 @@ def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of scoring tokens with a lexicon valence, and distinct unknown words."""
+    """Share of scoring tokens with a lexicon valence, and distinct unknown words,
+    in one aggregate over one pass of the tokens."""
     tokens = scoring_token_rows(spark, data_dir)
     lexicon = word_table(spark, data_dir, "lexicon")
     looked = tokens.join(lexicon, F.col("term_lc") == lexicon["term"], "left")
     totals = looked.agg(
         F.count("*").alias("tokens"),
         F.count_if(F.col("valence").isNotNull()).alias("matched"),
+        F.count_distinct(F.when(F.col("term").isNull(), F.col("term_lc"))).alias("unknown_terms"),
     )
-    unknown = looked.where(F.col("term").isNull()).agg(F.count_distinct("term_lc").alias("unknown_terms"))
-    return totals.crossJoin(unknown).select(
+    return totals.select(
         "tokens", "matched", F.when(F.col("tokens") > 0, F.col("matched") / F.col("tokens")).alias("share"), "unknown_terms"
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import word_count
+from reviewlens.operators.sizing import materialize
 from reviewlens.operators.stats import confidence_band, least_squares
 from reviewlens.plans.sentiment import SCORED_REVIEWS_SQL, SQL_WORD_COUNT, scored_reviews
 
@@ -89,6 +90,7 @@ def regression_band_bootstrap(
 ) -> DataFrame:
     """95% band of the series fit by resampling points with replacement.
 
+    The series (at most one point per distinct score) is materialised once.
     Poisson bootstrap: each point enters resample b with a Poisson(1) weight
     drawn from a hash of (seed, b, score), which approximates sampling n points
     with replacement and needs no shuffle to draw.  Each resample's weighted
@@ -96,7 +98,8 @@ def regression_band_bootstrap(
     grid x is the 2.5% and 97.5% percentile of the resampled fits there.
     Output: i, x, fit (of the full data), lower, upper, resamples.
     """
-    series = length_by_score(spark, data_dir).select(F.col("score").alias("x"), F.col("n_words").cast("double").alias("y"))
+    points = materialize(length_by_score(spark, data_dir))
+    series = points.select(F.col("score").alias("x"), F.col("n_words").cast("double").alias("y"))
     reps = spark.range(resamples).select(F.col("id").alias("b"))
     u = (F.xxhash64(F.lit(seed), F.col("b"), F.col("x")).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") + 0.5) / F.lit(
         float(1 << 53)
@@ -125,7 +128,7 @@ def regression_band_bootstrap(
         "b", F.try_divide(sxy, sxx).alias("slope"), (F.col("swy") / F.col("sw")).alias("my"), (F.col("swx") / F.col("sw")).alias("mx")
     ).where(F.col("slope").isNotNull())
     fits = fits.select("b", "slope", (F.col("my") - F.col("slope") * F.col("mx")).alias("intercept"))
-    band = confidence_band(length_by_score(spark, data_dir), "score", "n_words").select("i", "x", "fit")
+    band = confidence_band(points, "score", "n_words").select("i", "x", "fit")
     curves = band.crossJoin(F.broadcast(fits)).select(
         "i", "x", "fit", (F.col("intercept") + F.col("slope") * F.col("x")).alias("yb")
     )
