@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reviewlens.functions.text import normalize, word_count, words
+from reviewlens.operators.sizing import materialize
 from reviewlens.operators.stats import global_top_k, top_k
 from reviewlens.operators.tokens import cloud_words, drop_stopwords, lemmatize, review_tokens, tag_adjectives
 from reviewlens.plans.sentiment import SCORED_REVIEWS_SQL, review_scores
@@ -112,7 +114,9 @@ def word_cloud_weights_from(reviews: DataFrame, stopwords: DataFrame, max_words:
     texts = reviews.where(F.col("text").isNotNull())
     found = texts.select(F.explode(cloud_words(F.col("text"))).alias("word"))
     counted = drop_stopwords(found, stopwords, "word")
-    vocab = counted.groupBy("word").agg(F.count("*").alias("n"))
+    # The vocabulary (one row per distinct word) is read three times below; it
+    # is materialised once so the texts are tokenised once.
+    vocab = materialize(counted.groupBy("word").agg(F.count("*").alias("n")))
     singular = F.expr("substring(word, 1, length(word) - 1)")
     plural = F.col("word").endswith("s") & ~F.col("word").endswith("ss") & (F.length("word") > 1)
     candidates = vocab.where(plural).select("word", singular.alias("single"))
@@ -123,10 +127,8 @@ def word_cloud_weights_from(reviews: DataFrame, stopwords: DataFrame, max_words:
     )
     totals = mapped.groupBy("term").agg(F.sum("n").alias("n"))
     ranked = global_top_k(totals, [F.col("n").desc(), F.col("term")], max_words)
-    top = ranked.agg(F.max("n").alias("top_n"))
-    return ranked.crossJoin(F.broadcast(top)).select(
-        "rank", "term", F.col("n").cast("bigint").alias("n"), (F.col("n") / F.col("top_n")).alias("weight")
-    )
+    top_n = F.max("n").over(Window.partitionBy(F.lit(1)))
+    return ranked.select("rank", "term", F.col("n").cast("bigint").alias("n"), (F.col("n") / top_n).alias("weight"))
 
 
 def collocations(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
@@ -151,7 +153,8 @@ def collocations_from(reviews: DataFrame, stopwords: DataFrame, threshold: float
     pairs = pairs.join(stop1, "word1", "left_anti").join(stop2, "word2", "left_anti")
     pair_counts = pairs.groupBy("word1", "word2").agg(F.count("*").alias("c12"))
     singles = drop_stopwords(seq.select(F.explode("w").alias("word")), stopwords, "word")
-    word_counts = singles.groupBy("word").agg(F.count("*").alias("c"))
+    # Word counts (one row per distinct word) feed c1, c2 and N; materialised once.
+    word_counts = materialize(singles.groupBy("word").agg(F.count("*").alias("c")))
     total = word_counts.agg(F.sum("c").alias("N"))
     c1 = word_counts.select(F.col("word").alias("word1"), F.col("c").alias("c1"))
     c2 = word_counts.select(F.col("word").alias("word2"), F.col("c").alias("c2"))
