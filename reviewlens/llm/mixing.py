@@ -157,7 +157,9 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = O
     first = F.greatest(F.col("start"), block_start)
     last = F.least(F.col("start") + F.col("size"), block_start + F.col("take"))
     spans = (
-        slots.join(pieces, ["source_no", "block"])
+        # Spark sizes the slots by the few sources they are made from, and would broadcast them.
+        slots.hint("merge")
+        .join(pieces, ["source_no", "block"])
         .withColumn("from_word", first - F.col("start"))
         .withColumn("n_words", last - first)
         .filter("n_words > 0")
