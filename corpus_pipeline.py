@@ -23,14 +23,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """The documents that the quality classifier does not reject."""
     judged = score_quality(docs, table(spark, data_dir, "labels"))
     rejected = judged.filter("rejected").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["gone"]), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each near-duplicate class."""
+    """The first document of each near-duplicate class; rows that repeat its doc_id stay with it."""
     classes = near_duplicate_classes(docs)
     copies = classes.filter("doc_id != class_id").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("gone"), "left_anti")
+    return docs.join(copies, docs["doc_id"] == copies["gone"], "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -25,6 +25,17 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " "))
 
 
+def telling_words(norm: Column) -> Column:
+    """The words of more than three letters, or all when a line has none.
+
+    Short words recur in every line of a language and would make most
+    fingerprints alike.
+    """
+    words = F.split(norm, " ")
+    longer = F.filter(words, lambda w: F.length(w) > 3)
+    return F.when(F.size(longer) > 0, longer).otherwise(words)
+
+
 def document_lines(docs: DataFrame) -> DataFrame:
     """doc_id, ``line_no`` (from 0), ``norm`` and its hash ``node`` for every line that has letters."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -55,10 +66,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     empty list.  Rows that repeat a doc_id count as one document; an empty table
     gives an empty result.
     """
-    texts = document_lines(docs)
-    lines = stored(texts.groupBy("node").agg(F.min("norm").alias("norm")), "lines")
+    texts = stored(document_lines(docs), "lines")
+    lines = texts.groupBy("node").agg(F.min("norm").alias("norm"))
     prints = (
-        lines.select("node", F.explode(F.split("norm", " ")).alias("word"))
+        lines.select("node", F.explode(telling_words(F.col("norm"))).alias("word"))
         .groupBy("node")
         .agg(bit_sums(F.xxhash64("word")).alias("sums"))
         .select("node", fingerprint(F.col("sums")).alias("print"))
@@ -67,12 +78,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     keyed = prints.select("node", F.explode(block_keys(F.col("print"), BLOCKS, BLOCKS - RADIUS)).alias("bucket"))
     crowded = keyed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = stored(keyed.join(crowded, "bucket", "left_semi"), "line-buckets")
-    in_question = lines.join(members.select("node").distinct(), "node", "left_semi").join(prints, "node")
-    compared = stored(in_question, "lines-compared")
+    in_question = texts.select("node", "norm").join(members.select("node").distinct(), "node", "left_semi")
+    compared = stored(in_question.groupBy("node").agg(F.min("norm").alias("norm")).join(prints, "node"), "lines-compared")
     groups = linked_groups(members, lambda pairs: _similar(pairs, compared))
 
     where = F.struct("doc_id", "line_no")
-    seen = stored(texts.select("doc_id", "line_no", "node").distinct(), "line-places")
+    seen = texts.select("doc_id", "line_no", "node").distinct()
     grouped = seen.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     kept = grouped.groupBy("component").agg(F.min(where).alias("kept"), F.count("*").alias("n")).filter("n > 1")
     marked = grouped.join(kept, "component", "left").select(
@@ -92,8 +103,10 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the removed lines taken out of ``text``."""
     removed = repeated_lines(docs).select(F.col("doc_id").alias("of"), "removed")
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))
-    joined = docs.join(removed, F.col("doc_id").eqNullSafe(F.col("of")))
-    return joined.withColumn("text", F.when(F.size("removed") > 0, F.array_join(left, "\n")).otherwise(F.col("text"))).select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("doc"))
+    text = F.when(F.size("removed") > 0, F.array_join(left, "\n")).otherwise(F.col("text"))
+    joined = rows.join(removed, F.col("doc_id").eqNullSafe(F.col("of")))
+    return joined.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

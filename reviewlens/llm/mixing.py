@@ -186,7 +186,8 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
             (F.col("n") == F.col("size")).alias("whole"),
         )
     )
-    texts = docs.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"])
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("doc"))
+    texts = rows.dropDuplicates(["doc_id", "text_hash"])
     pieces = F.regexp_extract_all("text", F.lit(rf"({WORD}[\x20\x09-\x0D]*)"), F.lit(1))
     cut = F.expr("array_join(flatten(transform(spans, s -> slice(pieces, cast(s.from_word + 1 as int), cast(s.n_words as int)))), '')")
     mixed = (
@@ -194,7 +195,10 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
         .withColumn("pieces", F.when(~F.col("whole"), pieces))
         .withColumn("text", F.when(F.col("whole"), F.col("text")).otherwise(cut))
     )
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    doc = F.col("doc").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        doc = doc.withField("n_chars", F.length("text").cast("long"))
+    return mixed.select(doc.alias("doc")).select("doc.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

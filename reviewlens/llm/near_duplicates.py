@@ -151,7 +151,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     members = stored(members.join(crowded, "bucket", "left_semi"), "near-duplicate-buckets")
     in_question = members.select(F.col("doc_id").alias("wanted")).distinct()
     elements = stored(
-        document_elements(docs.join(in_question, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")),
+        document_elements(docs.select("doc_id", "text").join(in_question, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")),
         "near-duplicate-elements",
     )
     groups = linked_groups(members.select("bucket", "node"), lambda pairs: _similar(pairs, elements))
