@@ -105,10 +105,10 @@ def token_rows(
     """
     text = F.col(text_col)
     toks = scoring_tokens(text)
-    keys = [*keys, *carry]
-    staged = df.select(*keys, toks.alias("_toks"), _emphasis_nano(text).alias("emph_nano"))
+    carried = [F.col(c).alias(f"_{c}") for c in carry]
+    staged = df.select(*keys, *carried, toks.alias("_toks"), _emphasis_nano(text).alias("emph_nano"))
     t = F.col("_toks")
-    n = F.size(t)
+    n = F.when(t.isNotNull(), F.size(t))  # size() of null depends on settings
 
     def shifted(k: int) -> Column:
         # The token k places back at every position (null before the start),
@@ -128,15 +128,24 @@ def token_rows(
     # quadratic in the text length.
     facts = staged.select(
         *keys,
+        *[f"_{c}" for c in carry],
         n.alias("n_tok"),
         (F.exists(t, is_upper) & F.exists(t, lambda w: ~is_upper(w))).alias("cap_diff"),
         F.array_position(lowered, "but").cast("int").alias("but_at"),
         "emph_nano",
         ctx.alias("_ctx"),
     )
-    exploded = facts.select(
-        *keys, "n_tok", "cap_diff", "but_at", "emph_nano", F.posexplode_outer("_ctx").alias("pos", "c")
-    ).select(*keys, "n_tok", "cap_diff", "but_at", "emph_nano", "pos", "c.*")
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    exploded = facts.select("*", F.posexplode_outer("_ctx").alias("pos", "c")).select(
+        *keys,
+        *[F.when(first, F.col(f"_{c}")).alias(c) for c in carry],
+        "n_tok",
+        "cap_diff",
+        "but_at",
+        "emph_nano",
+        "pos",
+        "c.*",
+    )
 
     side = _lexicon_side(lexicon)
     looked = _lookup(exploded, side, F.lower(F.col("tok")), "0")
@@ -233,16 +242,14 @@ def score_texts(
 ) -> DataFrame:
     """Score each row's text; one output row per key.
 
-    ``carry`` names columns (functionally dependent on the key) that travel
-    through the scorer as extra grouping columns.  Use it only for short
-    values such as lines: every token row holds a copy.
+    ``carry`` names columns that travel through the scorer with each text's
+    first token row, so the cost does not depend on the text's length.
 
     Output: keys + carry + ``score`` (compound, four decimals, halves up; 0 for a text
     without tokens, null for null text).  With ``breakdown`` also ``neg``,
     ``neu`` and ``pos`` shares (three decimals).  ``keys`` must be unique.
     """
-    keys = [*keys, *carry]
-    vals = token_values(token_rows(df, keys, text_col, lexicon))
+    vals = token_values(token_rows(df, keys, text_col, lexicon, carry))
     pos_mass = F.when(F.col("v_nano") > 0, F.col("v_nano") + F.lit(NANO))
     neg_mass = F.when(F.col("v_nano") < 0, -F.col("v_nano") + F.lit(NANO))
     agg = vals.groupBy(*keys).agg(
@@ -253,6 +260,7 @@ def score_texts(
         F.coalesce(F.sum(neg_mass), F.lit(0)).alias("neg_nano"),
         F.count_if(F.col("v_nano") > 0).alias("n_pos"),
         F.count_if(F.col("v_nano") < 0).alias("n_neg"),
+        *[F.first(c, ignorenulls=True).alias(f"_{c}") for c in carry],
     )
     s = F.col("sum_nano")
     total_nano = (
@@ -263,7 +271,7 @@ def score_texts(
     score = F.when(F.col("n_tok").isNull(), F.lit(None).cast("double")).otherwise(
         round_half_up(compound, 4)
     )
-    cols = [*keys, score.alias("score")]
+    cols = [*keys, *[F.col(f"_{c}").alias(c) for c in carry], score.alias("score")]
     if breakdown:
         p, n = F.col("pos_nano"), F.col("neg_nano")
         p_e = F.when(p > n, p + F.col("emph_nano")).otherwise(p)

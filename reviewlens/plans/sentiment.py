@@ -29,7 +29,7 @@ from reviewlens.plans.reviews import _sql_band, band_domain, grade_band, sample_
 from reviewlens.sources.csv_io import read_csv, write_csv
 from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, dedupe_reviews, distinct_reviews, raw_reviews, sql_strip
 from reviewlens.sources.storage import new_run_dir, shared_dir
-from reviewlens.sources.versioned import upsert_by_key
+from reviewlens.sources.versioned import write_version
 from reviewlens.sources.tables import read_table
 from reviewlens.sources.words import CLEAN_LEXICON_SQL, normalize_term, word_table
 
@@ -48,8 +48,9 @@ def scored_reviews(spark: SparkSession, data_dir: str, breakdown: bool = False)
     and ``target``, the sentiment class."""
     reviews = distinct_reviews(spark, data_dir)
     lexicon = word_table(spark, data_dir, "lexicon")
-    scores = score_texts(reviews, ["review_id"], "text", lexicon, breakdown=breakdown)
-    return reviews.join(scores, "review_id").withColumn("target", sentiment_class(F.col("score")))
+    others = [c for c in reviews.columns if c != "review_id"]
+    scores = score_texts(reviews, ["review_id"], "text", lexicon, breakdown=breakdown, carry=others)
+    return scores.withColumn("target", sentiment_class(F.col("score")))
 
 
 def review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,16 +67,15 @@ def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_reviews_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every distinct review and upsert the scored table by review_id.
+    """Score every distinct review and replace the scored table.
 
     The scored table lives at a stable place below the shared checkpoint
-    folder (one table per input folder) and is versioned: a rerun writes the
-    next version with every scored review_id replaced, so it updates rows in
-    place and adds none; rerunning on unchanged input leaves the table's
-    rows unchanged.  Returns the new version.
+    folder (one table per input folder) and is versioned: each run scores all
+    reviews and writes them as the next version, so a rerun or a retry after a
+    crash leaves exactly one row per distinct review.  Returns the new version.
     """
     scored = scored_reviews(spark, data_dir).select("review_id", "publication", "grade", "date", "text", "score")
-    return upsert_by_key(spark, scored, scored_table_dir(spark, data_dir), ["review_id"])
+    return write_version(spark, scored, scored_table_dir(spark, data_dir))
 
 
 def scored_table_dir(spark: SparkSession, data_dir: str) -> str:
@@ -146,8 +146,7 @@ def split_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of each review scored on its own, the batch twin of the stream.
 
-    Lines are short, so the line text rides through the scorer as a grouping
-    column instead of being joined back.
+    The line text rides through the scorer instead of being joined back.
     """
     lines = split_review_lines(spark, data_dir)
     lexicon = word_table(spark, data_dir, "lexicon")

@@ -1,10 +1,8 @@
-"""Keyed tables that reruns update in place, without deleting anything.
+"""Tables that a rerun replaces as a whole, without deleting anything.
 
 A table is a folder of versions ``v=000001``, ``v=000002``, ...; each version
-is a complete Parquet table committed by Spark (``_SUCCESS``).  An upsert
-writes the next version as the previous one minus the incoming keys plus the
-incoming rows, so a rerun or a retried job replaces rows by key and never
-adds duplicates.  Readers take the newest committed version.  Old versions
+is a complete Parquet table committed by Spark (``_SUCCESS``).  Readers take
+the newest committed version.  Old versions
 stay available for rollback until an operator expires them.
 """
 
@@ -12,7 +10,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,24 +28,29 @@ def success_markers_written(spark: SparkSession) -> bool:
     return conf.get("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").lower() != "false"
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers of the table that finished writing, ascending.
+def _versions(spark: SparkSession, table_dir: str) -> dict[int, bool]:
+    """All version folders of the table, and whether each finished writing.
 
-    A version counts when its ``_SUCCESS`` marker exists; on clusters that
+    A version is finished when its ``_SUCCESS`` marker exists; on clusters that
     write no markers every version folder counts (Spark moves files into a
     version folder only when its job commits).
     """
     jvm = spark.sparkContext._jvm
     root, fs = _fs(spark, table_dir)
     if not fs.exists(root):
-        return []
+        return {}
     markers = success_markers_written(spark)
-    found = []
+    found = {}
     for status in fs.listStatus(root):
         m = _VERSION.match(status.getPath().getName())
-        if m and (not markers or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
-            found.append(int(m.group(1)))
-    return sorted(found)
+        if m:
+            found[int(m.group(1))] = not markers or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    return found
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Version numbers of the table that finished writing, ascending."""
+    return sorted(version for version, finished in _versions(spark, table_dir).items() if finished)
 
 
 def version_path(table_dir: str, version: int) -> str:
@@ -61,15 +63,12 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(version_path(table_dir, versions[-1])) if versions else None
 
 
-def upsert_by_key(spark: SparkSession, rows: DataFrame, table_dir: str, keys: Sequence[str]) -> DataFrame:
-    """Write the next version: previous rows whose keys are not in ``rows``,
-    plus ``rows``.  Returns the new version as read back."""
-    versions = committed_versions(spark, table_dir)
-    merged = rows
-    if versions:
-        previous = spark.read.parquet(version_path(table_dir, versions[-1]))
-        kept = previous.join(rows.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(rows)
-    path = version_path(table_dir, (versions[-1] if versions else 0) + 1)
-    merged.write.mode("errorifexists").parquet(path)
+def write_version(spark: SparkSession, rows: DataFrame, table_dir: str) -> DataFrame:
+    """Write ``rows`` as the table's next version and return it as read back.
+
+    The number lies above every folder there is, so a version that a crashed
+    job left unfinished is neither read nor in the way.
+    """
+    path = version_path(table_dir, max(_versions(spark, table_dir), default=0) + 1)
+    rows.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

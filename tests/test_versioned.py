@@ -1,18 +1,25 @@
-"""Reruns of the scored-table job replace rows by key and add none."""
+"""Each run of the scored-table job leaves exactly its own rows."""
 
 from __future__ import annotations
 
 from reviewlens.sources.storage import new_run_dir
-from reviewlens.sources.versioned import committed_versions, read_latest, upsert_by_key
+from reviewlens.sources.versioned import committed_versions, read_latest, version_path, write_version
 
 
-def test_upsert_replaces_by_key(spark):
+def test_rerun_replaces_all_rows(spark):
     table = new_run_dir(spark, "versioned_test")
-    first = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
-    upsert_by_key(spark, first, table, ["k"])
-    second = spark.createDataFrame([(2, "B"), (3, "c")], "k bigint, v string")
-    upsert_by_key(spark, second, table, ["k"])
-    assert sorted(tuple(r) for r in read_latest(spark, table).collect()) == [(1, "a"), (2, "B"), (3, "c")]
-    upsert_by_key(spark, second, table, ["k"])
-    assert sorted(tuple(r) for r in read_latest(spark, table).collect()) == [(1, "a"), (2, "B"), (3, "c")]
-    assert committed_versions(spark, table) == [1, 2, 3]
+    write_version(spark, spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string"), table)
+    write_version(spark, spark.createDataFrame([(2, "B")], "k bigint, v string"), table)
+    assert [tuple(r) for r in read_latest(spark, table).collect()] == [(2, "B")]
+
+
+def test_retry_after_a_crashed_write(spark):
+    table = new_run_dir(spark, "versioned_test")
+    rows = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    write_version(spark, rows, table)
+    crashed = version_path(table, 2)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(crashed)
+    assert committed_versions(spark, table) == [1]
+    write_version(spark, rows, table)
+    assert committed_versions(spark, table) == [1, 3]
+    assert [tuple(r) for r in read_latest(spark, table).collect()] == [(1, "a")]
