@@ -184,12 +184,12 @@ def test_one_copy_of_each_line_stays(spark):
 def test_pages_lose_template_and_furniture(spark):
     page = (
         "<html><body><div class=top>Welcome to the site</div><nav><a>Menu {0}</a></nav><div><h1>Title {0}</h1>"
-        "<p>Body&nbsp;&amp;  text\n{0}<p>More<script>x()</script></div><form>Search</form><div class='user-comments'>Nice</div>"
+        "<p>Body&nbsp;&amp;  text\n{0} runs on longer than that<p>More<script>x()</script></div><form>Search</form><div class='user-comments'>Nice</div>"
     )
     rows = [(i, f"http://h.example/{i}", page.format(i)) for i in range(12)]
     rows += [(12, "http://alone.example", "<article><p>a<br>b</p></article><p>outside"), (13, None, None), (14, "x", "<<<")]
     got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got[3] == "Title 3\n\nBody & text 3\n\nMore"
+    assert got[3] == "Title 3\n\nBody & text 3 runs on longer than that\n\nMore"
     assert got[12] == "a b" and got[13] == "" and len(got) == 15
 
 
