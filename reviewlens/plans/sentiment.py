@@ -28,8 +28,8 @@ from reviewlens.operators.stats import (
 from reviewlens.plans.reviews import _sql_band, band_domain, grade_band, sample_reviews_n, sql_histogram
 from reviewlens.sources.csv_io import read_csv, write_csv
 from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, dedupe_reviews, distinct_reviews, raw_reviews, sql_strip
-from reviewlens.sources.storage import new_run_dir, shared_dir
-from reviewlens.sources.versioned import write_version
+from reviewlens.sources.storage import shared_dir
+from reviewlens.sources.versioned import next_version_path, write_version
 from reviewlens.sources.tables import read_table
 from reviewlens.sources.words import CLEAN_LEXICON_SQL, normalize_term, word_table
 
@@ -78,10 +78,10 @@ def score_reviews_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_version(spark, scored, scored_table_dir(spark, data_dir))
 
 
-def scored_table_dir(spark: SparkSession, data_dir: str) -> str:
-    """Stable location of the scored table for one input folder."""
+def scored_table_dir(spark: SparkSession, data_dir: str, table: str = "scored_reviews") -> str:
+    """Stable location of the scored table, or of its export, for one input folder."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return os.path.join(shared_dir(spark), "reviewlens", "scored_reviews", tag)
+    return os.path.join(shared_dir(spark), "reviewlens", table, tag)
 
 
 def sentiment_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,11 +174,11 @@ def spot_check_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_scores_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write review_id, text and score as headed CSV and return what reads back.
 
-    Each export goes to a fresh folder, so an export never appends to or mixes
-    with an earlier one; the returned rows are read from the written files.
+    Like the scored table, the export has a stable place and is versioned: each
+    run writes a complete version that takes the place of all earlier ones.
     """
     scored = scored_reviews(spark, data_dir).select("review_id", "text", "score")
-    path = os.path.join(new_run_dir(spark, "scores_csv"), "scores")
+    path = next_version_path(spark, scored_table_dir(spark, data_dir, "scores_csv"))
     write_csv(scored, path)
     return read_csv(spark, path, SCORES_CSV_SCHEMA)
 

@@ -1,7 +1,7 @@
 """Tables that a rerun replaces as a whole, without deleting anything.
 
 A table is a folder of versions ``v=000001``, ``v=000002``, ...; each version
-is a complete Parquet table committed by Spark (``_SUCCESS``).  Readers take
+is a complete Parquet (or CSV) table committed by Spark (``_SUCCESS``).  Readers take
 the newest committed version.  Old versions
 stay available for rollback until an operator expires them.
 """
@@ -63,12 +63,17 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(version_path(table_dir, versions[-1])) if versions else None
 
 
-def write_version(spark: SparkSession, rows: DataFrame, table_dir: str) -> DataFrame:
-    """Write ``rows`` as the table's next version and return it as read back.
+def next_version_path(spark: SparkSession, table_dir: str) -> str:
+    """Where to write the table's next version.
 
     The number lies above every folder there is, so a version that a crashed
     job left unfinished is neither read nor in the way.
     """
-    path = version_path(table_dir, max(_versions(spark, table_dir), default=0) + 1)
+    return version_path(table_dir, max(_versions(spark, table_dir), default=0) + 1)
+
+
+def write_version(spark: SparkSession, rows: DataFrame, table_dir: str) -> DataFrame:
+    """Write ``rows`` as the table's next version and return it as read back."""
+    path = next_version_path(spark, table_dir)
     rows.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -3,17 +3,21 @@
 The feed delivers one row per line of review text in hourly files; a line may
 be resent in the same or a later file.  Every job here:
 
-* reads the landing folder as a file stream with the declared feed schema;
-* drops resent lines with Spark's stateful ``dropDuplicates`` on line_id, so a
-  line is processed once across all micro-batches and restarts (its state
-  lives in the checkpoint); with ``resend_horizon`` the state is bounded by an
-  event-time watermark instead;
+* takes a streaming DataFrame with the declared feed schema, usually from
+  ``read_feed_stream``;
+* handles a resent line once across all micro-batches and restarts.  Jobs that
+  store lines look the line up in what they stored on its sending day and keep
+  no streaming state.  Jobs that store results only drop resends with Spark's
+  ``dropDuplicates``, whose state holds line ids, not text;
 * does its per-batch work in ``foreachBatch`` and writes each micro-batch to
   its own ``batch_id=N`` folder.  A batch that is replayed after a failure
   finds its folder committed and is skipped, or rewrites a folder that the
   failed attempt left uncommitted, so replays never add rows;
 * runs with a checkpoint location, so a restart resumes at the first
-  unprocessed file; ``drain`` processes what is available and stops.
+  unprocessed file.
+
+The jobs pass ``drain`` and ``timeout_s`` on to ``run_batches``: by default a
+job processes what is available and stops.
 
 Scoring happens inside ``foreachBatch`` because the scorer aggregates per
 line; as a batch job it needs no streaming state.
@@ -24,7 +28,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,38 +36,44 @@ from reviewlens.functions.text import split_lines
 from reviewlens.operators.sentiment import score_texts, sentiment_class
 from reviewlens.sources.tables import FEED_SCHEMA
 
+LINE_SCHEMA = (
+    "line_id BIGINT, review_ref BIGINT, line_no INT, value STRING, sent_at TIMESTAMP, first_file INT, sent_day BIGINT"
+)
+SCORED_SCHEMA = "line_id BIGINT, piece INT, review_ref BIGINT, line_no INT, text STRING, score DOUBLE"
+
 
-def read_feed_stream(
-    spark: SparkSession,
-    source_dir: str,
-    max_files_per_trigger: int | None = None,
-    resend_horizon: str | None = None,
-) -> DataFrame:
-    """The feed as a streaming DataFrame, one row per distinct line_id.
+def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed as a streaming DataFrame; files are taken oldest first.
 
-    Files are taken oldest first.  Without ``resend_horizon`` duplicate
-    detection remembers every line_id (exact; state grows with the number of
-    lines).  With a horizon such as ``"2 days"``, state is kept only that long
-    behind the newest sending time; the horizon must exceed both the latest
-    arrival and the latest resend of a line.
+    ``source`` is the folder where files arrive, or a glob pattern; a single
+    file needs a pattern, as Spark streams only folders by their plain path.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source_dir)
+    return reader.parquet(source)
+
+
+def distinct_lines(feed: DataFrame, resend_horizon: str | None = None) -> DataFrame:
+    """One row per line_id of a streaming feed.
+
+    Without ``resend_horizon`` Spark remembers every line_id.  With a horizon
+    such as ``"2 days"``, it does so only that long behind the newest sending
+    time; the horizon must exceed both the latest arrival and the latest resend
+    of a line.
+    """
     if resend_horizon:
-        return lines.withWatermark("sent_at", resend_horizon).dropDuplicatesWithinWatermark(["line_id"])
-    return lines.dropDuplicates(["line_id"])
+        return feed.withWatermark("sent_at", resend_horizon).dropDuplicatesWithinWatermark(["line_id"])
+    return feed.dropDuplicates(["line_id"])
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
 
-def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
+def write_batch(df: DataFrame, batch_id: int, path: str, partition_by: list[str] | None = None) -> None:
     """Store one micro-batch in ``path/batch_id=N`` as Parquet, idempotently.
 
     A committed folder (with ``_SUCCESS``) means the batch was stored before
@@ -71,9 +81,9 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     attempt of this same batch and is overwritten.
     """
     target = os.path.join(path, f"batch_id={batch_id}")
-    if _committed(df.sparkSession, target):
+    if _exists(df.sparkSession, os.path.join(target, "_SUCCESS")):
         return
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("overwrite").parquet(target, partitionBy=partition_by)
 
 
 def run_batches(
@@ -104,6 +114,11 @@ def run_batches(
     return writer.start()
 
 
+def _day(time: Column) -> Column:
+    """Days since 1970 in UTC, whatever the session's time zone; 0 when unknown."""
+    return F.coalesce(F.floor(F.unix_seconds(time) / 86400), F.lit(0))
+
+
 def line_pieces(lines: DataFrame) -> DataFrame:
     """Split each line's value on line feeds: line_id, piece, review_ref,
     line_no, text, sent_at (one row per piece, numbered from 0)."""
@@ -125,104 +140,77 @@ def score_pieces(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 
-def ingest_feed(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str,
-    checkpoint: str,
-    drain: bool = True,
-    max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
+def ingest_feed(feed: DataFrame, out_dir: str, checkpoint: str, **run) -> StreamingQuery:
     """Store each distinct line once: line_id, review_ref, line_no, value,
-    sent_at, first_file.
-
-    A streaming aggregation keyed by line_id keeps, across micro-batches, the
-    values of the copy in the smallest file and the batch times (Spark's
-    per-batch ``current_timestamp``, kept in the offset log and reused on
-    replay) of the first and the latest batch that saw the line.  In update
-    mode every batch emits the lines it touched; a line is new exactly when
-    both times are this batch's, so it is stored once, with its smallest file
-    even when copies arrive in several files of one batch.
+    sent_at, first_file (``stored_lines`` reads them).
+
+    A resent line keeps its sending time.  So lines are stored by sending day,
+    and a new batch is compared with the line ids of the days that it touches.
+    The stored table is the only memory of the job, which needs no streaming
+    state.  Within a batch the copy in the smallest file counts.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source_dir).withColumn("_seen", F.current_timestamp())
-    first = F.min_by(F.struct("review_ref", "line_no", "value", "sent_at"), F.col("file_no"))
-    per_line = lines.groupBy("line_id").agg(
-        first.alias("f"),
-        F.min("file_no").alias("first_file"),
-        F.min("_seen").alias("first_seen"),
-        F.max("_seen").alias("last_seen"),
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("first_seen") == F.col("last_seen"))
-        write_batch(
-            new.select("line_id", "f.review_ref", "f.line_no", "f.value", "f.sent_at", "first_file"), batch_id, out_dir
+        first = F.min_by(F.struct("review_ref", "line_no", "value", "sent_at"), "file_no").alias("line")
+        lines = (
+            batch.groupBy("line_id")
+            .agg(first, F.min("file_no").alias("first_file"))
+            .select("line_id", "line.*", "first_file")
+            .withColumn("sent_day", _day(F.col("sent_at")))
         )
+        days = batch.agg(F.min(_day(F.col("sent_at"))).alias("low"), F.max(_day(F.col("sent_at"))).alias("high")).first()
+        if days["low"] is None:
+            return
+        earlier = stored_batches(batch.sparkSession, out_dir, LINE_SCHEMA).where(
+            (F.col("batch_id") != batch_id) & F.col("sent_day").between(days["low"], days["high"])
+        )
+        new = lines.join(earlier.select("line_id"), "line_id", "left_anti")
+        write_batch(new, batch_id, out_dir, ["sent_day"])
 
-    return run_batches(per_line, handle, checkpoint, drain, output_mode="update")
+    return run_batches(feed, handle, checkpoint, **run)
 
 
 def score_feed(
-    spark: SparkSession,
-    source_dir: str,
-    lexicon: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    drain: bool = True,
-    **stream_opts,
+    feed: DataFrame, lexicon: DataFrame, out_dir: str, checkpoint: str, resend_horizon: str | None = None, **run
 ) -> StreamingQuery:
     """Split, score and store every distinct line: one row per (line_id, piece)."""
-    lines = read_feed_stream(spark, source_dir, **stream_opts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scored = score_pieces(batch, lexicon).select("line_id", "piece", "review_ref", "line_no", "text", "score")
         write_batch(scored, batch_id, out_dir)
 
-    return run_batches(lines, handle, checkpoint, drain)
+    return run_batches(distinct_lines(feed, resend_horizon), handle, checkpoint, **run)
 
 
 def class_count_feed(
-    spark: SparkSession,
-    source_dir: str,
-    lexicon: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    drain: bool = True,
-    **stream_opts,
+    feed: DataFrame, lexicon: DataFrame, out_dir: str, checkpoint: str, resend_horizon: str | None = None, **run
 ) -> StreamingQuery:
-    """Per micro-batch, the number of scored pieces in each sentiment class.
+    """Running totals of scored pieces in each sentiment class.
 
-    Each batch stores its own counts; the running totals after batch N are the
-    sums over batches 0..N (``running_class_totals``).
+    Every micro-batch stores two rows (target, total): the totals up to and
+    including this batch.
     """
-    lines = read_feed_stream(spark, source_dir, **stream_opts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scored = score_pieces(batch, lexicon).withColumn("target", sentiment_class(F.col("score")))
-        counts = scored.where(F.col("target").isNotNull()).groupBy("target").agg(F.count("*").alias("n"))
-        write_batch(counts, batch_id, out_dir)
+        counts = scored.groupBy("target").agg(F.count("*").alias("added"))
+        before = running_class_totals(batch.sparkSession, out_dir, before_batch=batch_id)
+        totals = before.join(counts, "target", "left").select(
+            "target", (F.col("n") + F.coalesce("added", F.lit(0))).alias("total")
+        )
+        write_batch(totals.coalesce(1), batch_id, out_dir)
 
-    return run_batches(lines, handle, checkpoint, drain)
+    return run_batches(distinct_lines(feed, resend_horizon), handle, checkpoint, **run)
 
 
 def hourly_sentiment_feed(
-    spark: SparkSession,
-    source_dir: str,
-    lexicon: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    drain: bool = True,
-    **stream_opts,
+    feed: DataFrame, lexicon: DataFrame, out_dir: str, checkpoint: str, resend_horizon: str | None = None, **run
 ) -> StreamingQuery:
     """Per micro-batch partial sums per hourly event-time window of sent_at.
 
     Late lines are added to the window of their sending time whenever they
     arrive; ``hourly_totals`` merges the partial sums of all batches.
     """
-    lines = read_feed_stream(spark, source_dir, **stream_opts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scored = score_pieces(batch, lexicon).withColumn("target", sentiment_class(F.col("score")))
@@ -234,38 +222,7 @@ def hourly_sentiment_feed(
         )
         write_batch(partial, batch_id, out_dir)
 
-    return run_batches(lines, handle, checkpoint, drain)
-
-
-def reassemble_feed(
-    spark: SparkSession,
-    source_dir: str,
-    lexicon: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    drain: bool = True,
-    **stream_opts,
-) -> StreamingQuery:
-    """Reassemble reviews from their lines and score each whole review.
-
-    A streaming aggregation keyed by review_ref keeps each review's distinct
-    lines in state; in update mode every micro-batch emits the reviews that
-    gained lines, which are joined in line order, scored and stored.  A later
-    batch supersedes a review's earlier rows (``latest_reviews``).
-    """
-    lines = read_feed_stream(spark, source_dir, **stream_opts).where(F.col("review_ref").isNotNull())
-    grouped = lines.groupBy("review_ref").agg(
-        F.collect_list(F.struct("line_no", "line_id", "value")).alias("lines"), F.count("*").alias("n_lines")
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ordered = F.array_sort(F.col("lines"))
-        text = F.array_join(F.transform(ordered, lambda s: s["value"]), "\n")
-        texts = batch.select("review_ref", "n_lines", text.alias("text"))
-        scores = score_texts(texts, ["review_ref"], "text", lexicon)
-        write_batch(texts.join(scores, "review_ref"), batch_id, out_dir)
-
-    return run_batches(grouped, handle, checkpoint, drain, output_mode="update")
+    return run_batches(distinct_lines(feed, resend_horizon), handle, checkpoint, **run)
 
 
 def read_text_stream(spark: SparkSession, fmt: str, **options) -> DataFrame:
@@ -310,17 +267,28 @@ def score_text_stream(
 
 
 def stored_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """All committed micro-batch folders of a job, with their batch_id."""
-    return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(out_dir)
+    """All committed micro-batch folders of a job, with their batch_id; empty when nothing is stored."""
+    schema = f"{schema}, batch_id BIGINT"
+    if not _exists(spark, out_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out_dir)
 
 
-def running_class_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Pieces per sentiment class over all stored batches (0 when none)."""
-    counts = stored_batches(spark, out_dir, "target INT, n BIGINT").groupBy("target").agg(F.sum("n").alias("n"))
-    domain = spark.createDataFrame([(0,), (1,)], "target int")
-    return domain.join(F.broadcast(counts), "target", "left").select(
-        "target", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
-    )
+def stored_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The distinct lines that ``ingest_feed`` stored."""
+    return stored_batches(spark, out_dir, LINE_SCHEMA).drop("sent_day", "batch_id")
+
+
+def running_class_totals(spark: SparkSession, out_dir: str, before_batch: int | None = None) -> DataFrame:
+    """Pieces per sentiment class after the last stored batch, or before a given one (0 when none).
+
+    Totals never fall, so the largest is the latest.
+    """
+    totals = stored_batches(spark, out_dir, "target INT, total BIGINT")
+    if before_batch is not None:
+        totals = totals.where(F.col("batch_id") < before_batch)
+    classes = spark.range(2).select(F.col("id").cast("int").alias("target"))
+    return classes.join(totals, "target", "left").groupBy("target").agg(F.coalesce(F.max("total"), F.lit(0)).alias("n"))
 
 
 def hourly_totals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -342,16 +310,26 @@ def hourly_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def latest_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each reassembled review as of the last batch that updated it."""
-    rows = stored_batches(spark, out_dir, "review_ref BIGINT, n_lines BIGINT, text STRING, score DOUBLE")
-    last = F.max_by(F.struct("n_lines", "text", "score"), F.col("batch_id"))
-    return rows.groupBy("review_ref").agg(last.alias("r")).select("review_ref", "r.n_lines", "r.text", "r.score")
+def reassembled_reviews(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Whole reviews joined from stored lines in line order, with their scores.
+
+    Lines wait in the stored table until the rest of their review is in, so a
+    line may be late by any time, and a review is scored once a reading instead
+    of once a line.  Lines without a review_ref are left out.
+    """
+    ordered = F.array_sort(F.collect_list(F.struct("line_no", "line_id", "value")))
+    reviews = (
+        lines.where(F.col("review_ref").isNotNull())
+        .groupBy("review_ref")
+        .agg(F.count("*").alias("n_lines"), ordered.alias("lines"))
+        .select("review_ref", "n_lines", F.array_join("lines.value", "\n").alias("text"))
+    )
+    scored = score_texts(reviews, ["review_ref"], "text", lexicon, carry=["n_lines", "text"])
+    return scored.select("review_ref", "n_lines", "text", "score")
 
 
 def batch_sizes(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """Rows stored by each micro-batch of a job (batches that stored no rows
-    have no folder and no row)."""
+    """Rows stored by each micro-batch of a job; batches that stored none have no row."""
     return stored_batches(spark, out_dir, schema).groupBy("batch_id").agg(F.count("*").alias("rows"))
 
 
