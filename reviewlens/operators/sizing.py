@@ -8,15 +8,16 @@ Above the bound the table is joined with an ordinary shuffle join.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Largest word table that is broadcast.  Two million short rows stay far below
-# Spark's 8 GB broadcast ceiling and a typical executor's memory.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest word table that is broadcast; its hash table takes a small multiple of this.
+MAX_BROADCAST_BYTES = 128 * 1024**2
 
 
-def row_count_at_most(df: DataFrame, bound: int) -> bool:
-    """True when ``df`` has at most ``bound`` rows; reads at most bound + 1 rows."""
-    return df.limit(bound + 1).count() <= bound
+def byte_size(df: DataFrame) -> int:
+    """Bytes of all values of a table of strings and numbers, with 16 for each row."""
+    values = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns]
+    return df.agg(F.coalesce(F.sum(sum(values, F.lit(16))), F.lit(0))).first()[0]
 
 
 def materialize(df: DataFrame) -> DataFrame:

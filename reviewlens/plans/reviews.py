@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -90,12 +90,12 @@ def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct review: whether its stored grade and text count as missing."""
-    reviews = dedupe_reviews(raw_reviews(spark, data_dir))
-    return reviews.select(
+    flags = raw_reviews(spark, data_dir).select(
         "review_id",
         is_missing(F.col("grade"), GRADE_MARKERS).alias("grade_missing"),
         is_missing(F.col("text"), TEXT_MARKERS).alias("text_missing"),
     )
+    return dedupe_reviews(flags)
 
 
 def parse_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +104,21 @@ def parse_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.select("review_id", "raw_date", "date")
 
 
+def picked_reviews(raw: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """The first ``n`` distinct reviews in an order that review_id decides, with ``rank``.
+
+    They are picked by id alone, so no other review's text is shuffled.
+    """
+    picks = global_top_k(dedupe_reviews(raw.select("review_id")), order, n).select("rank", "review_id")
+    return dedupe_reviews(raw.join(F.broadcast(picks), "review_id"))
+
+
 def first_reviews(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The n distinct reviews with the smallest review_id, with date, text, grade."""
-    reviews = distinct_reviews(spark, data_dir).select("review_id", "date", "text", "grade")
-    ranked = global_top_k(reviews, [F.col("review_id")], n)
-    return ranked.select("rank", "review_id", "date", "text", "grade")
+    picked = picked_reviews(raw_reviews(spark, data_dir), [F.col("review_id")], n)
+    return picked.select(
+        "rank", "review_id", parse_date(F.col("date")).alias("date"), "text", parse_grade(F.col("grade")).alias("grade")
+    )
 
 
 def sample_reviews_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
@@ -124,10 +134,8 @@ def sample_reviews_fraction(spark: SparkSession, data_dir: str, fraction: float
 
 def sample_reviews_n(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 0) -> DataFrame:
     """Exactly n distinct reviews (all if fewer): smallest (hash, review_id)."""
-    raw = raw_reviews(spark, data_dir)
-    hashed = dedupe_reviews(raw).withColumn("_h", sample_hash(F.col("review_id"), seed))
-    ranked = global_top_k(hashed, [F.col("_h"), F.col("review_id")], n)
-    return ranked.select("rank", *REVIEWS_SCHEMA.fieldNames())
+    order = [sample_hash(F.col("review_id"), seed), F.col("review_id")]
+    return picked_reviews(raw_reviews(spark, data_dir), order, n).select("rank", *REVIEWS_SCHEMA.fieldNames())
 
 
 def load_reviews_validated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from reviewlens.functions.parsing import publication_key
+from reviewlens.functions.parsing import parse_grade, publication_key
 from reviewlens.functions.text import split_lines, word_count
 from reviewlens.operators.sentiment import SCORE_TEXTS_SQL, score_texts, scoring_tokens, sentiment_class
 from reviewlens.operators.stats import (
@@ -25,7 +25,7 @@ from reviewlens.operators.stats import (
     global_top_k,
     top_k,
 )
-from reviewlens.plans.reviews import _sql_band, band_domain, grade_band, sample_reviews_n, sql_histogram
+from reviewlens.plans.reviews import _sql_band, band_domain, first_reviews, grade_band, sample_reviews_n, sql_histogram
 from reviewlens.sources.csv_io import read_csv, write_csv
 from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, dedupe_reviews, distinct_reviews, raw_reviews, sql_strip
 from reviewlens.sources.storage import shared_dir
@@ -159,16 +159,13 @@ def spot_check_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the (at most six) picked reviews are scored.
     """
-    reviews = distinct_reviews(spark, data_dir)
-    first = global_top_k(reviews.select("review_id"), [F.col("review_id")], 1).select(
-        F.lit("first").alias("pick"), "review_id"
+    first = first_reviews(spark, data_dir, 1).select(F.lit("first").alias("pick"), "review_id", "text", "grade")
+    sample = sample_reviews_n(spark, data_dir).select(
+        F.lit("sample").alias("pick"), "review_id", "text", parse_grade(F.col("grade")).alias("grade")
     )
-    sample = sample_reviews_n(spark, data_dir).select(F.lit("sample").alias("pick"), "review_id")
-    picks = first.unionByName(sample)
-    chosen = reviews.join(F.broadcast(picks), "review_id")
     lexicon = word_table(spark, data_dir, "lexicon")
-    scores = score_texts(chosen, ["pick", "review_id"], "text", lexicon)
-    return chosen.join(scores, ["pick", "review_id"]).select("pick", "review_id", "text", "grade", "score")
+    scores = score_texts(first.unionByName(sample), ["pick", "review_id"], "text", lexicon, carry=["text", "grade"])
+    return scores.select("pick", "review_id", "text", "grade", "score")
 
 
 def export_scores_csv(spark: SparkSession, data_dir: str) -> DataFrame:

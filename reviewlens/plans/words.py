@@ -16,7 +16,7 @@ from reviewlens.operators.sizing import materialize
 from reviewlens.operators.stats import global_top_k, top_k
 from reviewlens.operators.tokens import cloud_words, drop_stopwords, lemmatize, review_tokens, tag_adjectives
 from reviewlens.plans.sentiment import SCORED_REVIEWS_SQL, review_scores
-from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, distinct_reviews
+from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, dedupe_reviews, distinct_reviews, raw_reviews
 from reviewlens.sources.words import (
     CLEAN_EXCLUSIONS_SQL,
     CLEAN_LEMMAS_SQL,
@@ -44,8 +44,8 @@ def tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """White-space word count of each review's stored text (null for null text)."""
-    reviews = distinct_reviews(spark, data_dir)
-    return reviews.select("review_id", word_count(F.col("text")).alias("n_words"))
+    counts = raw_reviews(spark, data_dir).select("review_id", word_count(F.col("text")).alias("n_words"))
+    return dedupe_reviews(counts)
 
 
 def review_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,14 +140,12 @@ def collocations(spark: SparkSession, data_dir: str, threshold: float = 30.0) ->
 def collocations_from(reviews: DataFrame, stopwords: DataFrame, threshold: float = 30.0) -> DataFrame:
     """Collocations of the ``text`` of a frame with one row per review."""
     seq = reviews.where(F.col("text").isNotNull()).select(cloud_words(F.col("text")).alias("w"))
-    pairs = seq.where(F.size("w") >= 2).select(
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.size("w") - 1),
-                lambda i: F.struct(F.get(F.col("w"), i - 1).alias("word1"), F.get(F.col("w"), i).alias("word2")),
-            )
-        ).alias("p")
-    ).select("p.word1", "p.word2")
+    neighbours = F.transform(
+        F.sequence(F.lit(1), F.size("w") - 1),
+        lambda i: F.struct(F.get(F.col("w"), i - 1).alias("word1"), F.get(F.col("w"), i).alias("word2")),
+    )
+    # As a filter, the length check would tokenise every text a second time.
+    pairs = seq.select(F.explode(F.when(F.size("w") >= 2, neighbours)).alias("p")).select("p.word1", "p.word2")
     stop1 = stopwords.select(F.col("term").alias("word1"))
     stop2 = stopwords.select(F.col("term").alias("word2"))
     pairs = pairs.join(stop1, "word1", "left_anti").join(stop2, "word2", "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import strip_white_space
-from reviewlens.operators.sizing import MAX_BROADCAST_ROWS, row_count_at_most
+from reviewlens.operators.sizing import MAX_BROADCAST_BYTES, byte_size
 from reviewlens.sources.tables import read_table
 
 
@@ -73,8 +73,8 @@ def clean_exclusions(raw: DataFrame) -> DataFrame:
 def word_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read and clean one word table, checking that it is small enough to broadcast.
 
-    The check counts the raw rows (answered from Parquet footers); the cleaned
-    table never has more rows than the raw one.  Tables above the bound are
+    The check adds up the raw values' bytes; the cleaned table is never larger
+    than the raw one.  Tables above the bound are
     returned without the broadcast hint and are joined by a shuffle join.
     """
     raw = read_table(spark, data_dir, name)
@@ -86,7 +86,7 @@ def word_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         "exclusions": clean_exclusions,
     }
     cleaned = cleaners[name](raw)
-    return F.broadcast(cleaned) if row_count_at_most(raw, MAX_BROADCAST_ROWS) else cleaned
+    return F.broadcast(cleaned) if byte_size(raw) <= MAX_BROADCAST_BYTES else cleaned
 
 
 # ------------------------------------------------------------ reference SQL

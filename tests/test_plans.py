@@ -1,11 +1,11 @@
-"""Physical plans: no Python evaluation, broadcast word-table lookups, and a
-partial top-k before the shuffle for per-group rankings."""
+"""Physical plans: no Python evaluation, broadcast word-table lookups, a partial
+top-k before the shuffle for per-group rankings, and no texts shuffled for small values."""
 
 from __future__ import annotations
 
 import pytest
 
-from reviewlens.plans import sentiment, words
+from reviewlens.plans import reviews, sentiment, words
 
 
 def executed(df) -> str:
@@ -30,3 +30,16 @@ def test_lexicon_lookups_are_broadcast(spark, small_dir):
 def test_per_publication_top_k_is_partial_before_shuffle(spark, small_dir):
     plan = executed(sentiment.extreme_reviews_per_publication(spark, small_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("query", [words.review_word_counts, reviews.flag_missing_values])
+def test_small_values_are_derived_before_the_shuffle(spark, small_dir, query):
+    formatted = query(spark, small_dir)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    exchanges = [part.split("Arguments")[0] for part in formatted.split("\n\n") if ") Exchange" in part and "Input" in part]
+    assert exchanges and not any("text#" in part for part in exchanges)
+
+
+def test_picked_reviews_meet_their_texts_in_the_scan(spark, small_dir):
+    assert "BroadcastHashJoin" in executed(reviews.first_reviews(spark, small_dir))
