@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from reviewlens.functions.parsing import parse_grade, publication_key
 from reviewlens.functions.text import split_lines, word_count
 from reviewlens.operators.sentiment import SCORE_TEXTS_SQL, score_texts, scoring_tokens, sentiment_class
+from reviewlens.operators.sizing import materialize
 from reviewlens.operators.stats import (
     equal_width_histogram,
     fit_columns,
@@ -196,6 +197,32 @@ def publication_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def publication_grade_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more generously each outlet grades than the sentiment of its reviews suggests."""
+    return grade_gaps(scored_reviews(spark, data_dir).select("publication_key", "grade", "score"))
+
+
+def grade_gaps(reviews: DataFrame) -> DataFrame:
+    """Per publication_key: reviews, mean gap of their grades and its standard error.
+
+    A gap is a grade minus the least-squares line of grade on score over all
+    reviews, or minus the mean grade when all scores are equal.
+    """
+    points = materialize(reviews.where("grade is not null and score is not null"))
+    line = points.agg(
+        F.coalesce(F.regr_slope("grade", "score"), F.lit(0.0)).alias("slope"),
+        F.avg("grade").alias("mean_grade"),
+        F.avg("score").alias("of_score"),
+    )
+    gap = F.col("grade") - F.col("mean_grade") - F.col("slope") * (F.col("score") - F.col("of_score"))
+    gaps = points.crossJoin(F.broadcast(line)).select("publication_key", gap.alias("gap"))
+    return gaps.groupBy("publication_key").agg(
+        F.count("*").alias("reviews"),
+        F.avg("gap").alias("mean_gap"),
+        (F.stddev_samp("gap") / F.sqrt(F.count("*"))).alias("std_error"),
+    )
+
+
 def grade_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement of text sentiment with the critic's grade: r, fit, group means.
 
