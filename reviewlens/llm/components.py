@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.tables import stored
 
+BLOCK_NODES = 1000  # nodes of a bucket that one join key brings together with all others
+
 
 def connected(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
@@ -43,7 +45,12 @@ def connected(links: DataFrame) -> DataFrame:
     return groups
 
 
-def linked_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(
+    members: DataFrame,
+    similar: Callable[[DataFrame], DataFrame],
+    sketches: DataFrame,
+    may_link: Callable[[Column, Column], Column],
+) -> DataFrame:
     """(node, component) of the nodes that ``similar`` links, directly or through others.
 
     ``members`` (bucket, node) says which nodes may be alike; ``similar`` takes
@@ -51,6 +58,11 @@ def linked_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame])
     compared with three of them.  Only nodes that this leaves in different
     components are then compared with each other, so a large group of copies
     costs a few comparisons a node, and no link within a bucket is missed.
+
+    ``sketches`` (node, sketch) keeps that second comparison cheap: only pairs
+    for which ``may_link(sketch, sketch)`` holds leave the join.  It must hold
+    for every pair that ``similar`` accepts.  Large buckets are joined in blocks,
+    so that no task has one to itself.
     """
     leaders = members.groupBy("bucket").agg(
         F.array_distinct(F.array(F.min("node"), F.max("node"), F.min_by("node", F.xxhash64("node")))).alias("leaders")
@@ -60,12 +72,22 @@ def linked_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame])
     links = stored(similar(first), "similar")
     groups = connected(links)
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = stored(grouped.join(split.filter("low != high"), "bucket", "left_semi"), "buckets")
+    split = grouped.groupBy("bucket").agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"),
+    )
+    apart = stored(grouped.join(split.filter("low != high"), "bucket").join(sketches, "node"), "buckets")
+    x = apart.withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)")).alias("x")
+    y = apart.withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)"))).alias("y")
     pairs = (
-        apart.alias("x")
-        .join(apart.alias("y"), F.col("x.bucket") == F.col("y.bucket"))
-        .filter("x.component < y.component")
+        x.join(
+            y,
+            (F.col("x.bucket") == F.col("y.bucket"))
+            & (F.col("x.block") == F.col("y.block"))
+            & (F.col("x.component") < F.col("y.component"))
+            & may_link(F.col("x.sketch"), F.col("y.sketch")),
+        )
         .filter("not array_contains(x.leaders, x.node) and not array_contains(x.leaders, y.node)")
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()

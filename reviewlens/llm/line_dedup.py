@@ -80,7 +80,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     members = stored(keyed.join(crowded, "bucket", "left_semi"), "line-buckets")
     in_question = texts.select("node", "norm").join(members.select("node").distinct(), "node", "left_semi")
     compared = stored(in_question.groupBy("node").agg(F.min("norm").alias("norm")).join(prints, "node"), "lines-compared")
-    groups = linked_groups(members, lambda pairs: _similar(pairs, compared))
+    groups = linked_groups(
+        members,
+        lambda pairs: _similar(pairs, compared),
+        compared.select("node", F.col("print").alias("sketch")),
+        lambda a, b: hamming(a, b) <= RADIUS,
+    )
 
     where = F.struct("doc_id", "line_no")
     seen = texts.select("doc_id", "line_no", "node").distinct()

@@ -10,13 +10,16 @@ similarity.  Documents that agree in a whole band are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import linked_groups
+from reviewlens.llm.simhash import hamming
 from reviewlens.llm.tables import stored, table
 from reviewlens.llm.text_arrays import chunks, mixed, range_hashes, words
 
@@ -26,6 +29,7 @@ BANDS = 16
 BAND_ROWS = 5  # with 16 bands, 998 of 1,000 pairs at similarity 0.8 meet in one
 COORDINATES = BANDS * BAND_ROWS
 DARTS = COORDINATES * (np.log(COORDINATES) + 2)  # expected for a document, so few coordinates stay empty
+SKETCH_LONGS = 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -78,6 +82,19 @@ def band_hashes(signature: np.ndarray) -> np.ndarray:
     return h.view(np.int64)
 
 
+def parity_bits(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each text, 1,024 bits: whether an odd number of its elements falls on the bit.
+
+    Elements that two texts share cancel out, so their bits differ in no more
+    places than the texts do in elements.
+    """
+    n = np.diff(first)
+    bits = np.zeros(len(n) * SKETCH_LONGS, np.uint64)
+    at = np.repeat(np.arange(len(n)), n) * SKETCH_LONGS + (elements % np.uint64(SKETCH_LONGS)).astype(np.int64)
+    np.bitwise_xor.at(bits, at, np.uint64(1) << (elements >> np.uint64(58)))
+    return bits.view(np.int64)
+
+
 def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values))
 
@@ -110,17 +127,23 @@ def document_bands(docs: DataFrame) -> DataFrame:
 
 
 def document_elements(docs: DataFrame) -> DataFrame:
-    """(node, elements) of every document: its text's hash and its weighted shingles as a set."""
+    """(node, elements, bits) of every document: its text's hash, its weighted shingles as a set, and their parities."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in chunks(batch.column("text")):
                 elements, first = weighted_shingles(data, offsets)
+                edges = np.arange(len(offsets)) * SKETCH_LONGS
                 yield pa.record_batch(
-                    [pa.array(_text_hash(data, offsets)), _lists(elements.view(np.int64), first)], names=["node", "elements"]
+                    [
+                        pa.array(_text_hash(data, offsets)),
+                        _lists(elements.view(np.int64), first),
+                        _lists(parity_bits(elements, first), edges),
+                    ],
+                    names=["node", "elements", "bits"],
                 )
 
-    return docs.select("text").mapInArrow(cut, "node long, elements array<long>")
+    return docs.select("text").mapInArrow(cut, "node long, elements array<long>, bits array<long>")
 
 
 def _similar(pairs: DataFrame, elements: DataFrame) -> DataFrame:
@@ -132,6 +155,12 @@ def _similar(pairs: DataFrame, elements: DataFrame) -> DataFrame:
     return pairs.join(of_a, "a").join(of_b, "b").filter(common >= MIN_SIMILARITY * either).select("a", "b")
 
 
+def _may_be_similar(a: Column, b: Column) -> Column:
+    """Whether sketches (n, bits) allow the similarity: sets that reach it differ in few elements for their sizes."""
+    apart = reduce(add, [hamming(a["bits"][i], b["bits"][i]) for i in range(SKETCH_LONGS)])
+    return apart * (1 + MIN_SIMILARITY) <= (a["n"] + b["n"]) * (1 - MIN_SIMILARITY) + 1e-6
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """doc_id, ``class_id`` and ``text_hash`` for every row of ``docs``.
 
@@ -154,7 +183,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         document_elements(docs.select("doc_id", "text").join(in_question, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")),
         "near-duplicate-elements",
     )
-    groups = linked_groups(members.select("bucket", "node"), lambda pairs: _similar(pairs, elements))
+    sketches = elements.select("node", F.struct(F.size("elements").alias("n"), "bits").alias("sketch"))
+    groups = linked_groups(
+        members.select("bucket", "node"), lambda pairs: _similar(pairs, elements), sketches, _may_be_similar
+    )
     named = signed.join(groups, F.col("text_hash") == F.col("node"), "left").select(
         "doc_id", "text_hash", F.coalesce("component", "text_hash").alias("component")
     )

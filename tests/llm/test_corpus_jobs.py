@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.llm import (
+    components,
     decontamination,
     html_text,
     line_dedup,
@@ -104,6 +105,30 @@ def test_near_duplicates_match_brute_force(docs):
             assert alike == (rows[a] == rows[b]), (a, b)
 
 
+def test_edited_copies_match_brute_force(spark, monkeypatch):
+    """Copies of one text that are linked with few others, compared in several blocks."""
+    monkeypatch.setattr(components, "BLOCK_NODES", 7)
+    rng = random.Random(11)
+    original = sentence(rng, 90).split(" ")
+    rows = []
+    for i in range(80):
+        copy = list(original)
+        for place in rng.sample(range(0, 90, 9), rng.randint(1, 5)):
+            copy[place] = rng.choice(["ziz", "zoz"])
+        rows.append((i, " ".join(copy)))
+    made = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    classes = {r["doc_id"]: r["class_id"] for r in made.collect()}
+
+    texts, wanted = {i: shingles(text) for i, text in rows}, {i: i for i, _ in rows}
+    for a, x in texts.items():
+        for b, y in texts.items():
+            if sum((x & y).values()) >= 0.8 * sum((x | y).values()):
+                low, high = sorted((wanted[a], wanted[b]))
+                wanted = {i: low if w == high else w for i, w in wanted.items()}
+    assert classes == wanted
+    assert 1 < len(set(wanted.values())) < len(rows)
+
+
 def test_rule_counts_match_a_plain_reading(docs):
     for r in perplexity.judge_documents(docs).collect():
         text = dict((x[0], x[1]) for x in corpus())[r["doc_id"]] or ""
