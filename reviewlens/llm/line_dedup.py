@@ -26,12 +26,12 @@ def normalised(line: Column) -> Column:
 
 
 def telling_words(norm: Column) -> Column:
-    """The words of more than three letters, or all when a line has none.
+    """The distinct words of more than three letters, or of any length when a line has none.
 
-    Short words recur in every line of a language and would make most
-    fingerprints alike.
+    Short words recur in every line of a language, and a phrase repeated many
+    times outweighs the rest of its line; both would make unlike lines look alike.
     """
-    words = F.split(norm, " ")
+    words = F.array_distinct(F.split(norm, " "))
     longer = F.filter(words, lambda w: F.length(w) > 3)
     return F.when(F.size(longer) > 0, longer).otherwise(words)
 
