@@ -1,9 +1,10 @@
 """Removing repeated and nearly repeated lines from a corpus.
 
-Lines are compared without case, digits and punctuation.  SimHashes within two
-bits of each other share two of four 16-bit blocks; lines that meet in a pair of
-blocks are compared by edit distance, and of each connected group one
-occurrence stays.
+Lines are compared without case, digits and punctuation.  A line is the set of
+its six-letter runs, which a changed word or letter leaves mostly as it was.
+MinHash signatures of these sets bring near copies together; lines that agree in
+a band are compared by edit distance, and of each connected group one occurrence
+stays.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import linked_groups
-from reviewlens.llm.simhash import bit_sums, block_keys, fingerprint, hamming
 from reviewlens.llm.tables import stored, table
 
 MIN_SIMILARITY = 0.9  # 1 - edit distance / length of the longer line
-RADIUS = 2  # bits
-BLOCKS = 4
+RUN_LETTERS = 6
+BANDS = 16
+BAND_ROWS = 3  # with 16 bands, 996 of 1,000 pairs that share two thirds of their runs meet in one
+SHORTEST = 10  # letters; shorter lines allow no edit, so only equal ones are copies
 
 
 def normalised(line: Column) -> Column:
@@ -25,15 +27,21 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " "))
 
 
-def telling_words(norm: Column) -> Column:
-    """The distinct words of more than three letters, or of any length when a line has none.
+def line_bands(lines: DataFrame) -> DataFrame:
+    """node and its ``bands`` for every line (node, norm) that may have near copies."""
+    runs = F.regexp_extract_all("norm", F.lit(f"(?=(.{{{RUN_LETTERS}}}))"), F.lit(1))
+    each = lines.filter(F.length("norm") >= SHORTEST).select("node", F.explode(runs).alias("run"))
+    # The run whose hash is nearest to a fixed point is as good as a random pick, the same for equal sets.
+    points = [(i * 0x9E3779B97F4A7C15) % (1 << 64) - (1 << 63) for i in range(BANDS * BAND_ROWS)]
+    nearest = [F.min(F.col("hash").bitwiseXOR(F.lit(point).cast("long"))).alias(f"m{i}") for i, point in enumerate(points)]
+    signed = each.select("node", F.xxhash64("run").alias("hash")).groupBy("node").agg(*nearest)
+    bands = [F.xxhash64(F.lit(band), *[f"m{band + BANDS * row}" for row in range(BAND_ROWS)]) for band in range(BANDS)]
+    return signed.select("node", F.array(*bands).alias("bands"))
 
-    Short words recur in every line of a language, and a phrase repeated many
-    times outweighs the rest of its line; both would make unlike lines look alike.
-    """
-    words = F.array_distinct(F.split(norm, " "))
-    longer = F.filter(words, lambda w: F.length(w) > 3)
-    return F.when(F.size(longer) > 0, longer).otherwise(words)
+
+def _lengths_allow(a: Column, b: Column) -> Column:
+    """Whether lines of these lengths can reach the similarity: each letter more is an edit."""
+    return F.abs(a - b) <= (1 - MIN_SIMILARITY) * F.greatest(a, b) + 1e-6
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -44,12 +52,11 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs (a, b) within the radius whose edit similarity reaches the threshold."""
-    prints = lines.select("node", "print")
+    """The pairs (a, b) whose edit similarity reaches the threshold."""
     near = (
-        pairs.join(prints.select(F.col("node").alias("a"), F.col("print").alias("print_a")), "a")
-        .join(prints.select(F.col("node").alias("b"), F.col("print").alias("print_b")), "b")
-        .filter(hamming(F.col("print_a"), F.col("print_b")) <= RADIUS)
+        pairs.join(lines.select(F.col("node").alias("a"), F.col("size").alias("size_a")), "a")
+        .join(lines.select(F.col("node").alias("b"), F.col("size").alias("size_b")), "b")
+        .filter(_lengths_allow(F.col("size_a"), F.col("size_b")))
         .select("a", "b")
     )
     of_a = lines.select(F.col("node").alias("a"), F.col("norm").alias("of_a"))
@@ -68,23 +75,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     texts = stored(document_lines(docs), "lines")
     lines = texts.groupBy("node").agg(F.min("norm").alias("norm"))
-    prints = (
-        lines.select("node", F.explode(telling_words(F.col("norm"))).alias("word"))
-        .groupBy("node")
-        .agg(bit_sums(F.xxhash64("word")).alias("sums"))
-        .select("node", fingerprint(F.col("sums")).alias("print"))
-    )
-    prints = stored(prints, "line-prints")
-    keyed = prints.select("node", F.explode(block_keys(F.col("print"), BLOCKS, BLOCKS - RADIUS)).alias("bucket"))
+    bands = stored(line_bands(lines), "line-bands")
+    keyed = bands.select("node", F.explode("bands").alias("bucket"))
     crowded = keyed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = stored(keyed.join(crowded, "bucket", "left_semi"), "line-buckets")
     in_question = texts.select("node", "norm").join(members.select("node").distinct(), "node", "left_semi")
-    compared = stored(in_question.groupBy("node").agg(F.min("norm").alias("norm")).join(prints, "node"), "lines-compared")
+    norms = in_question.groupBy("node").agg(F.min("norm").alias("norm"))
+    compared = stored(norms.withColumn("size", F.length("norm")), "lines-compared")
     groups = linked_groups(
-        members,
-        lambda pairs: _similar(pairs, compared),
-        compared.select("node", F.col("print").alias("sketch")),
-        lambda a, b: hamming(a, b) <= RADIUS,
+        members, lambda pairs: _similar(pairs, compared), compared.select("node", F.col("size").alias("sketch")), _lengths_allow
     )
 
     where = F.struct("doc_id", "line_no")

@@ -206,6 +206,19 @@ def test_one_copy_of_each_line_stays(spark):
     assert {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(docs).collect()}[2] == "\nnew line here"
 
 
+def test_lines_with_one_changed_word_are_copies(spark):
+    rng = random.Random(6)
+    lines = [sentence(rng, rng.randint(15, 40)) for _ in range(60)]
+    changed = []
+    for line in lines:
+        words = line.split(" ")
+        words[rng.randrange(len(words))] = "other"
+        changed.append(" ".join(words))
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(changed))], "doc_id long, text string")
+    removed = {r["doc_id"]: r["removed"] for r in line_dedup.repeated_lines(docs).collect()}
+    assert removed == {1: [], 2: list(range(60))}
+
+
 def test_pages_lose_template_and_furniture(spark):
     page = (
         "<html><body><div class=top>Welcome to the site</div><nav><a>Menu {0}</a></nav><div><h1>Title {0}</h1>"
