@@ -158,27 +158,24 @@ def block_tree(paths: list[str], keys: list[int]) -> list:
 
 
 def page_blocks(pages: DataFrame) -> DataFrame:
-    """host, ``at`` (a hash of the page), the paths and text keys of its blocks, and the key of the longest one."""
+    """host, ``at`` (a hash of the page), and the paths and text keys of its blocks."""
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [list(blocks(parse(html))) for html in batch.column("html").to_pylist()]
             paths = [[p for p, _, _ in page] for page in found]
             keys = [[_key(p, t) for p, t, _ in page] for page in found]
-            longest = [_key(max((t for _, t, _ in page), key=len, default="")) for page in found]
-            columns = [pa.array(paths, pa.list_(pa.string())), pa.array(keys, pa.list_(pa.int64())), pa.array(longest, pa.int64())]
-            yield pa.record_batch(
-                [batch.column("host"), batch.column("at"), *columns], names=["host", "at", "paths", "keys", "longest"]
-            )
+            columns = [pa.array(paths, pa.list_(pa.string())), pa.array(keys, pa.list_(pa.int64()))]
+            yield pa.record_batch([batch.column("host"), batch.column("at"), *columns], names=["host", "at", "paths", "keys"])
 
-    return pages.select("host", "at", "html").mapInArrow(outline, "host string, at long, paths array<string>, keys array<long>, longest long")
+    return pages.select("host", "at", "html").mapInArrow(outline, "host string, at long, paths array<string>, keys array<long>")
 
 
 def host_templates(outlines: DataFrame) -> DataFrame:
     """(host, template): keys of the texts that nearly all pages of a host share in the same place.
 
     Hosts are read in sorted runs of at most ``RUN_PAGES`` pages, so a host of
-    any size is spread over many tasks.  Pages with the same longest block are
+    any size is spread over many tasks.  Pages whose blocks are all equal are
     copies and count once in a run.
     """
 
@@ -186,7 +183,7 @@ def host_templates(outlines: DataFrame) -> DataFrame:
         rows = (row for batch in batches for row in batch.to_pylist())
         for host, own in groupby(rows, key=lambda row: row["host"]):
             while run := [row for _, row in zip(range(RUN_PAGES), own)]:
-                pages = list({row["longest"]: row for row in run if row["keys"]}.values())
+                pages = list({tuple(row["keys"]): row for row in run if row["keys"]}.values())
                 trees = [block_tree(page["paths"], page["keys"]) for page in pages]
                 same = Counter({0: max(len(trees) - 1, 0)})
                 for tree in trees[1:]:
