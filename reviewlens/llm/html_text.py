@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.tables import stored, table
 
-RUN_PAGES = 32  # neighbouring pages of a host that are aligned with the first of them
-MIN_PAGES = 5  # aligned with others before a host gets a template
+RUN_PAGES = 32  # neighbouring pages of a host that are aligned with each other
+MIN_PAGES = 5  # aligned with another one before a host gets a template
 MIN_SHARE = 0.9  # of a host's aligned pages that show a template text
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -157,6 +157,41 @@ def block_tree(paths: list[str], keys: list[int]) -> list:
     return root
 
 
+def add_page(wrapper: list, page: list) -> None:
+    """Align a page's tree with ``wrapper``, a tree of [label, pages by key, children], and add what it lacks.
+
+    Every node of the wrapper counts the pages that show each text there.
+    """
+    place = {id(y): x for x, y in match_trees(wrapper, page)}
+    stack = [(wrapper, page)]
+    while stack:
+        node, shown = stack.pop()
+        if shown[1]:
+            node[1][shown[1]] += 1
+        at = 0
+        for child in shown[2]:
+            known = place.get(id(child))
+            if known is None:
+                known = [child[0], Counter(), []]
+                node[2].insert(at, known)
+                at += 1
+            else:
+                at = next(i for i, x in enumerate(node[2]) if x is known) + 1
+            stack.append((known, child))
+
+
+def shown_texts(wrapper: list) -> Counter:
+    """For each key, the pages that show it in the same place; in the most common place if there are several."""
+    most: Counter = Counter()
+    stack = [wrapper]
+    while stack:
+        _, pages, children = stack.pop()
+        for key, n in pages.items():
+            most[key] = max(most[key], n)
+        stack.extend(children)
+    return most
+
+
 def page_blocks(pages: DataFrame) -> DataFrame:
     """host, ``at`` (a hash of the page), and the paths and text keys of its blocks."""
 
@@ -184,10 +219,11 @@ def host_templates(outlines: DataFrame) -> DataFrame:
         for host, own in groupby(rows, key=lambda row: row["host"]):
             while run := [row for _, row in zip(range(RUN_PAGES), own)]:
                 pages = list({tuple(row["keys"]): row for row in run if row["keys"]}.values())
-                trees = [block_tree(page["paths"], page["keys"]) for page in pages]
-                same = Counter({0: max(len(trees) - 1, 0)})
-                for tree in trees[1:]:
-                    same.update(x[1] for x, y in match_trees(trees[0], tree) if x[1] and x[1] == y[1])
+                wrapper: list = ["", Counter(), []]
+                for page in pages:
+                    add_page(wrapper, block_tree(page["paths"], page["keys"]))
+                same = shown_texts(wrapper)
+                same[0] = len(pages)
                 yield pa.record_batch(
                     [pa.array([host] * len(same), pa.string()), pa.array(same.keys(), pa.int64()), pa.array(same.values(), pa.int64())],
                     names=["host", "key", "n"],
@@ -195,8 +231,9 @@ def host_templates(outlines: DataFrame) -> DataFrame:
 
     ordered = outlines.repartitionByRange("host", "at").sortWithinPartitions("host", "at")
     counted = ordered.mapInArrow(align, "host string, key long, n long").groupBy("host", "key").agg(F.sum("n").alias("n"))
-    counted = stored(counted, "template-counts")
-    aligned = counted.filter("key = 0").select("host", F.col("n").alias("pages")).filter(F.col("pages") >= MIN_PAGES)
+    # Texts on too few pages for any template, most of them content, need not meet their host's other rows.
+    counted = stored(counted.filter((F.col("key") == 0) | (F.col("n") > MIN_SHARE * MIN_PAGES)), "template-counts")
+    aligned = counted.filter("key = 0").select("host", F.col("n").alias("pages")).filter(F.col("pages") > MIN_PAGES)
     constant = counted.filter("key != 0").join(aligned, "host").filter(F.col("n") >= MIN_SHARE * F.col("pages"))
     return constant.groupBy("host").agg(F.collect_set("key").alias("template"))
 

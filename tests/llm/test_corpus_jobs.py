@@ -231,6 +231,15 @@ def test_pages_lose_template_and_furniture(spark):
     assert got[12] == "a b" and got[13] == "" and len(got) == 15
 
 
+def test_template_does_not_hang_on_one_page(spark):
+    """The first page of the host is an error page without the notice that all others show."""
+    page = "<body><div class=top>Open all week</div><h1>Title {0}</h1><div class=text>Body {0}</div></body>"
+    rows = [("h", 0, "<body><h1>Not found</h1></body>")] + [("h", i, page.format(i)) for i in range(1, 20)]
+    outlines = html_text.page_blocks(spark.createDataFrame(rows, "host string, at long, html string"))
+    path, text, _ = next(html_text.blocks(html_text.parse(page)))
+    assert [r["template"] for r in html_text.host_templates(outlines).collect()] == [[html_text._key(path, text)]]
+
+
 def test_tool_calls(spark):
     calls = [
         (1, 1, "b", "add", '{"y": 2, "x": 1}', ["a"]),
