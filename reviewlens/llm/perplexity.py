@@ -80,7 +80,7 @@ def corpus_model(docs: DataFrame) -> list:
 
 
 def measure(docs: DataFrame, levels: list) -> DataFrame:
-    """doc_id, lang, the base counts and ``bits``: log2 perplexity a character, null for texts under four bytes."""
+    """doc_id, lang, ``text_hash``, the base counts and ``bits``: log2 perplexity a character, null for texts under four bytes."""
     model = docs.sparkSession.sparkContext.broadcast(levels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,24 +96,27 @@ def measure(docs: DataFrame, levels: list) -> DataFrame:
                 columns = [pa.array(np.concatenate([p[c] for p in parts]).astype(np.int64)) for c in _COUNTS]
                 bits = pa.array(np.concatenate([p["bits"] for p in parts]), from_pandas=True)
                 yield pa.record_batch(
-                    [batch.column("doc_id"), batch.column("lang"), *columns, bits],
-                    names=["doc_id", "lang", *_COUNTS, "bits"],
+                    [batch.column("doc_id"), batch.column("lang"), batch.column("text_hash"), *columns, bits],
+                    names=["doc_id", "lang", "text_hash", *_COUNTS, "bits"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, lang string, {', '.join(f'{c} long' for c in _COUNTS)}, bits double"
-    return docs.select("doc_id", F.col("lang").cast("string"), "text").mapInArrow(score, schema)
+    schema = f"doc_id {kind}, lang string, text_hash long, {', '.join(f'{c} long' for c in _COUNTS)}, bits double"
+    texts = docs.select("doc_id", F.col("lang").cast("string"), F.xxhash64("text").alias("text_hash"), "text")
+    return texts.mapInArrow(score, schema)
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
     """The base counts of every document, ``base_failed``, its perplexity, its language's band and ``kept``.
 
     Texts are read whole; a null text has no words and fails the base rules.  A
-    null language is a language of its own.  Repeated rows are judged alike; an
+    null language is a language of its own.  Bands are set by distinct texts.  Repeated rows are judged alike; an
     empty table gives an empty result.
     """
     measured = stored(measure(docs, corpus_model(docs)), "perplexity")
-    quartiles = measured.groupBy("lang").agg(F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000).alias("q"))
+    # Many copies of one text would pull a quartile to it and open the band.
+    distinct = measured.groupBy("lang", "text_hash").agg(F.min("bits").alias("bits"))
+    quartiles = distinct.groupBy("lang").agg(F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000).alias("q"))
     reach = F.greatest(BAND_SPREADS * (F.col("q")[2] - F.col("q")[0]), F.lit(MIN_BAND))
     bands = stored(
         quartiles.select(

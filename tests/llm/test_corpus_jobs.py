@@ -150,6 +150,17 @@ def test_perplexity_rejects_garbled_text(spark):
     assert not kept.pop(200) and all(kept.values())
 
 
+def test_copies_do_not_open_the_perplexity_band(spark):
+    rng = random.Random(8)
+    rows = [(i, sentence(rng, 80), "en") for i in range(200)]
+    rows += [(200 + i, rows[0][1], "en") for i in range(100)]
+    # Random letters, made up to stand for garbled text.
+    rows += [(300 + i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(80)), "en") for i in range(5)]
+    judged = perplexity.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    kept = {r["doc_id"] for r in judged.filter("kept").collect()}
+    assert not kept & set(range(300, 305)) and len(kept & set(range(1, 200))) >= 190
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng = random.Random(2)
