@@ -27,10 +27,10 @@ from reviewlens.operators.stats import (
     top_k,
 )
 from reviewlens.plans.reviews import _sql_band, band_domain, first_reviews, grade_band, sample_reviews_n, sql_histogram
-from reviewlens.sources.csv_io import read_csv, write_csv
+from reviewlens.sources.csv_io import publish_csv, read_csv
 from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, dedupe_reviews, distinct_reviews, raw_reviews, sql_strip
 from reviewlens.sources.storage import shared_dir
-from reviewlens.sources.versioned import next_version_path, write_version
+from reviewlens.sources.versioned import write_version
 from reviewlens.sources.tables import read_table
 from reviewlens.sources.words import CLEAN_LEXICON_SQL, normalize_term, word_table
 
@@ -170,15 +170,14 @@ def spot_check_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_scores_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write review_id, text and score as headed CSV and return what reads back.
+    """Publish review_id, text and score as headed CSV and return what reads back.
 
-    Like the scored table, the export has a stable place and is versioned: each
-    run writes a complete version that takes the place of all earlier ones.
+    The export has one fixed place for each input folder, and each run replaces
+    the whole of it.
     """
-    scored = scored_reviews(spark, data_dir).select("review_id", "text", "score")
-    path = next_version_path(spark, scored_table_dir(spark, data_dir, "scores_csv"))
-    write_csv(scored, path)
-    return read_csv(spark, path, SCORES_CSV_SCHEMA)
+    place = scored_table_dir(spark, data_dir, "scores_csv")
+    publish_csv(scored_reviews(spark, data_dir).select("review_id", "text", "score"), place)
+    return read_csv(spark, place, SCORES_CSV_SCHEMA)
 
 
 def publication_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

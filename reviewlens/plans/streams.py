@@ -7,18 +7,22 @@ checkpoint to ``reviewlens.streaming.feed`` and resumes there.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.sources.csv_io import write_csv
+from reviewlens.plans.sentiment import scored_table_dir
+from reviewlens.sources.csv_io import publish_csv, read_csv, write_csv
 from reviewlens.sources.storage import new_run_dir
 from reviewlens.sources.tables import read_table
 from reviewlens.sources.words import word_table
 from reviewlens.streaming import feed as jobs
 
+log = logging.getLogger(__name__)
+
 
 def _drained(spark: SparkSession, data_dir: str, job: str, start: Callable[[DataFrame, str, str], object]) -> str:
     """Run ``start(feed, out_dir, checkpoint)`` on the whole feed; returns the output folder."""
@@ -39,6 +43,15 @@ def _reconciled(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataFr
     return jobs.reconcile(lines.select(F.explode(F.split("value", "\n", -1))), stored)
 
 
+def _verify(spark: SparkSession, data_dir: str, stored: DataFrame) -> None:
+    """Report the feed's and the job's row counts, and fail when any row is missing or surplus."""
+    counts = _reconciled(spark, data_dir, stored).first()
+    told = f"{counts['lines_in']} line pieces received, {counts['rows_out']} rows stored"
+    if not counts["match"]:
+        raise RuntimeError(told)
+    log.info(told)
+
+
 def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every line with its score.
 
@@ -48,13 +61,33 @@ def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = _scored(spark, data_dir)
     stored = jobs.stored_batches(spark, out, jobs.SCORED_SCHEMA).drop("batch_id")
-    counts = _reconciled(spark, data_dir, stored).first()
-    if not counts["match"]:
-        raise RuntimeError(f"{counts['lines_in']} line pieces received, {counts['rows_out']} rows stored")
+    _verify(spark, data_dir, stored)
     write_csv(stored, os.path.join(os.path.dirname(out), "csv"))
     return stored
 
 
+def publish_stream_scores(spark: SparkSession, data_dir: str, timeout_s: float = jobs.TIMEOUT_S) -> DataFrame:
+    """Text and score of every piece of every line, as read back from the published CSV.
+
+    The whole run from feed to result: each micro-batch is stored as headerless
+    CSV, the run ends when the feed is read or ``timeout_s`` is over, the rows
+    are reconciled with the feed, and only then does the headed CSV replace the
+    earlier one at its fixed place.  A run that fails leaves that one untouched.
+    """
+    lexicon = word_table(spark, data_dir, "lexicon")
+    out = _drained(
+        spark,
+        data_dir,
+        "published-feed",
+        lambda feed, out, ck: jobs.score_feed(feed, lexicon, out, ck, csv=True, timeout_s=timeout_s),
+    )
+    stored = jobs.stored_csv_scores(spark, out)
+    _verify(spark, data_dir, stored)
+    place = scored_table_dir(spark, data_dir, "stream_scores_csv")
+    publish_csv(stored, place)
+    return read_csv(spark, place, jobs.SCORES_SCHEMA)
+
+
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct line as received."""
     return jobs.stored_lines(spark, _drained(spark, data_dir, "feed-lines", jobs.ingest_feed))

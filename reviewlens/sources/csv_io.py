@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reviewlens.sources.storage import new_run_dir, publish
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -18,16 +20,26 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    # Else the reader guesses it from the first line end, which may stand in a text.
+    "lineSep": "\n",
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV part files into a new folder ``path``.
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
+    """Write ``df`` as CSV part files into the folder ``path``.
 
-    Each task writes its own part file with a header line; readers use the
-    header of every part.  The folder must not exist yet.
+    Each task writes its own part file, with a header line of its own if
+    ``header``; readers use the header of every part.
     """
-    df.write.mode("errorifexists").options(quoteAll="true", **CSV_OPTIONS).csv(path)
+    options = dict(CSV_OPTIONS, header=str(header).lower(), quoteAll="true")
+    df.write.mode(mode).options(**options).csv(path)
+
+
+def publish_csv(df: DataFrame, place: str) -> None:
+    """Make ``df`` the headed CSV at ``place``, instead of what was published there before."""
+    finished = new_run_dir(df.sparkSession, "unpublished")
+    write_csv(df, finished)
+    publish(df.sparkSession, finished, place)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True) -> DataFrame:

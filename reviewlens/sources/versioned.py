@@ -1,7 +1,7 @@
 """Tables that a rerun replaces as a whole, without deleting anything.
 
 A table is a folder of versions ``v=000001``, ``v=000002``, ...; each version
-is a complete Parquet (or CSV) table committed by Spark (``_SUCCESS``).  Readers take
+is a complete Parquet table committed by Spark (``_SUCCESS``).  Readers take
 the newest committed version.  Old versions
 stay available for rollback until an operator expires them.
 """
@@ -13,13 +13,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v=(\d{6})$")
-
+from reviewlens.sources.storage import file_system
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+_VERSION = re.compile(r"^v=(\d{6})$")
 
 
 def success_markers_written(spark: SparkSession) -> bool:
@@ -36,7 +32,7 @@ def _versions(spark: SparkSession, table_dir: str) -> dict[int, bool]:
     version folder only when its job commits).
     """
     jvm = spark.sparkContext._jvm
-    root, fs = _fs(spark, table_dir)
+    root, fs = file_system(spark, table_dir)
     if not fs.exists(root):
         return {}
     markers = success_markers_written(spark)
@@ -63,17 +59,12 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(version_path(table_dir, versions[-1])) if versions else None
 
 
-def next_version_path(spark: SparkSession, table_dir: str) -> str:
-    """Where to write the table's next version.
+def write_version(spark: SparkSession, rows: DataFrame, table_dir: str) -> DataFrame:
+    """Write ``rows`` as the table's next version and return it as read back.
 
-    The number lies above every folder there is, so a version that a crashed
+    Its number lies above every folder there is, so a version that a crashed
     job left unfinished is neither read nor in the way.
     """
-    return version_path(table_dir, max(_versions(spark, table_dir), default=0) + 1)
-
-
-def write_version(spark: SparkSession, rows: DataFrame, table_dir: str) -> DataFrame:
-    """Write ``rows`` as the table's next version and return it as read back."""
-    path = next_version_path(spark, table_dir)
+    path = version_path(table_dir, max(_versions(spark, table_dir), default=0) + 1)
     rows.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -5,10 +5,9 @@ be resent in the same or a later file.  Every job here:
 
 * takes a streaming DataFrame with the declared feed schema, usually from
   ``read_feed_stream``;
-* handles a resent line once across all micro-batches and restarts.  Jobs that
-  store lines look the line up in what they stored on its sending day and keep
-  no streaming state.  Jobs that store results only drop resends with Spark's
-  ``dropDuplicates``, whose state holds line ids, not text;
+* handles a resent line once across all micro-batches and restarts.  A resent
+  line keeps its sending time, so a job looks it up among the line ids that it
+  has stored for that day.  No job keeps streaming state;
 * does its per-batch work in ``foreachBatch`` and writes each micro-batch to
   its own ``batch_id=N`` folder.  A batch that is replayed after a failure
   finds its folder committed and is skipped, or rewrites a folder that the
@@ -31,15 +30,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from reviewlens.functions.text import split_lines
 from reviewlens.operators.sentiment import score_texts, sentiment_class
+from reviewlens.sources.csv_io import read_csv, write_csv
+from reviewlens.sources.storage import exists
 from reviewlens.sources.tables import FEED_SCHEMA
 
+TIMEOUT_S = 5000  # for a job that drains its input
+
 LINE_SCHEMA = (
     "line_id BIGINT, review_ref BIGINT, line_no INT, value STRING, sent_at TIMESTAMP, first_file INT, sent_day BIGINT"
 )
 SCORED_SCHEMA = "line_id BIGINT, piece INT, review_ref BIGINT, line_no INT, text STRING, score DOUBLE"
+SCORES_SCHEMA = StructType().add("text", StringType()).add("score", DoubleType())
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,36 +59,40 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def distinct_lines(feed: DataFrame, resend_horizon: str | None = None) -> DataFrame:
-    """One row per line_id of a streaming feed.
+def new_lines(batch: DataFrame, batch_id: int, known_dir: str) -> DataFrame:
+    """The lines of a micro-batch that no other batch stored in ``known_dir``, one row each.
 
-    Without ``resend_horizon`` Spark remembers every line_id.  With a horizon
-    such as ``"2 days"``, it does so only that long behind the newest sending
-    time; the horizon must exceed both the latest arrival and the latest resend
-    of a line.
+    Of copies within the batch the one in the smallest file counts.  Only the
+    ids of the sending days that the batch touches are read.
     """
-    if resend_horizon:
-        return feed.withWatermark("sent_at", resend_horizon).dropDuplicatesWithinWatermark(["line_id"])
-    return feed.dropDuplicates(["line_id"])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    first = F.min_by(F.struct("review_ref", "line_no", "value", "sent_at"), "file_no").alias("line")
+    lines = (
+        batch.groupBy("line_id")
+        .agg(first, F.min("file_no").alias("first_file"))
+        .select("line_id", "line.*", "first_file")
+        .withColumn("sent_day", _day(F.col("sent_at")))
+    )
+    days = batch.agg(F.min(_day(F.col("sent_at"))).alias("low"), F.max(_day(F.col("sent_at"))).alias("high")).first()
+    known = stored_batches(batch.sparkSession, known_dir, "line_id BIGINT, sent_day BIGINT").where(
+        (F.col("batch_id") != batch_id) & F.col("sent_day").between(days["low"], days["high"])
+    )
+    return lines.join(known.select("line_id"), "line_id", "left_anti")
 
 
-def write_batch(df: DataFrame, batch_id: int, path: str, partition_by: list[str] | None = None) -> None:
-    """Store one micro-batch in ``path/batch_id=N`` as Parquet, idempotently.
+def write_batch(df: DataFrame, batch_id: int, path: str, partition_by: list[str] | None = None, csv: bool = False) -> None:
+    """Store one micro-batch in ``path/batch_id=N`` as Parquet or headerless CSV, idempotently.
 
     A committed folder (with ``_SUCCESS``) means the batch was stored before
     the restart; the replay is skipped.  An uncommitted folder is a failed
     attempt of this same batch and is overwritten.
     """
     target = os.path.join(path, f"batch_id={batch_id}")
-    if _exists(df.sparkSession, os.path.join(target, "_SUCCESS")):
+    if exists(df.sparkSession, os.path.join(target, "_SUCCESS")):
         return
-    df.write.mode("overwrite").parquet(target, partitionBy=partition_by)
+    if csv:
+        write_csv(df, target, header=False, mode="overwrite")
+    else:
+        df.write.mode("overwrite").parquet(target, partitionBy=partition_by)
 
 
 def run_batches(
@@ -91,17 +100,16 @@ def run_batches(
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     drain: bool = True,
-    timeout_s: float | None = None,
-    output_mode: str = "append",
+    timeout_s: float | None = TIMEOUT_S,
 ) -> StreamingQuery:
     """Start ``handle(batch_df, batch_id)`` on every micro-batch.
 
     With ``drain`` the query processes all available input and stops
     (``availableNow``); the call returns when it has finished and raises if it
-    did not finish within ``timeout_s``.  Otherwise the running query is
+    did not finish within ``timeout_s``, where None sets no limit.  Otherwise the running query is
     returned for the caller to stop.
     """
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     if drain:
         query = writer.trigger(availableNow=True).start()
         finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
@@ -144,47 +152,53 @@ def ingest_feed(feed: DataFrame, out_dir: str, checkpoint: str, **run) -> Stream
     """Store each distinct line once: line_id, review_ref, line_no, value,
     sent_at, first_file (``stored_lines`` reads them).
 
-    A resent line keeps its sending time.  So lines are stored by sending day,
-    and a new batch is compared with the line ids of the days that it touches.
-    The stored table is the only memory of the job, which needs no streaming
-    state.  Within a batch the copy in the smallest file counts.
+    Lines are stored by sending day.  The stored table is the only memory of
+    the job.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = F.min_by(F.struct("review_ref", "line_no", "value", "sent_at"), "file_no").alias("line")
-        lines = (
-            batch.groupBy("line_id")
-            .agg(first, F.min("file_no").alias("first_file"))
-            .select("line_id", "line.*", "first_file")
-            .withColumn("sent_day", _day(F.col("sent_at")))
-        )
-        days = batch.agg(F.min(_day(F.col("sent_at"))).alias("low"), F.max(_day(F.col("sent_at"))).alias("high")).first()
-        if days["low"] is None:
-            return
-        earlier = stored_batches(batch.sparkSession, out_dir, LINE_SCHEMA).where(
-            (F.col("batch_id") != batch_id) & F.col("sent_day").between(days["low"], days["high"])
-        )
-        new = lines.join(earlier.select("line_id"), "line_id", "left_anti")
-        write_batch(new, batch_id, out_dir, ["sent_day"])
+        write_batch(new_lines(batch, batch_id, out_dir), batch_id, out_dir, ["sent_day"])
 
     return run_batches(feed, handle, checkpoint, **run)
 
 
-def score_feed(
-    feed: DataFrame, lexicon: DataFrame, out_dir: str, checkpoint: str, resend_horizon: str | None = None, **run
+def run_on_new_lines(
+    feed: DataFrame, handle: Callable[[DataFrame, int], None], out_dir: str, checkpoint: str, **run
 ) -> StreamingQuery:
-    """Split, score and store every distinct line: one row per (line_id, piece)."""
+    """Start ``handle(lines, batch_id)`` on the lines that each micro-batch brings for the first time.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_pieces(batch, lexicon).select("line_id", "piece", "review_ref", "line_no", "text", "score")
-        write_batch(scored, batch_id, out_dir)
+    For jobs that store results instead of lines: the ids handled are stored
+    by sending day in ``<out_dir>-lines``.
+    """
+    known_dir = f"{out_dir.rstrip('/')}-lines"
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = new_lines(batch, batch_id, known_dir).persist()
+        handle(lines, batch_id)
+        write_batch(lines.select("line_id", "sent_day"), batch_id, known_dir, ["sent_day"])
+        lines.unpersist()
 
-    return run_batches(distinct_lines(feed, resend_horizon), handle, checkpoint, **run)
+    return run_batches(feed, run_batch, checkpoint, **run)
 
 
-def class_count_feed(
-    feed: DataFrame, lexicon: DataFrame, out_dir: str, checkpoint: str, resend_horizon: str | None = None, **run
+def score_feed(
+    feed: DataFrame, lexicon: DataFrame, out_dir: str, checkpoint: str, csv: bool = False, **run
 ) -> StreamingQuery:
+    """Split, score and store every distinct line: one row per (line_id, piece).
+
+    With ``csv`` only text and score are stored, as headerless CSV
+    (``stored_csv_scores`` reads them).
+    """
+
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        scored = score_pieces(lines, lexicon)
+        columns = SCORES_SCHEMA.names if csv else ["line_id", "piece", "review_ref", "line_no", "text", "score"]
+        write_batch(scored.select(*columns), batch_id, out_dir, csv=csv)
+
+    return run_on_new_lines(feed, handle, out_dir, checkpoint, **run)
+
+
+def class_count_feed(feed: DataFrame, lexicon: DataFrame, out_dir: str, checkpoint: str, **run) -> StreamingQuery:
     """Running totals of scored pieces in each sentiment class.
 
     Every micro-batch stores two rows (target, total): the totals up to and
@@ -200,12 +214,10 @@ def class_count_feed(
         )
         write_batch(totals.coalesce(1), batch_id, out_dir)
 
-    return run_batches(distinct_lines(feed, resend_horizon), handle, checkpoint, **run)
+    return run_on_new_lines(feed, handle, out_dir, checkpoint, **run)
 
 
-def hourly_sentiment_feed(
-    feed: DataFrame, lexicon: DataFrame, out_dir: str, checkpoint: str, resend_horizon: str | None = None, **run
-) -> StreamingQuery:
+def hourly_sentiment_feed(feed: DataFrame, lexicon: DataFrame, out_dir: str, checkpoint: str, **run) -> StreamingQuery:
     """Per micro-batch partial sums per hourly event-time window of sent_at.
 
     Late lines are added to the window of their sending time whenever they
@@ -222,7 +234,7 @@ def hourly_sentiment_feed(
         )
         write_batch(partial, batch_id, out_dir)
 
-    return run_batches(distinct_lines(feed, resend_horizon), handle, checkpoint, **run)
+    return run_on_new_lines(feed, handle, out_dir, checkpoint, **run)
 
 
 def read_text_stream(spark: SparkSession, fmt: str, **options) -> DataFrame:
@@ -241,8 +253,7 @@ def score_text_stream(
     lexicon: DataFrame,
     out_dir: str,
     checkpoint: str,
-    drain: bool = True,
-    timeout_s: float | None = None,
+    **run,
 ) -> StreamingQuery:
     """Split unkeyed text lines on line feeds, score each piece and store it.
 
@@ -260,7 +271,7 @@ def score_text_stream(
         scored = score_texts(pieces, ["row_id", "piece"], "text", lexicon, carry=["text"])
         write_batch(scored.select("row_id", "piece", "text", "score"), batch_id, out_dir)
 
-    return run_batches(stream, handle, checkpoint, drain, timeout_s)
+    return run_batches(stream, handle, checkpoint, **run)
 
 
 # ------------------------------------------------------------ final views
@@ -269,7 +280,7 @@ def score_text_stream(
 def stored_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """All committed micro-batch folders of a job, with their batch_id; empty when nothing is stored."""
     schema = f"{schema}, batch_id BIGINT"
-    if not _exists(spark, out_dir):
+    if not exists(spark, out_dir):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(out_dir)
 
@@ -279,6 +290,13 @@ def stored_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return stored_batches(spark, out_dir, LINE_SCHEMA).drop("sent_day", "batch_id")
 
 
+def stored_csv_scores(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The text and score of every piece that ``score_feed`` stored as CSV; an empty text reads back as null."""
+    if not exists(spark, out_dir):
+        return spark.createDataFrame([], SCORES_SCHEMA)
+    return read_csv(spark, out_dir, SCORES_SCHEMA, header=False).select(*SCORES_SCHEMA.names)
+
+
 def running_class_totals(spark: SparkSession, out_dir: str, before_batch: int | None = None) -> DataFrame:
     """Pieces per sentiment class after the last stored batch, or before a given one (0 when none).
 

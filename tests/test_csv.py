@@ -8,7 +8,6 @@ from reviewlens.plans.sentiment import SCORES_CSV_SCHEMA, export_scores_csv, sco
 from reviewlens.sources.csv_io import read_csv
 from reviewlens.sources.storage import new_run_dir
 from reviewlens.sources.tables import REVIEWS_SCHEMA
-from reviewlens.sources.versioned import committed_versions, version_path
 
 
 def _tables(spark, small_dir, reviews):
@@ -26,8 +25,7 @@ def test_second_export_takes_the_place_of_the_first(spark, small_dir):
     assert first == {(1, text), (2, None)}
     export_scores_csv(spark, data)
     place = scored_table_dir(spark, data, "scores_csv")
-    newest = version_path(place, committed_versions(spark, place)[-1])
-    assert read_csv(spark, newest, SCORES_CSV_SCHEMA).count() == 2
+    assert read_csv(spark, place, SCORES_CSV_SCHEMA).count() == 2
 
 
 def test_file_without_header(spark):

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from reviewlens.operators.sentiment import score_texts
 from reviewlens.plans import streams
 from reviewlens.plans.feed import first_arrivals
+from reviewlens.plans.sentiment import scored_table_dir
+from reviewlens.sources.csv_io import read_csv
 from reviewlens.sources.storage import new_run_dir
 from reviewlens.sources.tables import FEED_SCHEMA, read_table
 from reviewlens.sources.words import word_table
@@ -62,17 +64,42 @@ def test_late_line_takes_its_place_in_the_review(spark, lexicon):
     assert _rows(reviews.select("review_ref", "n_lines", "text")) == [(7, 3, "The game is great.\nIt is not fun.\n")]
 
 
-@pytest.mark.parametrize("horizon", [None, "5 days"])
-def test_running_class_totals(spark, lexicon, horizon):
-    out = _drain_twice(
-        spark, "classes-test", lambda feed, o, ck: jobs.class_count_feed(feed, lexicon, o, ck, resend_horizon=horizon)
-    )
+def test_running_class_totals(spark, lexicon):
+    out = _drain_twice(spark, "classes-test", lambda feed, o, ck: jobs.class_count_feed(feed, lexicon, o, ck))
     # Positive: lines 1 and the second piece of 4; the rest score 0.25 or less.
     assert _rows(jobs.running_class_totals(spark, out)) == [(0, 3), (1, 2)]
     totals = jobs.stored_batches(spark, out, "target INT, total BIGINT").where("target = 0 and batch_id = 0")
     assert [r["total"] for r in totals.collect()] == [2]
 
 
+def test_batches_stored_as_headerless_csv(spark, lexicon):
+    out = _drain_twice(spark, "csv-batches-test", lambda feed, o, ck: jobs.score_feed(feed, lexicon, o, ck, csv=True))
+    assert _rows(jobs.stored_csv_scores(spark, out).select("text")) == [
+        ("It is not fun.",), ("The game is great.",), ("The story is good.",), ("awful",), (None,)
+    ]
+
+
+def test_second_run_replaces_the_published_scores(spark, small_dir):
+    data = new_run_dir(spark, "publish-test")
+    spark.read.parquet(f"{small_dir}/lexicon.parquet").write.parquet(f"{data}/lexicon.parquet")
+    # Made-up lines with characters that CSV has to quote; two of them are equal.
+    texts = [' He said "no",\r', "equal", "equal", "", "naïve\t☂ "]
+    lines = [(i, 1, i, text, JUNE_1, 3) for i, text in enumerate(texts)]
+    spark.createDataFrame([*lines, lines[0]], FEED_SCHEMA).write.parquet(f"{data}/feed_lines.parquet")
+    wanted = sorted((text or None for text in texts), key=repr)
+    for _ in range(2):
+        published = streams.publish_stream_scores(spark, data)
+        assert published.schema == jobs.SCORES_SCHEMA
+        assert sorted((r["text"] for r in published.collect()), key=repr) == wanted
+    place = scored_table_dir(spark, data, "stream_scores_csv")
+    parts = [name for name in os.listdir(place.removeprefix("file:")) if name.startswith("part-")]
+    read = "".join(open(os.path.join(place.removeprefix("file:"), part), encoding="utf-8", newline="").read() for part in parts)
+    assert read.startswith('"text","score"\n') or read.startswith("text,score\n")
+    with pytest.raises(TimeoutError):
+        streams.publish_stream_scores(spark, data, timeout_s=0.01)
+    assert read_csv(spark, place, jobs.SCORES_SCHEMA).count() == len(texts)
+
+
 def test_replayed_batch_is_not_stored_twice(spark):
     lines = spark.createDataFrame(FIRST, FEED_SCHEMA)
     out = os.path.join(new_run_dir(spark, "replay-test"), "out")
@@ -95,7 +122,7 @@ def test_empty_feed(spark, small_dir):
     spark.read.parquet(f"{small_dir}/lexicon.parquet").write.parquet(f"{data}/lexicon.parquet")
     assert _rows(streams.stream_class_counts(spark, data)) == [(0, 0), (1, 0)]
     assert _rows(streams.reconcile_feed_counts(spark, data)) == [(0, 0, True)]
-    for query in (streams.stream_score_feed, streams.stream_hourly_sentiment, streams.stream_review_reassembly):
+    for query in (streams.publish_stream_scores, streams.stream_score_feed, streams.stream_hourly_sentiment, streams.stream_review_reassembly):
         assert _rows(query(spark, data)) == []
 
 
