@@ -20,6 +20,20 @@ def byte_size(df: DataFrame) -> int:
     return df.agg(F.coalesce(F.sum(sum(values, F.lit(16))), F.lit(0))).first()[0]
 
 
+def small(df: DataFrame) -> DataFrame:
+    """``df``, to be broadcast if its size allows."""
+    return F.broadcast(df) if byte_size(df) <= MAX_BROADCAST_BYTES else df
+
+
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` without those whose key is not among ``keys``, if these are few enough to be broadcast.
+
+    Otherwise all rows: dropping some would then cost a shuffle of them all.
+    It spares work in queries whose result does not depend on the other rows.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if byte_size(keys) <= MAX_BROADCAST_BYTES else rows
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for a small intermediate that a
     plan reads more than once.
@@ -27,8 +41,6 @@ def materialize(df: DataFrame) -> DataFrame:
     Uses Spark's reliable ``checkpoint()`` into the cluster's checkpoint
     folder (shared storage), so later stages read the stored rows instead of
     recomputing the subtree and a lost executor does not force a rerun.
-    Without a checkpoint folder the frame is returned unchanged.
+    Without a checkpoint folder (``spark.checkpoint.dir``) Spark raises an error.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
     return df.checkpoint(eager=True)

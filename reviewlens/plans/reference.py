@@ -8,7 +8,7 @@ resampling, streams, writers) have no entry.
 
 from __future__ import annotations
 
-from reviewlens.plans import feed, reviews, sentiment, series, words
+from reviewlens.plans import feed, releases, reviews, sentiment, series, words
 from reviewlens.sources import words as word_tables
 
 REFERENCE_SQL = {
@@ -25,6 +25,7 @@ REFERENCE_SQL = {
     "grade_band_shares": (reviews.grade_band_shares, reviews.GRADE_BAND_SHARES_SQL),
     "grade_histogram": (reviews.grade_histogram, reviews.GRADE_HISTOGRAM_SQL),
     "load_lexicon": (sentiment.load_lexicon, word_tables.LOAD_LEXICON_SQL),
+    "lexicon_release_changes": (releases.lexicon_release_changes, releases.LEXICON_RELEASE_CHANGES_SQL),
     "lexicon_conflicts": (sentiment.lexicon_conflicts, sentiment.LEXICON_CONFLICTS_SQL),
     "sentiment_classes": (sentiment.sentiment_classes, sentiment.SENTIMENT_CLASSES_SQL),
     "class_counts": (sentiment.class_counts, sentiment.CLASS_COUNTS_SQL),

@@ -1,9 +1,13 @@
 """Sentiment queries: scoring, classes and per-review sentiment summaries.
 
-``scored_reviews`` is the common plan: validated distinct reviews (one
-shuffle by review_id) scored by ``reviewlens.operators.sentiment``.  The
-score aggregate and the join back to the reviews both reuse the review_id
-partitioning of that shuffle, so scoring the whole table costs one exchange.
+Two plans score the reviews with ``reviewlens.operators.sentiment``:
+
+* ``review_scores``, for results without texts, scores every stored row where
+  it is read and drops repeated reviews afterwards.  Only keys, sums and small
+  columns are shuffled.
+* ``scored_reviews``, for results with texts, first brings the distinct reviews
+  together by review_id; the score aggregate reuses that partitioning, so the
+  texts are shuffled once.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -28,7 +32,7 @@ from reviewlens.operators.stats import (
 )
 from reviewlens.plans.reviews import _sql_band, band_domain, first_reviews, grade_band, sample_reviews_n, sql_histogram
 from reviewlens.sources.csv_io import publish_csv, read_csv
-from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, dedupe_reviews, distinct_reviews, raw_reviews, sql_strip
+from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, dedupe_reviews, distinct_reviews, located_reviews, raw_reviews, sql_strip
 from reviewlens.sources.storage import shared_dir
 from reviewlens.sources.versioned import write_version
 from reviewlens.sources.tables import read_table
@@ -54,12 +58,21 @@ def scored_reviews(spark: SparkSession, data_dir: str, breakdown: bool = False)
     return scores.withColumn("target", sentiment_class(F.col("score")))
 
 
-def review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``review_id, score, target`` only: no join back to the review columns."""
-    reviews = distinct_reviews(spark, data_dir)
-    lexicon = word_table(spark, data_dir, "lexicon")
-    scores = score_texts(reviews, ["review_id"], "text", lexicon)
-    return scores.withColumn("target", sentiment_class(F.col("score")))
+def review_scores(spark: SparkSession, data_dir: str, *columns: str | Column, breakdown: bool = False) -> DataFrame:
+    """``review_id``, ``columns``, ``score`` (and shares with ``breakdown``) and ``target`` of each distinct review.
+
+    ``columns`` are small columns of the validated reviews, or expressions of
+    them such as a word count of ``text``.
+    """
+    rows = located_reviews(spark, data_dir).select("review_id", "file", "row", "text", *columns)
+    return located_scores(rows, word_table(spark, data_dir, "lexicon"), breakdown)
+
+
+def located_scores(rows: DataFrame, lexicon: DataFrame, breakdown: bool = False) -> DataFrame:
+    """Scores and classes of ``rows`` (of ``located_reviews``) with their columns but ``text``, one row per review."""
+    keys = [c for c in rows.columns if c != "text"]
+    scores = score_texts(rows, keys, "text", lexicon, breakdown=breakdown)
+    return scores.drop("file", "row").distinct().withColumn("target", sentiment_class(F.col("score")))
 
 
 def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +143,7 @@ def score_histogram(spark: SparkSession, data_dir: str, bins: int = 15) -> DataF
 
 def polarity_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative, neutral and positive shares plus the compound score per review."""
-    reviews = distinct_reviews(spark, data_dir)
-    lexicon = word_table(spark, data_dir, "lexicon")
-    scores = score_texts(reviews, ["review_id"], "text", lexicon, breakdown=True)
+    scores = review_scores(spark, data_dir, breakdown=True)
     return scores.select("review_id", "neg", "neu", "pos", F.col("score").alias("compound"))
 
 
@@ -186,7 +197,7 @@ def publication_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFra
     The aggregate is partially computed before the shuffle, so a publication
     holding a large share of all reviews sends one row per task.
     """
-    scored = scored_reviews(spark, data_dir)
+    scored = review_scores(spark, data_dir, "publication_key", "grade")
     return scored.groupBy("publication_key").agg(
         F.count("*").alias("reviews"),
         F.count("score").alias("scored"),
@@ -198,7 +209,7 @@ def publication_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFra
 
 def publication_grade_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more generously each outlet grades than the sentiment of its reviews suggests."""
-    return grade_gaps(scored_reviews(spark, data_dir).select("publication_key", "grade", "score"))
+    return grade_gaps(review_scores(spark, data_dir, "publication_key", "grade"))
 
 
 def grade_gaps(reviews: DataFrame) -> DataFrame:
@@ -228,7 +239,7 @@ def grade_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     The least-squares sums and both group means come from one aggregate, so
     the scored reviews are read once.
     """
-    scored = scored_reviews(spark, data_dir).where(F.col("grade").isNotNull() & F.col("score").isNotNull())
+    scored = review_scores(spark, data_dir, "grade").where(F.col("grade").isNotNull() & F.col("score").isNotNull())
     x, y = F.col("grade").cast("double"), F.col("score")
     summary = scored.agg(
         F.count("*").alias("n"),
@@ -251,7 +262,7 @@ def band_class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.sql.window import Window
 
-    scored = scored_reviews(spark, data_dir).select(grade_band(F.col("grade")).alias("band"), "target")
+    scored = review_scores(spark, data_dir, grade_band(F.col("grade")).alias("band"))
     counts = scored.where(F.col("band").isNotNull() & F.col("target").isNotNull()).groupBy("band", "target").agg(
         F.count("*").alias("n")
     )
@@ -267,7 +278,7 @@ def band_class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews, mean score and positive share per calendar month of publication."""
-    scored = scored_reviews(spark, data_dir).where(F.col("date").isNotNull())
+    scored = review_scores(spark, data_dir, "date").where(F.col("date").isNotNull())
     agg = scored.groupBy(F.trunc("date", "month").alias("month")).agg(
         F.count("*").alias("reviews"),
         F.avg("score").alias("mean_score"),
@@ -291,9 +302,7 @@ def extreme_reviews_per_publication(spark: SparkSession, data_dir: str, k: int =
     publication does not send all of its reviews to one task, and the scored
     reviews are read once.
     """
-    scored = review_scores(spark, data_dir).join(
-        distinct_reviews(spark, data_dir).select("review_id", "publication_key"), "review_id"
-    )
+    scored = review_scores(spark, data_dir, "publication_key")
     base = scored.where(F.col("score").isNotNull() & F.col("publication_key").isNotNull())
     sides = base.select(
         "publication_key",
@@ -321,8 +330,8 @@ def length_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.sql.window import Window
 
-    scored = scored_reviews(spark, data_dir).where(F.col("target").isNotNull())
-    hist = scored.groupBy("target", word_count(F.col("text")).alias("n_words")).agg(F.count("*").alias("c"))
+    scored = review_scores(spark, data_dir, word_count(F.col("text")).alias("n_words")).where(F.col("target").isNotNull())
+    hist = scored.groupBy("target", "n_words").agg(F.count("*").alias("c"))
     by_target = Window.partitionBy("target")
     running = Window.partitionBy("target").orderBy("n_words").rowsBetween(Window.unboundedPreceding, 0)
     cum = hist.select(

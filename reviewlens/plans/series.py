@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.text import word_count
 from reviewlens.operators.sizing import materialize
 from reviewlens.operators.stats import confidence_band, least_squares
-from reviewlens.plans.sentiment import SCORED_REVIEWS_SQL, SQL_WORD_COUNT, scored_reviews
+from reviewlens.plans.sentiment import SCORED_REVIEWS_SQL, SQL_WORD_COUNT, review_scores
 
 BOOTSTRAP_RESAMPLES = 200
 BOOTSTRAP_SEED = 0
@@ -23,8 +23,8 @@ BOOTSTRAP_SEED = 0
 
 def scored_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """review_id, score and white-space word count of scored distinct reviews."""
-    scored = scored_reviews(spark, data_dir).where(F.col("score").isNotNull())
-    return scored.select("review_id", "score", word_count(F.col("text")).alias("n_words"))
+    scored = review_scores(spark, data_dir, word_count(F.col("text")).alias("n_words"))
+    return scored.where(F.col("score").isNotNull()).select("review_id", "score", "n_words")
 
 
 def length_by_score(spark: SparkSession, data_dir: str) -> DataFrame:

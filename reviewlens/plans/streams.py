@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.plans.sentiment import scored_table_dir
 from reviewlens.sources.csv_io import publish_csv, read_csv, write_csv
+from reviewlens.sources.reviews import dedupe_reviews, raw_reviews
 from reviewlens.sources.storage import new_run_dir
 from reviewlens.sources.tables import read_table
 from reviewlens.sources.words import word_table
@@ -112,6 +113,12 @@ def stream_review_reassembly(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.reassembled_reviews(stream_ingest_feed(spark, data_dir), word_table(spark, data_dir, "lexicon"))
 
 
+def stream_reassembly_vs_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines lost, changed or overtaken on their way, for each review that was streamed."""
+    reviews = dedupe_reviews(raw_reviews(spark, data_dir).select("review_id", "text"))
+    return jobs.compare_with_reviews(stream_ingest_feed(spark, data_dir), reviews)
+
+
 def reconcile_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line pieces received against rows that the scoring stream stored."""
     stored = jobs.stored_batches(spark, _scored(spark, data_dir), jobs.SCORED_SCHEMA)

@@ -7,6 +7,10 @@ Repeated stored rows are identical, so any one of them represents the review.
 The deduplication shuffles by review_id once.  Everything downstream that
 groups by review_id (the scorer in particular) reuses that hash partitioning,
 so scoring adds no second exchange of the review table.
+
+``located_reviews`` is the basis of queries that derive small values from the
+texts: every stored row with its place in storage as a key, so that the values
+can be made where the text is read and repeats dropped afterwards.
 """
 
 from __future__ import annotations
@@ -36,8 +40,8 @@ def dedupe_reviews(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["review_id"])
 
 
-def validate(raw_distinct: DataFrame) -> DataFrame:
-    """Parsed columns plus the raw grade and date, one row per review.
+def validate(raw_distinct: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed columns plus the raw grade and date, one row per review, and the columns ``keep``.
 
     Columns: review_id, grade INT, publication, publication_key, text,
     date DATE, raw_grade, raw_date, raw_publication.
@@ -52,9 +56,19 @@ def validate(raw_distinct: DataFrame) -> DataFrame:
         F.col("grade").alias("raw_grade"),
         F.col("date").alias("raw_date"),
         F.col("publication").alias("raw_publication"),
+        *keep,
     )
 
 
+def located_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated reviews, one row per stored row, repeats included.
+
+    ``file`` and ``row`` say where a row is stored and tell repeats apart.
+    """
+    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    return validate(raw_reviews(spark, data_dir).select("*", *place), ("file", "row"))
+
+
 def distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated reviews, one row per review_id."""
     return validate(dedupe_reviews(raw_reviews(spark, data_dir)))

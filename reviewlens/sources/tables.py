@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -50,6 +51,7 @@ LEXICON_SCHEMA = StructType(
     ]
 )
 
+LEXICON_RELEASES_SCHEMA = StructType([StructField("released_on", DateType()), *LEXICON_SCHEMA.fields])
 STOPWORDS_SCHEMA = StructType([StructField("term", StringType())])
 LEMMAS_SCHEMA = StructType([StructField("form", StringType()), StructField("lemma", StringType())])
 POS_TAGS_SCHEMA = StructType([StructField("term", StringType()), StructField("tag", StringType())])
@@ -59,6 +61,7 @@ SCHEMAS = {
     "reviews": REVIEWS_SCHEMA,
     "feed_lines": FEED_SCHEMA,
     "lexicon": LEXICON_SCHEMA,
+    "lexicon_releases": LEXICON_RELEASES_SCHEMA,
     "stopwords": STOPWORDS_SCHEMA,
     "lemmas": LEMMAS_SCHEMA,
     "pos_tags": POS_TAGS_SCHEMA,

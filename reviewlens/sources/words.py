@@ -19,8 +19,8 @@ def normalize_term(c):
     return F.lower(strip_white_space(c))
 
 
-def clean_lexicon(raw: DataFrame) -> DataFrame:
-    """One row per normalised term: ``term, valence, boost, is_negator``.
+def clean_lexicon(raw: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per normalised term (of each list that the columns ``by`` tell apart): ``term, valence, boost, is_negator``.
 
     Terms are trimmed and lower-cased; empty terms are dropped.  Rows that meet
     on one term are merged: valence and boost are the means of their distinct
@@ -29,13 +29,14 @@ def clean_lexicon(raw: DataFrame) -> DataFrame:
     """
     return (
         raw.select(
+            *by,
             normalize_term(F.col("term")).alias("term"),
             "valence",
             "boost",
             F.coalesce(F.col("is_negator"), F.lit(False)).alias("is_negator"),
         )
         .where(F.col("term") != "")
-        .groupBy("term")
+        .groupBy(*by, "term")
         .agg(
             _mean_of_distinct("valence").alias("valence"),
             _mean_of_distinct("boost").alias("boost"),

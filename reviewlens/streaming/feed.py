@@ -27,13 +27,14 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from reviewlens.functions.text import split_lines
 from reviewlens.operators.sentiment import score_texts, sentiment_class
+from reviewlens.operators.sizing import narrowed
 from reviewlens.sources.csv_io import read_csv, write_csv
 from reviewlens.sources.storage import exists
 from reviewlens.sources.tables import FEED_SCHEMA
@@ -346,6 +347,41 @@ def reassembled_reviews(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     return scored.select("review_ref", "n_lines", "text", "score")
 
 
+def compare_with_reviews(lines: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How the lines received of each review agree with its stored text (``reviews``: review_id, text).
+
+    ``expected`` lines are stored and ``received`` came in.  ``missing`` stored
+    lines have no received one of their number; ``changed`` received lines
+    differ from the stored one or have none.  ``out_of_order`` lines came in a
+    later file than some line after them: a running minimum of arrival files,
+    taken from the review's end, tells.  ``same_text`` compares the whole.
+    Without a stored text only ``received`` and ``out_of_order`` are known.
+    """
+    after = Window.partitionBy("review_ref").orderBy(F.col("line_no").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    known = lines.where(F.col("review_ref").isNotNull())
+    overtaken = known.withColumn("overtaken", F.min("first_file").over(after) < F.col("first_file"))
+    received = overtaken.groupBy("review_ref").agg(
+        F.count("*").alias("received"),
+        F.count_if("overtaken").alias("out_of_order"),
+        F.array_sort(F.collect_list(F.struct("line_no", "line_id", "value"))).alias("lines"),
+    )
+    streamed = received.select(F.col("review_ref").alias("review_id"))
+    stored = narrowed(reviews, streamed).select("review_id", "text", split_lines(F.col("text")).alias("stored"))
+    numbers = F.sequence(F.lit(0), F.size("stored") - 1)
+    changed = F.filter("lines", lambda line: ~F.get(F.col("stored"), line["line_no"]).eqNullSafe(line["value"]))
+    values = {
+        "expected": F.size("stored").cast("long"),
+        "missing": F.size(F.array_except(numbers, F.col("lines.line_no"))).cast("long"),
+        "changed": F.size(changed).cast("long"),
+        "same_text": F.array_join("lines.value", "\n") == F.col("text"),
+    }
+    if_stored = {name: F.when(F.col("text").isNotNull(), value) for name, value in values.items()}
+    joined = received.join(stored, received["review_ref"] == stored["review_id"], "left").drop("review_id")
+    return joined.withColumnRenamed("review_ref", "review_id").withColumns(if_stored).select(
+        "review_id", "expected", "received", "missing", "changed", "out_of_order", "same_text"
+    )
+
+
 def batch_sizes(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """Rows stored by each micro-batch of a job; batches that stored none have no row."""
     return stored_batches(spark, out_dir, schema).groupBy("batch_id").agg(F.count("*").alias("rows"))

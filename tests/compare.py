@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("reviews", "feed_lines", "lexicon", "stopwords", "lemmas", "pos_tags", "exclusions")
+TABLES = ("reviews", "feed_lines", "lexicon", "lexicon_releases", "stopwords", "lemmas", "pos_tags", "exclusions")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:

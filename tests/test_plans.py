@@ -3,9 +3,11 @@ top-k before the shuffle for per-group rankings, and no texts shuffled for small
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from reviewlens.plans import reviews, sentiment, words
+from reviewlens.plans import reviews, sentiment, series, words
 
 
 def executed(df) -> str:
@@ -32,13 +34,44 @@ def test_per_publication_top_k_is_partial_before_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-@pytest.mark.parametrize("query", [words.review_word_counts, reviews.flag_missing_values])
+def shuffled_columns(df) -> list[str]:
+    """The columns that enter the plan's exchanges, under the names that the scan gives them."""
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    formatted = df._jdf.queryExecution().explainString(mode)
+    nodes = {}
+    for part in formatted.split("\n\n"):
+        if found := re.match(r"\((\d+)\) (\w+)", part.strip()):
+            nodes[found[2], found[1]] = part
+    text = set(re.findall(r"(?<!_)text#\d+", " ".join(part for (kind, _), part in nodes.items() if kind == "Scan")))
+    for (kind, _), part in nodes.items():
+        if kind in ("HashAggregate", "SortAggregate", "ObjectHashAggregate"):
+            # A partial aggregate passes a column on under another name, such as first#12.
+            passed = re.search(r"Functions \[\d+\]: \[(.*)\]", part)
+            if passed and any(name in passed[1] for name in text):
+                text |= set(re.findall(r"(?:first|valueSet|max|min)#\d+", part))
+    return [name for (kind, _), part in nodes.items() if kind == "Exchange" for name in text if re.search(rf"{name}\b", part)]
+
+
+TEXTLESS = [
+    sentiment.class_counts,
+    sentiment.sentiment_classes,
+    sentiment.polarity_breakdown,
+    sentiment.publication_sentiment_summary,
+    sentiment.extreme_reviews_per_publication,
+    sentiment.monthly_sentiment_trend,
+    series.scored_lengths,
+    words.review_word_counts,
+    reviews.flag_missing_values,
+]
+
+
+@pytest.mark.parametrize("query", TEXTLESS, ids=lambda query: query.__name__)
 def test_small_values_are_derived_before_the_shuffle(spark, small_dir, query):
-    formatted = query(spark, small_dir)._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    )
-    exchanges = [part.split("Arguments")[0] for part in formatted.split("\n\n") if ") Exchange" in part and "Input" in part]
-    assert exchanges and not any("text#" in part for part in exchanges)
+    assert not shuffled_columns(query(spark, small_dir))
+
+
+def test_shuffled_texts_are_noticed(spark, small_dir):
+    assert shuffled_columns(words.normalized_text(spark, small_dir))
 
 
 def test_picked_reviews_meet_their_texts_in_the_scan(spark, small_dir):

@@ -64,6 +64,23 @@ def test_late_line_takes_its_place_in_the_review(spark, lexicon):
     assert _rows(reviews.select("review_ref", "n_lines", "text")) == [(7, 3, "The game is great.\nIt is not fun.\n")]
 
 
+def test_lines_against_stored_reviews(spark):
+    """Made-up reviews: one arrives whole, one with losses, changes and a late line, one is not stored."""
+    reviews = spark.createDataFrame([(1, "a\n\nb"), (2, "one\ntwo\nthree\nfour"), (4, None), (5, "never sent")], "review_id long, text string")
+    lines = [
+        (10, 1, 0, "a", 5), (11, 1, 1, "", 5), (12, 1, 2, "b", 6),
+        (20, 2, 0, "one", 9), (21, 2, 1, "TWO", 7), (22, 2, 3, "four", 7), (23, 2, 4, "five", 8),
+        (30, 3, 0, "?", 5), (31, 3, 0, "?", 4), (40, 4, 0, "", 5), (50, None, 0, "lost", 5),
+    ]
+    received = spark.createDataFrame(lines, "line_id long, review_ref long, line_no int, value string, first_file int")
+    assert _rows(jobs.compare_with_reviews(received, reviews)) == [
+        (1, 3, 3, 0, 0, 0, True),
+        (2, 4, 4, 1, 2, 1, False),
+        (3, None, 2, None, None, 0, None),
+        (4, None, 1, None, None, 0, None),
+    ]
+
+
 def test_running_class_totals(spark, lexicon):
     out = _drain_twice(spark, "classes-test", lambda feed, o, ck: jobs.class_count_feed(feed, lexicon, o, ck))
     # Positive: lines 1 and the second piece of 4; the rest score 0.25 or less.
@@ -140,6 +157,10 @@ def test_streams_equal_one_batch_run(spark, small_dir):
     expected = pieces.groupBy(F.date_trunc("hour", "sent_at").alias("hour")).agg(F.count("*").alias("n"), F.avg("score").alias("mean"))
     assert hourly == {r["hour"]: (r["n"], round(r["mean"], 9)) for r in expected.collect()}
 
+    compared = streams.stream_reassembly_vs_reviews(spark, small_dir).collect()
+    assert sum(r["received"] for r in compared) == lines.where("review_ref is not null").count()
+    assert all(r["same_text"] for r in compared if r["missing"] == r["changed"] == 0 and r["received"] == r["expected"])
+
     ordered = F.array_sort(F.collect_list(F.struct("line_no", "line_id", "value")))["value"]
     texts = lines.where("review_ref is not null").groupBy("review_ref").agg(F.array_join(ordered, "\n").alias("text"))
     reviews = streams.stream_review_reassembly(spark, small_dir).select("review_ref", "text", "score")
