@@ -42,7 +42,7 @@ def lemmatize(tokens: DataFrame, lemmas: DataFrame, col: str = "token") -> DataF
 
 
 def tag_adjectives(lemmatized: DataFrame, pos_tags: DataFrame) -> DataFrame:
-    """Rows whose lemma is an adjective, with ``term`` (the lemma) and ``tag``.
+    """Rows whose lemma is an adjective, with ``term`` (the lemma) and ``tag`` in place of the words.
 
     A lemma in the tag table is kept when its tag is JJ, JJR or JJS; a lemma
     not in the table counts as JJ when it ends in an adjective suffix.
@@ -52,7 +52,8 @@ def tag_adjectives(lemmatized: DataFrame, pos_tags: DataFrame) -> DataFrame:
     tag = F.when(F.col("_tag_term").isNotNull(), F.col("_tag")).when(
         F.col("lemma").rlike(ADJECTIVE_SUFFIX_PATTERN), F.lit("JJ")
     )
-    return joined.select("review_id", "pos", F.col("lemma").alias("term"), tag.alias("tag")).where(
+    others = [c for c in lemmatized.columns if c not in ("token", "lemma")]
+    return joined.select(*others, F.col("lemma").alias("term"), tag.alias("tag")).where(
         F.col("tag").isin(*ADJECTIVE_TAGS)
     )
 

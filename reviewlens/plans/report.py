@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import word_count
 from reviewlens.operators.stats import confidence_band, equal_width_histogram, least_squares
-from reviewlens.operators.tokens import drop_stopwords, lemmatize, review_tokens, tag_adjectives
 from reviewlens.plans import reviews, sentiment, series, words
 from reviewlens.sources.storage import new_run_dir
 from reviewlens.sources.words import word_table
@@ -48,10 +47,6 @@ def review_analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = spark.read.parquet(scored_path)
 
     stopwords = word_table(spark, data_dir, "stopwords")
-    adjectives = tag_adjectives(
-        lemmatize(drop_stopwords(review_tokens(scored), stopwords), word_table(spark, data_dir, "lemmas")),
-        word_table(spark, data_dir, "pos_tags"),
-    )
     points = scored.where(F.col("score").isNotNull()).select(
         "review_id", "score", word_count(F.col("text")).alias("n_words")
     )
@@ -65,7 +60,7 @@ def review_analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "collocations": words.collocations_from(scored, stopwords),
         "class_counts": sentiment.class_counts_from(scored),
         "top_adjectives_by_class": words.top_adjectives_from(
-            words.adjective_counts_from(adjectives, scored), word_table(spark, data_dir, "exclusions")
+            words.adjective_counts_from(spark, data_dir, scored), word_table(spark, data_dir, "exclusions")
         ),
         "series_sorted_by_length": series.sorted_by_length_from(series_points),
         "score_length_regression": least_squares(series_points, "score", "n_words"),

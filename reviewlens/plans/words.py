@@ -15,7 +15,7 @@ from reviewlens.functions.text import normalize, word_count, words
 from reviewlens.operators.sizing import materialize
 from reviewlens.operators.stats import global_top_k, top_k
 from reviewlens.operators.tokens import cloud_words, drop_stopwords, lemmatize, review_tokens, tag_adjectives
-from reviewlens.plans.sentiment import SCORED_REVIEWS_SQL, review_scores
+from reviewlens.plans.sentiment import SCORED_REVIEWS_SQL, scored_reviews
 from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, dedupe_reviews, distinct_reviews, raw_reviews
 from reviewlens.sources.words import (
     CLEAN_EXCLUSIONS_SQL,
@@ -76,13 +76,18 @@ def adjective_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjective_counts_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjective occurrences per sentiment class and term."""
-    return adjective_counts_from(adjective_tokens(spark, data_dir), review_scores(spark, data_dir))
+    return adjective_counts_from(spark, data_dir, scored_reviews(spark, data_dir))
 
 
-def adjective_counts_from(adjectives: DataFrame, classes: DataFrame) -> DataFrame:
-    """Count adjective rows per (target, term) over reviews with a class."""
-    classed = classes.where(F.col("target").isNotNull()).select("review_id", "target")
-    return adjectives.join(classed, "review_id").groupBy("target", "term").agg(F.count("*").alias("n"))
+def adjective_counts_from(spark: SparkSession, data_dir: str, scored: DataFrame) -> DataFrame:
+    """Count the adjectives of scored reviews (``text``, ``target``) per (target, term).
+
+    A token takes its review's class along, so tokens and classes are not joined.
+    """
+    found = review_tokens(scored.where(F.col("target").isNotNull()), key="target")
+    kept = drop_stopwords(found, word_table(spark, data_dir, "stopwords"))
+    adjectives = tag_adjectives(lemmatize(kept, word_table(spark, data_dir, "lemmas")), word_table(spark, data_dir, "pos_tags"))
+    return adjectives.groupBy("target", "term").agg(F.count("*").alias("n"))
 
 
 def top_adjectives_by_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
