@@ -1,25 +1,27 @@
 """Removing repeated and nearly repeated lines from a corpus.
 
-Lines are compared without case, digits and punctuation.  A line is the set of
-its six-letter runs, which a changed word or letter leaves mostly as it was.
-MinHash signatures of these sets bring near copies together; lines that agree in
-a band are compared by edit distance, and of each connected group one occurrence
-stays.
+Lines are compared without case, digits and punctuation.  A line stands for the
+set of its pairs of neighbouring words, each pair hashed.  Of two near copies the
+smallest of these hashes are mostly the same: a changed word takes away two of
+them.  So lines meet that agree in three of their five smallest hashes, in any
+three, as pigeonholes demand for two losses.  They are then compared by edit
+distance, and of each connected group one occurrence stays.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import linked_groups
 from reviewlens.llm.tables import stored, table
+from reviewlens.operators.sizing import small
 
 MIN_SIMILARITY = 0.9  # 1 - edit distance / length of the longer line
-RUN_LETTERS = 6
-BANDS = 16
-BAND_ROWS = 3  # with 16 bands, 996 of 1,000 pairs that share two thirds of their runs meet in one
-SHORTEST = 10  # letters; shorter lines allow no edit, so only equal ones are copies
+SMALLEST = 5  # hashes of a line that count
+SHARED = 3  # of them that near copies have in common
 
 
 def normalised(line: Column) -> Column:
@@ -27,28 +29,31 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " "))
 
 
-def line_bands(lines: DataFrame) -> DataFrame:
-    """node and its ``bands`` for every line (node, norm) that may have near copies."""
-    runs = F.regexp_extract_all("norm", F.lit(f"(?=(.{{{RUN_LETTERS}}}))"), F.lit(1))
-    each = lines.filter(F.length("norm") >= SHORTEST).select("node", F.explode(runs).alias("run"))
-    # The run whose hash is nearest to a fixed point is as good as a random pick, the same for equal sets.
-    points = [(i * 0x9E3779B97F4A7C15) % (1 << 64) - (1 << 63) for i in range(BANDS * BAND_ROWS)]
-    nearest = [F.min(F.col("hash").bitwiseXOR(F.lit(point).cast("long"))).alias(f"m{i}") for i, point in enumerate(points)]
-    signed = each.select("node", F.xxhash64("run").alias("hash")).groupBy("node").agg(*nearest)
-    bands = [F.xxhash64(F.lit(band), *[f"m{band + BANDS * row}" for row in range(BAND_ROWS)]) for band in range(BANDS)]
-    return signed.select("node", F.array(*bands).alias("bands"))
-
-
 def _lengths_allow(a: Column, b: Column) -> Column:
     """Whether lines of these lengths can reach the similarity: each letter more is an edit."""
     return F.abs(a - b) <= (1 - MIN_SIMILARITY) * F.greatest(a, b) + 1e-6
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, ``line_no`` (from 0), ``norm`` and its hash ``node`` for every line that has letters."""
+    """doc_id, ``line_no`` (from 0) and ``norm`` for every line that has letters."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    norm = lines.select("doc_id", "line_no", normalised(F.col("line")).alias("norm")).filter("norm != ''")
-    return norm.withColumn("node", F.xxhash64("norm"))
+    return lines.select("doc_id", "line_no", normalised(F.col("line")).alias("norm")).filter("norm != ''")
+
+
+def line_buckets(lines: DataFrame) -> DataFrame:
+    """bucket and node of the lines (node, norm) that share a key with another line."""
+    words = F.split("norm", " ")
+    n = F.size(words) - 1
+    pairs = F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: F.xxhash64(a, b))
+    least = lines.select("node", F.slice(F.sort_array(F.array_distinct(pairs)), 1, SMALLEST).alias("least"))
+    # One key for each choice of hashes; a short line has fewer.
+    keys = [
+        F.when(F.size("least") > chosen[-1], F.xxhash64(*(F.get("least", F.lit(i)) for i in chosen)))
+        for chosen in combinations(range(SMALLEST), SHARED)
+    ]
+    keyed = least.select("node", F.explode(F.array_compact(F.array(*keys))).alias("bucket"))
+    shared = keyed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low != high")
+    return keyed.join(small(stored(shared.select("bucket"), "shared-line-keys")), "bucket", "left_semi").distinct()
 
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -71,15 +76,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     The first line of a group by (doc_id, line_no) stays; so a document never
     loses the only copy of a line.  Documents without such lines get 0 and an
     empty list.  Rows that repeat a doc_id count as one document; an empty table
-    gives an empty result.
+    gives an empty result.  Lines of fewer than four words have too few pairs to
+    meet near copies: of these only equal ones are repeated.
     """
-    texts = stored(document_lines(docs), "lines")
-    lines = texts.groupBy("node").agg(F.min("norm").alias("norm"))
-    bands = stored(line_bands(lines), "line-bands")
-    keyed = bands.select("node", F.explode("bands").alias("bucket"))
-    crowded = keyed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    members = stored(keyed.join(crowded, "bucket", "left_semi"), "line-buckets")
-    in_question = texts.select("node", "norm").join(members.select("node").distinct(), "node", "left_semi")
+    lines = stored(document_lines(docs), "lines").withColumn("node", F.xxhash64("norm"))
+    members = stored(line_buckets(lines.select("node", "norm")), "line-buckets")
+    in_question = lines.select("node", "norm").join(small(members.select("node").distinct()), "node", "left_semi")
     norms = in_question.groupBy("node").agg(F.min("norm").alias("norm"))
     compared = stored(norms.withColumn("size", F.length("norm")), "lines-compared")
     groups = linked_groups(
@@ -87,10 +89,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
     where = F.struct("doc_id", "line_no")
-    seen = texts.select("doc_id", "line_no", "node").distinct()
-    grouped = seen.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    seen = lines.select("doc_id", "line_no", "node").distinct()
+    grouped = seen.join(small(groups), "node", "left").withColumn("component", F.coalesce("component", "node"))
     kept = grouped.groupBy("component").agg(F.min(where).alias("kept"), F.count("*").alias("n")).filter("n > 1")
-    marked = grouped.join(kept, "component", "left").select(
+    marked = grouped.join(small(stored(kept.select("component", "kept"), "lines-kept")), "component", "left").select(
         "doc_id", F.when(where != F.col("kept"), F.col("line_no")).alias("gone")
     )
     by_document = marked.groupBy("doc_id").agg(
