@@ -10,6 +10,7 @@ distance, and of each connected group one occurrence stays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,13 +21,14 @@ from reviewlens.llm.tables import stored, table
 from reviewlens.operators.sizing import small
 
 MIN_SIMILARITY = 0.9  # 1 - edit distance / length of the longer line
+FEW_EDITS = 16  # looked for first
 SMALLEST = 5  # hashes of a line that count
 SHARED = 3  # of them that near copies have in common
 
 
-def normalised(line: Column) -> Column:
-    """Lower-case letters of ``line`` with single spaces between words."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " "))
+def line_words(line: Column) -> Column:
+    """Runs of letters of ``line`` in lower case."""
+    return F.array_remove(F.split(F.lower(line), r"[^\p{L}]+"), "")
 
 
 def _lengths_allow(a: Column, b: Column) -> Column:
@@ -35,27 +37,66 @@ def _lengths_allow(a: Column, b: Column) -> Column:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, ``line_no`` (from 0) and ``norm`` for every line that has letters."""
+    """doc_id, ``line_no`` (from 0), ``norm``, its hash ``node`` and ``least`` hashes for every line that has letters."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select("doc_id", "line_no", normalised(F.col("line")).alias("norm")).filter("norm != ''")
+    words = lines.select("doc_id", "line_no", line_words(F.col("line")).alias("words"))
+    n = F.size("words") - 1
+    pairs = F.when(n > 0, F.zip_with(F.slice("words", 1, n), F.slice("words", 2, n), lambda a, b: F.xxhash64(a, b)))
+    least = F.slice(F.sort_array(F.array_distinct(pairs)), 1, SMALLEST)
+    normalised = words.select("doc_id", "line_no", F.concat_ws(" ", "words").alias("norm"), least.alias("least"))
+    return normalised.withColumn("node", F.xxhash64("norm")).filter("norm != ''")
 
 
 def line_buckets(lines: DataFrame) -> DataFrame:
-    """bucket and node of the lines (node, norm) that share a key with another line."""
-    words = F.split("norm", " ")
-    n = F.size(words) - 1
-    pairs = F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: F.xxhash64(a, b))
-    least = lines.select("node", F.slice(F.sort_array(F.array_distinct(pairs)), 1, SMALLEST).alias("least"))
+    """bucket and node of the lines (node, least) that share a key with another line."""
     # One key for each choice of hashes; a short line has fewer.
     keys = [
         F.when(F.size("least") > chosen[-1], F.xxhash64(*(F.get("least", F.lit(i)) for i in chosen)))
         for chosen in combinations(range(SMALLEST), SHARED)
     ]
-    keyed = least.select("node", F.explode(F.array_compact(F.array(*keys))).alias("bucket"))
+    keyed = lines.select("node", F.explode(F.array_compact(F.array(*keys))).alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low != high")
     return keyed.join(small(stored(shared.select("bucket"), "shared-line-keys")), "bucket", "left_semi").distinct()
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _equal_letters(a: Column, b: Column, cut: Callable[[Column, Column], Column]) -> Column:
+    """How many letters ``cut(a, n)`` and ``cut(b, n)`` can take and be equal, for strings that differ; found by halving."""
+    steps = F.array(*(F.lit(1 << k) for k in range(22, -1, -1)))
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(cut(a, n + step) == cut(b, n + step), n + step).otherwise(n))
+
+
+def edits_within(a: Column, b: Column, most: Column) -> Column:
+    """Whether the strings ``a`` and ``b``, which differ, are at most ``most`` edits apart.
+
+    Equal letters at both ends cost no edit.  Without them the middles of near
+    copies are short, whatever the length of the lines.
+    """
+
+    def first(text: Column, n: Column) -> Column:
+        return F.substring(text, F.lit(1), n)
+
+    def compare(rest: Column) -> Column:
+        def middles(same: Column) -> Column:
+            a, b = (first(rest[name], F.length(rest[name]) - same) for name in ("a", "b"))
+            # The time grows with the distance allowed, and most near copies need little.
+            return (F.call_function("levenshtein", a, b, F.least(F.lit(FEW_EDITS), most)) >= 0) | (
+                F.call_function("levenshtein", a, b, most) >= 0
+            )
+
+        return _let(_equal_letters(rest["a"], rest["b"], F.right), middles)
+
+    def behind(same: Column) -> Column:
+        rest = [F.substring(text, same + 1, F.length(text)).alias(name) for text, name in ((a, "a"), (b, "b"))]
+        return _let(F.struct(*rest), compare)
+
+    return _let(_equal_letters(a, b, first), behind)
+
+
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs (a, b) whose edit similarity reaches the threshold."""
     near = (
@@ -66,8 +107,8 @@ def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     )
     of_a = lines.select(F.col("node").alias("a"), F.col("norm").alias("of_a"))
     of_b = lines.select(F.col("node").alias("b"), F.col("norm").alias("of_b"))
-    longer = f"cast(floor({1 - MIN_SIMILARITY:.3f} * greatest(length(of_a), length(of_b))) as int)"
-    return near.join(of_a, "a").join(of_b, "b").filter(f"levenshtein(of_a, of_b, {longer}) >= 0").select("a", "b")
+    most = F.floor(F.lit(round(1 - MIN_SIMILARITY, 3)) * F.greatest(F.length("of_a"), F.length("of_b"))).cast("int")
+    return near.join(of_a, "a").join(of_b, "b").filter(edits_within(F.col("of_a"), F.col("of_b"), most)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -79,8 +120,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     gives an empty result.  Lines of fewer than four words have too few pairs to
     meet near copies: of these only equal ones are repeated.
     """
-    lines = stored(document_lines(docs), "lines").withColumn("node", F.xxhash64("norm"))
-    members = stored(line_buckets(lines.select("node", "norm")), "line-buckets")
+    lines = stored(document_lines(docs), "lines")
+    members = stored(line_buckets(lines), "line-buckets")
     in_question = lines.select("node", "norm").join(small(members.select("node").distinct()), "node", "left_semi")
     norms = in_question.groupBy("node").agg(F.min("norm").alias("norm"))
     compared = stored(norms.withColumn("size", F.length("norm")), "lines-compared")

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import duckdb
+from pyspark.sql import functions as F
 
-from reviewlens.llm.line_dedup import MIN_SIMILARITY, repeated_lines
+from reviewlens.llm.line_dedup import MIN_SIMILARITY, edits_within, repeated_lines
 
 SYLLABLES = "ka lo mi ne ru sa ti vo be du".split()
 
@@ -51,3 +52,12 @@ def test_a_line_that_most_documents_hold(spark):
     rows = [(i, f"{common}\nown line number {chr(97 + i % 26)}{chr(97 + i // 26)} of this document and no other") for i in range(300)]
     removed = {r["doc_id"]: 0 in r["removed"] for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert removed == {i: i > 0 for i in range(300)}
+
+
+def test_edit_distance_without_equal_ends(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abé", k=rng.randint(0, 9))) for _ in range(120)]
+    pairs = [(a, b, most) for a in words[:60] for b in words[60:] if a != b for most in (0, 1, 3)]
+    frame = spark.createDataFrame(pairs, "a string, b string, most int")
+    made = frame.select("*", edits_within(F.col("a"), F.col("b"), F.col("most")).alias("near"), F.levenshtein("a", "b").alias("edits"))
+    assert all(r["near"] == (r["edits"] <= r["most"]) for r in made.collect())
