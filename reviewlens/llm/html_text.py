@@ -27,26 +27,36 @@ MIN_SHARE = 0.9  # of a host's aligned pages that show a template text
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
-SKIPPED = set("script style noscript template head svg iframe nav footer aside form button select textarea dialog menu".split())
+SKIPPED = set("script style noscript template head title svg iframe nav footer aside form button select textarea dialog menu".split())
 # Words of a class or id that name a part of the page which is not its article.
 ROLES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disclaimer footer "
     "masthead menu nav navbar navigation newsletter notice notices pagination popup promo related share sharing sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+# Beside such words a role's name tells what the page has or lacks, as in no-sidebar and comments-open.
+STATES = set("closed disabled enabled has hidden hide no not off on open with without".split())
+# Inside a form, these show that it holds the whole page and not just its fields.
+PAGE_PARTS = set("article aside footer h1 header main nav".split())
 CLOSED_BY = {"p": {"body", "div", "article", "section", "main", "td", "li", "blockquote"}, "li": {"ul", "ol"}, "tr": {"table"}, "td": {"tr"}}
 
 
+def _names_role(name: str) -> bool:
+    """Whether a class or id says that its element is not part of the article."""
+    words = set(re.split(r"[^a-z]+", name))
+    return bool(words & ROLES) and not words & STATES
+
+
 class Node:
     """An element with its own text pieces and child elements in page order."""
 
     __slots__ = ("tag", "label", "skipped", "items")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]) -> None:
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''} {attributes.get('role') or ''}".lower()
+        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''} {attributes.get('role') or ''}".lower().split()
         self.tag = tag
         self.label = f"{tag}.{(attributes.get('class') or '').strip()}"
-        self.skipped = tag in SKIPPED or (tag not in ("html", "body") and bool(ROLES & set(re.split(r"[^a-z]+", names))))
+        self.skipped = tag in SKIPPED or (tag not in ("html", "body") and any(map(_names_role, names)))
         self.items: list[Node | str] = []
 
 
@@ -62,6 +72,10 @@ class _TreeBuilder(HTMLParser):
             self._close("p", CLOSED_BY["p"])
         if tag in CLOSED_BY:
             self._close(tag, CLOSED_BY[tag])
+        if tag in PAGE_PARTS:
+            for around in self.open:
+                if around.tag == "form":
+                    around.skipped = False
         node = Node(tag, dict(attrs))
         self.open[-1].items.append(node)
         if tag not in VOID:
@@ -125,22 +139,63 @@ def _key(*parts: str) -> int:
     return xxhash.xxh64_intdigest("\0".join(parts)) - (1 << 63)
 
 
+def _matched_children(x: list, y: list, sizes: dict[tuple[int, int], int]) -> tuple[int, list[tuple[list, list]]]:
+    """How many nodes below ``x`` and ``y`` match, and which of their children do, in order."""
+    rows, columns, ends = x[2], y[2], ([], [])
+    # Single nodes with equal labels at either end match in some best solution.
+    for side, found in zip((0, -1), ends):
+        at = 0
+        step = -1 if side else 1
+        while at < min(len(rows), len(columns)):
+            c, d = rows[side + step * at], columns[side + step * at]
+            if c[0] != d[0] or c[2] or d[2]:
+                break
+            found.append((c, d))
+            at += 1
+        rows, columns = (rows[:-at or None], columns[:-at or None]) if side else (rows[at:], columns[at:])
+    best = [[0] * (len(columns) + 1)]
+    for c in rows:
+        above, row = best[-1], [0]
+        for j, d in enumerate(columns):
+            size = above[j] + sizes.get((id(c), id(d)), 1) if c[0] == d[0] else 0
+            row.append(max(size, above[j + 1], row[j]))
+        best.append(row)
+    middle, i, j = [], len(rows), len(columns)
+    while i and j:
+        if best[i][j] == best[i - 1][j]:
+            i -= 1
+        elif best[i][j] == best[i][j - 1]:
+            j -= 1
+        else:
+            i, j = i - 1, j - 1
+            middle.append((rows[i], columns[j]))
+    return best[-1][-1] + len(ends[0]) + len(ends[1]), [*ends[0], *middle[::-1], *ends[1][::-1]]
+
+
 def match_trees(a: list, b: list) -> list[tuple[list, list]]:
     """Matched nodes of two trees of [label, key, children] by simple tree matching.
 
     Roots match if their labels do; children are matched in order so that as
-    many nodes as possible are.
+    many nodes as possible are.  Trees may be deeper than Python calls can be.
     """
     if a[0] != b[0]:
         return []
-    rows, columns = a[2], b[2]
-    best: list[list[list]] = [[[] for _ in range(len(columns) + 1)] for _ in range(len(rows) + 1)]
-    for i, x in enumerate(rows, 1):
-        for j, y in enumerate(columns, 1):
-            found = match_trees(x, y) if x[0] == y[0] else []
-            both = best[i - 1][j - 1] + found if found else []
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], both, key=len)
-    return [(a, b), *best[-1][-1]]
+    sizes: dict[tuple[int, int], int] = {}  # of matches, for pairs that both have children
+    stack = [(a, b, False)]
+    while stack:
+        x, y, ready = stack.pop()
+        if ready:
+            sizes[id(x), id(y)] = 1 + _matched_children(x, y, sizes)[0]
+            continue
+        stack.append((x, y, True))
+        inner = [d for d in y[2] if d[2]]
+        stack += [(c, d, False) for c in x[2] if c[2] for d in inner if c[0] == d[0]]
+    matched, open_pairs = [], [(a, b)]
+    while open_pairs:
+        x, y = open_pairs.pop()
+        matched.append((x, y))
+        open_pairs += _matched_children(x, y, sizes)[1]
+    return matched
 
 
 def block_tree(paths: list[str], keys: list[int]) -> list:
@@ -238,12 +293,20 @@ def host_templates(outlines: DataFrame) -> DataFrame:
     return constant.groupBy("host").agg(F.collect_set("key").alias("template"))
 
 
+def main_text(found: list[tuple[str, str, bool]]) -> list[str]:
+    """The texts inside articles, if there are any; all if the page's main heading stands outside, as the articles are teasers then."""
+    inside = [(path, text) for path, text, article in found if article]
+    headed = {article for path, _, article in found if re.search(r"/h1\b", path)}
+    return [text for _, text in inside] if inside and headed != {False} else [text for _, text, _ in found]
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url and ``text`` for every row of ``pages`` (page_id, url, html).
 
-    A page with an article or main element keeps what lies in it, any other page
-    its whole body, each without the template.  Blocks are joined by an empty
-    line.  Null, empty and unreadable pages have an empty text; pages without
+    A page with article or main elements keeps what lies in them, unless its
+    main heading stands outside; any other page keeps its whole body, each
+    without the template.  Blocks are joined by an empty line.  Pages may be of
+    any length and depth.  Null, empty and unreadable pages have an empty text; pages without
     host share one template; repeated rows give equal texts.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z]+://([^/?#]*)", 1)), F.lit(""))
@@ -255,11 +318,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for html, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
-                found, template = list(blocks(parse(html))), set(template or ())
-                articles = any(article for _, _, article in found)
-                texts.append(
-                    "\n\n".join(t for p, t, article in found if article >= articles and _key(p, t) not in template)
-                )
+                template = set(template or ())
+                texts.append("\n\n".join(main_text([x for x in blocks(parse(html)) if _key(*x[:2]) not in template])))
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
