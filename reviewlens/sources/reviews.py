@@ -64,9 +64,13 @@ def located_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated reviews, one row per stored row, repeats included.
 
     ``file`` and ``row`` say where a row is stored and tell repeats apart.
+    Rows stay in the task that reads them, unless the table is so small that
+    some cores would have none to read: then they are dealt out by review_id.
     """
+    raw, cores = raw_reviews(spark, data_dir), spark.sparkContext.defaultParallelism
     place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
-    return validate(raw_reviews(spark, data_dir).select("*", *place), ("file", "row"))
+    rows = validate(raw.select("*", *place), ("file", "row"))
+    return rows.repartition(cores, "review_id") if raw.select("review_id").rdd.getNumPartitions() < cores else rows
 
 
 def distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,8 +65,20 @@ TEXTLESS = [
 ]
 
 
+@pytest.fixture
+def many_splits(spark):
+    """Has tables read in as many tasks as large ones are."""
+    settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = [spark.conf.get(name) for name in settings]
+    for name in settings:
+        spark.conf.set(name, "1k")
+    yield
+    for name, value in zip(settings, before):
+        spark.conf.set(name, value)
+
+
 @pytest.mark.parametrize("query", TEXTLESS, ids=lambda query: query.__name__)
-def test_small_values_are_derived_before_the_shuffle(spark, small_dir, query):
+def test_small_values_are_derived_before_the_shuffle(spark, small_dir, query, many_splits):
     assert not shuffled_columns(query(spark, small_dir))
 
 
