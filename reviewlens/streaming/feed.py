@@ -73,6 +73,8 @@ def new_lines(batch: DataFrame, batch_id: int, known_dir: str) -> DataFrame:
         .select("line_id", "line.*", "first_file")
         .withColumn("sent_day", _day(F.col("sent_at")))
     )
+    if not exists(batch.sparkSession, known_dir):  # the first batch
+        return lines
     days = batch.agg(F.min(_day(F.col("sent_at"))).alias("low"), F.max(_day(F.col("sent_at"))).alias("high")).first()
     known = stored_batches(batch.sparkSession, known_dir, "line_id BIGINT, sent_day BIGINT").where(
         (F.col("batch_id") != batch_id) & F.col("sent_day").between(days["low"], days["high"])
