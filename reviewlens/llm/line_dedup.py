@@ -11,7 +11,6 @@ distance, and of each connected group one occurrence stays.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +21,6 @@ from reviewlens.llm.tables import stored, table
 from reviewlens.operators.sizing import small
 
 MIN_SIMILARITY = 0.9  # 1 - edit distance / length of the longer line
-FEW_EDITS = (16, 128, 1024)  # looked for first, one after the other
 SMALLEST = 5  # hashes of a line that count
 SHARED = 3  # of them that near copies have in common
 
@@ -84,9 +82,7 @@ def edits_within(a: Column, b: Column, most: Column) -> Column:
     def compare(rest: Column) -> Column:
         def middles(same: Column) -> Column:
             a, b = (first(rest[name], F.length(rest[name]) - same) for name in ("a", "b"))
-            # The time grows with the distance allowed, and most near copies need little.
-            limits = [*(F.least(F.lit(few), most) for few in FEW_EDITS), most]
-            return reduce(Column.__or__, (F.call_function("levenshtein", a, b, limit) >= 0 for limit in limits))
+            return F.call_function("levenshtein", a, b, most) >= 0
 
         return _let(_equal_letters(rest["a"], rest["b"], F.right), middles)
 
