@@ -79,10 +79,11 @@ def _emphasis_nano(text: Column) -> Column:
 _LEX_COLS = ("term", "val", "boost", "neg")
 
 
-def _lexicon_side(lexicon: DataFrame) -> DataFrame:
+def _lexicon_side(lexicon: DataFrame, release: str | None) -> DataFrame:
     """The lexicon under neutral column names.  All four lookups join this same
     plan, so Spark builds and ships one broadcast and reuses it."""
     return lexicon.select(
+        *([F.col(release).alias("lx_release")] if release else []),
         F.col("term").alias("lx_term"),
         F.col("valence").alias("lx_val"),
         F.col("boost").alias("lx_boost"),
@@ -90,13 +91,19 @@ def _lexicon_side(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _lookup(df: DataFrame, side: DataFrame, key: Column, suffix: str) -> DataFrame:
-    joined = df.join(side, key == F.col("lx_term"), "left")
+def _lookup(df: DataFrame, side: DataFrame, key: Column, suffix: str, release: str | None) -> DataFrame:
+    same_list = [F.col(release) == F.col("lx_release")] if release else []
+    joined = df.join(side, [key == F.col("lx_term"), *same_list], "left").drop("lx_release")
     return joined.withColumnsRenamed({f"lx_{c}": f"{c}{suffix}" for c in _LEX_COLS})
 
 
 def token_rows(
-    df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFrame, carry: Sequence[str] = ()
+    df: DataFrame,
+    keys: Sequence[str],
+    text_col: str,
+    lexicon: DataFrame,
+    carry: Sequence[str] = (),
+    release: str | None = None,
 ) -> DataFrame:
     """One row per sentiment-bearing token (plus one anchor row per text).
 
@@ -147,14 +154,14 @@ def token_rows(
         "c.*",
     )
 
-    side = _lexicon_side(lexicon)
-    looked = _lookup(exploded, side, F.lower(F.col("tok")), "0")
+    side = _lexicon_side(lexicon, release)
+    looked = _lookup(exploded, side, F.lower(F.col("tok")), "0", release)
     # Keep sentiment-bearing tokens, and position 0 (or the empty-text row) as an
     # anchor so every text reaches the aggregate.
     looked = looked.where(F.col("val0").isNotNull() | F.col("pos").isNull() | (F.col("pos") == 0))
     for d in (1, 2, 3):
         key = F.when(F.col("val0").isNotNull(), F.lower(F.col(f"p{d}")))
-        looked = _lookup(looked, side, key, str(d))
+        looked = _lookup(looked, side, key, str(d), release)
     return looked
 
 
@@ -164,7 +171,7 @@ def _negated(d: int) -> Column:
 
 
 def token_values(rows: DataFrame) -> DataFrame:
-    """Add ``v``, the token's final value after the rules; 0 for other tokens."""
+    """Add ``v``, the token's final value after the rules, and ``active``, false for tokens that have none (0)."""
     low = {d: F.lower(F.col(f"p{d}")) for d in (1, 2, 3)}
     so_this = {d: low[d].isin("so", "this") for d in (1, 2)}
     kind_of = (F.lower(F.col("tok")) == "kind") & (F.lower(F.col("n1")) == "of")
@@ -227,7 +234,7 @@ def token_values(rows: DataFrame) -> DataFrame:
         .otherwise(F.lit(1.0))
     )
     value = F.when(active, F.col("v_least") * contrast).otherwise(F.lit(0.0))
-    return out.withColumn("v", value).withColumn(
+    return out.withColumn("active", active).withColumn("v", value).withColumn(
         "v_nano", F.floor(F.col("v") * F.lit(float(NANO)) + F.lit(0.5)).cast("bigint")
     )
 
@@ -239,17 +246,20 @@ def score_texts(
     lexicon: DataFrame,
     breakdown: bool = False,
     carry: Sequence[str] = (),
+    release: str | None = None,
 ) -> DataFrame:
     """Score each row's text; one output row per key.
 
     ``carry`` names columns that travel through the scorer with each text's
     first token row, so the cost does not depend on the text's length.
+    ``release`` names a key that is also a column of ``lexicon``: each text is
+    then scored with the word list that has its value there.
 
     Output: keys + carry + ``score`` (compound, four decimals, halves up; 0 for a text
     without tokens, null for null text).  With ``breakdown`` also ``neg``,
     ``neu`` and ``pos`` shares (three decimals).  ``keys`` must be unique.
     """
-    vals = token_values(token_rows(df, keys, text_col, lexicon, carry))
+    vals = token_values(token_rows(df, keys, text_col, lexicon, carry, release))
     pos_mass = F.when(F.col("v_nano") > 0, F.col("v_nano") + F.lit(NANO))
     neg_mass = F.when(F.col("v_nano") < 0, -F.col("v_nano") + F.lit(NANO))
     agg = vals.groupBy(*keys).agg(
@@ -290,6 +300,14 @@ def score_texts(
     return agg.select(*cols)
 
 
+def explain_texts(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFrame) -> DataFrame:
+    """The tokens that make up each text's score: keys, pos, token, its lexicon ``valence`` and its final ``value``."""
+    tokens = token_values(token_rows(df, keys, text_col, lexicon)).where(F.col("active") & (F.col("val0") != 0))
+    return tokens.select(
+        *keys, F.col("pos").cast("int").alias("pos"), F.col("tok").alias("token"), F.col("val0").alias("valence"), F.col("v").alias("value")
+    )
+
+
 def sentiment_class(score: Column) -> Column:
     """Class 0 for scores in (-1, 0.25], 1 for (0.25, 1]; null otherwise."""
     return (
@@ -401,8 +419,9 @@ base AS (
 {_sql_pass(2, 'c1')},
 {_sql_pass(3, 'c2')},
 valued AS (
-  SELECT k,
-         CASE WHEN v0 IS NOT NULL AND b0 IS NULL AND NOT coalesce(lower(tok) = 'kind' AND lower(n1) = 'of', false)
+  SELECT k, pos, tok, v0,
+         v0 IS NOT NULL AND b0 IS NULL AND NOT coalesce(lower(tok) = 'kind' AND lower(n1) = 'of', false) AS active,
+         CASE WHEN active
               THEN (CASE WHEN coalesce(lower(p1) = 'least' AND NOT coalesce(lower(p2) IN ('at', 'very'), false), false)
                          THEN c3 * {_d(NEGATION_SCALAR)} ELSE c3 END)
                    * CASE WHEN but_pos IS NOT NULL AND pos < but_pos THEN {_d(BUT_BEFORE)}

@@ -8,7 +8,7 @@ resampling, streams, writers) have no entry.
 
 from __future__ import annotations
 
-from reviewlens.plans import feed, releases, reviews, sentiment, series, words
+from reviewlens.plans import feed, insights, releases, reviews, sentiment, series, streams, words
 from reviewlens.sources import words as word_tables
 
 REFERENCE_SQL = {
@@ -67,5 +67,11 @@ REFERENCE_SQL = {
     "frequent_tokens_approx": (words.frequent_tokens_approx, words.FREQUENT_TOKENS_APPROX_SQL),
     "word_cloud_weights": (words.word_cloud_weights, words.WORD_CLOUD_WEIGHTS_SQL),
     "feed_lines_per_file": (feed.feed_lines_per_file, feed.FEED_LINES_PER_FILE_SQL),
+    "score_explanations": (insights.score_explanations, insights.SCORE_EXPLANATIONS_SQL),
+    "grade_score_disagreements": (insights.grade_score_disagreements, insights.GRADE_SCORE_DISAGREEMENTS_SQL),
+    "topic_sentiment": (insights.topic_sentiment, insights.TOPIC_SENTIMENT_SQL),
+    "distinctive_terms_by_class": (words.distinctive_terms_by_class, words.DISTINCTIVE_TERMS_BY_CLASS_SQL),
+    "monthly_trend_release_effect": (releases.monthly_trend_release_effect, releases.MONTHLY_TREND_RELEASE_EFFECT_SQL),
+    "stream_score_settling": (streams.stream_score_settling, streams.STREAM_SCORE_SETTLING_SQL),
     "feed_arrival_lag": (feed.feed_arrival_lag, feed.FEED_ARRIVAL_LAG_SQL),
 }

@@ -8,13 +8,15 @@ reviews tells which reviews have to be scored under both releases.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.operators.sentiment import scoring_tokens
+from reviewlens.operators.sentiment import SCORE_TEXTS_SQL, scoring_tokens
 from reviewlens.operators.sizing import narrowed, small
 from reviewlens.plans.sentiment import located_scores
-from reviewlens.sources.reviews import located_reviews, raw_reviews, sql_strip
+from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, located_reviews, raw_reviews, sql_strip
 from reviewlens.sources.storage import new_run_dir
 from reviewlens.sources.tables import read_table
 from reviewlens.sources.words import clean_lexicon
@@ -97,6 +99,37 @@ def release_impact(spark: SparkSession, data_dir: str, old: DataFrame, new: Data
     return both.select("review_id", "old_score", "new_score", "old_target", "new_target")
 
 
+def monthly_trend_release_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly sentiment trend as it was scored at the time, and as the newest release scores it.
+
+    Each review is scored in one pass with the release in force on its date and
+    with the newest.  Where both means move alike, reviewers changed; where
+    only the first does, the word list did.  Reviews older than every release
+    are left out.
+    """
+    raw = read_table(spark, data_dir, "lexicon_releases")
+    dates = raw.agg(F.array_sort(F.collect_set("released_on")).alias("dates"))
+    reviews = located_reviews(spark, data_dir).where("date is not null and text is not null").crossJoin(F.broadcast(dates))
+    in_force = F.array_max(F.filter("dates", lambda day: day <= F.col("date")))
+    rows = reviews.select(
+        "review_id", "file", "row", "text", "date", in_force.alias("in_force"), F.array_max("dates").alias("newest")
+    ).where("in_force is not null")
+    rows = rows.withColumn("released_on", F.explode(F.array_distinct(F.array("in_force", "newest"))))
+    scores = located_scores(rows, small(clean_lexicon(raw, ("released_on",))), release="released_on")
+    under = {
+        f"{name}_{release}": F.max(F.when(F.col("released_on") == F.col(release), F.col(name)))
+        for release in ("in_force", "newest")
+        for name in ("score", "target")
+    }
+    both = scores.groupBy("review_id", F.trunc("date", "month").alias("month")).agg(*[c.alias(n) for n, c in under.items()])
+    return both.groupBy("month").agg(
+        F.count("*").alias("reviews"),
+        F.avg("score_in_force").alias("score_in_force"),
+        F.avg("score_newest").alias("score_newest"),
+        F.count_if(~F.col("target_in_force").eqNullSafe(F.col("target_newest"))).alias("class_changed"),
+    )
+
+
 # ------------------------------------------------------------ reference SQL
 
 LEXICON_RELEASE_CHANGES_SQL = f"""
@@ -124,3 +157,32 @@ WHERE o.term IS NULL OR n.term IS NULL OR o.negator <> n.negator
    OR coalesce(abs(o.valence - n.valence) >= 1e-9, (o.valence IS NULL) <> (n.valence IS NULL))
    OR coalesce(abs(o.boost - n.boost) >= 1e-9, (o.boost IS NULL) <> (n.boost IS NULL))
 """
+
+# The scoring SQL with each text looked up in the list of its own release.
+_SCORE_BY_RELEASE_SQL = re.sub(r"ON (l\d)\.term", r"ON \1.released_on = c.k.released_on AND \1.term", SCORE_TEXTS_SQL)
+
+MONTHLY_TREND_RELEASE_EFFECT_SQL = f"""
+WITH {VALIDATED_REVIEWS_SQL},
+lex AS (
+  SELECT released_on, lower({sql_strip('term')}) AS term,
+         avg(DISTINCT valence) AS valence, avg(DISTINCT boost) AS boost, bool_or(coalesce(is_negator, false)) AS is_negator
+  FROM lexicon_releases GROUP BY 1, 2 HAVING term <> ''
+),
+dated AS (
+  SELECT review_id, date, text, (SELECT max(released_on) FROM lexicon_releases) AS newest,
+         (SELECT max(released_on) FROM lexicon_releases r WHERE r.released_on <= v.date) AS in_force
+  FROM validated v WHERE date IS NOT NULL AND text IS NOT NULL
+),
+src AS (
+  SELECT {{'review_id': review_id, 'released_on': in_force}} AS k, text FROM dated WHERE in_force IS NOT NULL
+  UNION SELECT {{'review_id': review_id, 'released_on': newest}}, text FROM dated WHERE in_force IS NOT NULL
+),
+{_SCORE_BY_RELEASE_SQL},
+classed AS (SELECT k.review_id AS id, k.released_on AS released_on, score,
+                   CASE WHEN score > -1 AND score <= 0.25 THEN 0 WHEN score > 0.25 THEN 1 END AS target FROM scores)
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*), avg(a.score), avg(b.score),
+       count(*) FILTER (WHERE a.target IS DISTINCT FROM b.target)
+FROM dated JOIN classed a ON a.id = review_id AND a.released_on = in_force
+JOIN classed b ON b.id = review_id AND b.released_on = newest
+GROUP BY 1
+"""

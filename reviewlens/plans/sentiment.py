@@ -68,10 +68,10 @@ def review_scores(spark: SparkSession, data_dir: str, *columns: str | Column, br
     return located_scores(rows, word_table(spark, data_dir, "lexicon"), breakdown)
 
 
-def located_scores(rows: DataFrame, lexicon: DataFrame, breakdown: bool = False) -> DataFrame:
+def located_scores(rows: DataFrame, lexicon: DataFrame, breakdown: bool = False, release: str | None = None) -> DataFrame:
     """Scores and classes of ``rows`` (of ``located_reviews``) with their columns but ``text``, one row per review."""
     keys = [c for c in rows.columns if c != "text"]
-    scores = score_texts(rows, keys, "text", lexicon, breakdown=breakdown)
+    scores = score_texts(rows, keys, "text", lexicon, breakdown=breakdown, release=release)
     return scores.drop("file", "row").distinct().withColumn("target", sentiment_class(F.col("score")))
 
 

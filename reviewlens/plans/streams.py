@@ -14,13 +14,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.operators.sentiment import SCORE_TEXTS_SQL
 from reviewlens.plans.sentiment import scored_table_dir
 from reviewlens.sources.csv_io import publish_csv, read_csv, write_csv
 from reviewlens.sources.reviews import dedupe_reviews, raw_reviews
 from reviewlens.sources.storage import new_run_dir
 from reviewlens.sources.tables import read_table
-from reviewlens.sources.words import word_table
+from reviewlens.sources.words import CLEAN_LEXICON_SQL, word_table
 from reviewlens.streaming import feed as jobs
+from reviewlens.streaming import settling
 
 log = logging.getLogger(__name__)
 
@@ -119,6 +121,13 @@ def stream_reassembly_vs_reviews(spark: SparkSession, data_dir: str) -> DataFram
     return jobs.compare_with_reviews(stream_ingest_feed(spark, data_dir), reviews)
 
 
+def stream_score_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each streamed review's score and class settled as its lines arrived."""
+    lexicon = word_table(spark, data_dir, "lexicon")
+    out = _drained(spark, data_dir, "settling", lambda feed, out, ck: settling.score_arrivals(feed, lexicon, out, ck))
+    return settling.settled_scores(settling.stored_scores(spark, out))
+
+
 def reconcile_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line pieces received against rows that the scoring stream stored."""
     stored = jobs.stored_batches(spark, _scored(spark, data_dir), jobs.SCORED_SCHEMA)
@@ -128,3 +137,25 @@ def reconcile_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows stored by each micro-batch of the scoring stream."""
     return jobs.batch_sizes(spark, _scored(spark, data_dir), jobs.SCORED_SCHEMA)
+
+
+# ------------------------------------------------------------ reference SQL
+
+STREAM_SCORE_SETTLING_SQL = f"""
+WITH {CLEAN_LEXICON_SQL},
+lines AS (SELECT line_id, arg_min(review_ref, file_no) AS ref, arg_min(line_no, file_no) AS line_no,
+                 arg_min(value, file_no) AS value, min(file_no) AS f
+          FROM feed_lines WHERE review_ref IS NOT NULL GROUP BY line_id),
+src AS (
+  SELECT {{'ref': a.ref, 'f': a.f}} AS k, string_agg(l.value, chr(10) ORDER BY l.line_no, l.line_id) AS text
+  FROM (SELECT DISTINCT ref, f FROM lines) a JOIN lines l ON l.ref = a.ref AND l.f <= a.f GROUP BY a.ref, a.f),
+{SCORE_TEXTS_SQL},
+steps AS (
+  SELECT k.ref AS ref, k.f AS f, score, CASE WHEN score <= -1 THEN -1 WHEN score <= 0.25 THEN 0 ELSE 1 END AS target,
+         lag(score) OVER (PARTITION BY k.ref ORDER BY k.f) AS before,
+         last_value(target) OVER (PARTITION BY k.ref ORDER BY k.f ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS final
+  FROM scores),
+others AS (SELECT *, max(f) FILTER (WHERE target <> final) OVER (PARTITION BY ref) AS other FROM steps)
+SELECT ref, min(f), max(f), arg_min(score, f), arg_max(score, f), count(*) FILTER (WHERE before <> score),
+       min(f) FILTER (WHERE other IS NULL OR f > other)
+FROM others GROUP BY ref"""

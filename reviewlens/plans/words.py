@@ -7,7 +7,7 @@ combined inside each task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -103,6 +103,51 @@ def top_adjectives_from(counts: DataFrame, exclusions: DataFrame, k: int = 20) -
     return ranked.select("target", "rank", "term", "n")
 
 
+def distinctive_terms_by_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k words that most set each sentiment class apart from the other.
+
+    A lemma's share of all words is compared between the classes by the
+    log-likelihood ratio ``g2``; words common to both need no exclusion list.
+    """
+    found = review_tokens(scored_reviews(spark, data_dir).where(F.col("target").isNotNull()), key="target")
+    lemmas = lemmatize(drop_stopwords(found, word_table(spark, data_dir, "stopwords")), word_table(spark, data_dir, "lemmas"))
+    return distinctive_terms(lemmas.select("target", F.col("lemma").alias("term")), k)
+
+
+def distinctive_terms(terms: DataFrame, k: int) -> DataFrame:
+    """Rank the words of two classes (``target`` 0 or 1, ``term``) by how unevenly the classes use them."""
+    in_class = [F.count_if(F.col("target") == c).alias(f"n{c}") for c in (0, 1)]
+    # One row per distinct word; read twice, so the texts are tokenised once.
+    counts = materialize(terms.groupBy("term").agg(*in_class))
+    totals = counts.agg(F.sum("n0").alias("all0"), F.sum("n1").alias("all1"))
+    share = (F.col("n0") + F.col("n1")) / (F.col("all0") + F.col("all1"))
+
+    def surprise(n: Column, expected: Column) -> Column:
+        return F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
+
+    g2 = sum(
+        surprise(F.col(n), F.col(of) * F.col("p")) + surprise(F.col(of) - F.col(n), F.col(of) * (1 - F.col("p")))
+        for n, of in (("n0", "all0"), ("n1", "all1"))
+    )
+    # Shares are compared crosswise, without rounding.
+    wide = {c: F.col(c).cast("decimal(19,0)") for c in ("n0", "n1", "all0", "all1")}
+    side = F.signum(wide["n1"] * wide["all0"] - wide["n0"] * wide["all1"])
+    told = (
+        counts.crossJoin(F.broadcast(totals))
+        .withColumn("side", side)
+        .where(F.col("side") != 0)
+        .withColumn("p", share)
+        .select(
+            F.when(F.col("side") > 0, 1).otherwise(0).alias("target"),
+            "term",
+            F.when(F.col("side") > 0, F.col("n1")).otherwise(F.col("n0")).alias("n"),
+            F.when(F.col("side") > 0, F.col("n0")).otherwise(F.col("n1")).alias("n_other"),
+            (2 * g2).alias("g2"),
+        )
+    )
+    return top_k(told, ["target"], [F.col("g2").desc(), F.col("term")], k).select("target", "rank", "term", "n", "n_other", "g2")
+
+
 def word_cloud_weights(spark: SparkSession, data_dir: str, max_words: int = 200) -> DataFrame:
     """Top non-stop words with plurals merged, weighted by the top count."""
     reviews = distinct_reviews(spark, data_dir)
@@ -284,6 +329,20 @@ k AS (SELECT c.* FROM adj_counts c ANTI JOIN excl e ON e.target = c.target AND e
 r AS (SELECT *, row_number() OVER (PARTITION BY target ORDER BY n DESC, term) AS rank FROM k)
 SELECT target, CAST(rank AS INTEGER) AS rank, term, n FROM r WHERE rank <= 20"""
 
+DISTINCTIVE_TERMS_BY_CLASS_SQL = f"""
+WITH {SCORED_REVIEWS_SQL}, {_TOKENS_SQL.replace(VALIDATED_REVIEWS_SQL + ",", "", 1)},
+c AS (SELECT lemma AS term, count(*) FILTER (WHERE target = 0) AS n0, count(*) FILTER (WHERE target = 1) AS n1
+      FROM lemmatized JOIN scored USING (review_id) WHERE target IS NOT NULL GROUP BY 1),
+s AS (SELECT *, sum(n0) OVER () AS a0, sum(n1) OVER () AS a1, (n0 + n1) / (a0 + a1) AS p FROM c),
+g AS (SELECT *, CAST(n1 * a0 > n0 * a1 AS INTEGER) AS target,
+             2 * (CASE WHEN n0 > 0 THEN n0 * ln(n0 / (a0 * p)) ELSE 0 END + CASE WHEN n1 > 0 THEN n1 * ln(n1 / (a1 * p)) ELSE 0 END
+                  + CASE WHEN a0 > n0 THEN (a0 - n0) * ln((a0 - n0) / (a0 * (1 - p))) ELSE 0 END
+                  + CASE WHEN a1 > n1 THEN (a1 - n1) * ln((a1 - n1) / (a1 * (1 - p))) ELSE 0 END) AS g2
+      FROM s WHERE n1 * a0 <> n0 * a1),
+r AS (SELECT *, row_number() OVER (PARTITION BY target ORDER BY g2 DESC, term) AS rank FROM g)
+SELECT target, CAST(rank AS INTEGER) AS rank, term, if(target = 1, n1, n0) AS n, if(target = 1, n0, n1) AS n_other, g2
+FROM r WHERE rank <= 20"""
+
 DUPLICATE_REVIEW_TEXTS_SQL = f"""
 WITH {VALIDATED_REVIEWS_SQL}
 SELECT text, count(*) AS n_reviews, min(review_id) AS min_review_id, max(review_id) AS max_review_id

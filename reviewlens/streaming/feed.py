@@ -60,26 +60,31 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def new_lines(batch: DataFrame, batch_id: int, known_dir: str) -> DataFrame:
-    """The lines of a micro-batch that no other batch stored in ``known_dir``, one row each.
-
-    Of copies within the batch the one in the smallest file counts.  Only the
-    ids of the sending days that the batch touches are read.
-    """
+def first_copies(batch: DataFrame) -> DataFrame:
+    """The lines of a micro-batch, one row each; of several copies the one in the smallest file counts."""
     first = F.min_by(F.struct("review_ref", "line_no", "value", "sent_at"), "file_no").alias("line")
-    lines = (
+    return (
         batch.groupBy("line_id")
         .agg(first, F.min("file_no").alias("first_file"))
         .select("line_id", "line.*", "first_file")
         .withColumn("sent_day", _day(F.col("sent_at")))
     )
-    if not exists(batch.sparkSession, known_dir):  # the first batch
-        return lines
+
+
+def known_lines(batch: DataFrame, batch_id: int, known_dir: str, schema: str = "line_id BIGINT, sent_day BIGINT") -> DataFrame:
+    """What other batches stored in ``known_dir`` for the sending days that this one touches."""
     days = batch.agg(F.min(_day(F.col("sent_at"))).alias("low"), F.max(_day(F.col("sent_at"))).alias("high")).first()
-    known = stored_batches(batch.sparkSession, known_dir, "line_id BIGINT, sent_day BIGINT").where(
+    return stored_batches(batch.sparkSession, known_dir, schema).where(
         (F.col("batch_id") != batch_id) & F.col("sent_day").between(days["low"], days["high"])
     )
-    return lines.join(known.select("line_id"), "line_id", "left_anti")
+
+
+def new_lines(batch: DataFrame, batch_id: int, known_dir: str) -> DataFrame:
+    """The lines of a micro-batch that no other batch stored in ``known_dir``, one row each."""
+    lines = first_copies(batch)
+    if not exists(batch.sparkSession, known_dir):  # the first batch
+        return lines
+    return lines.join(known_lines(batch, batch_id, known_dir).select("line_id"), "line_id", "left_anti")
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str, partition_by: list[str] | None = None, csv: bool = False) -> None:
