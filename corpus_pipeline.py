@@ -27,10 +27,19 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each near-duplicate class; rows that repeat its doc_id stay with it."""
-    classes = near_duplicate_classes(docs)
+    """The first document of each near-duplicate class.
+
+    Rows that repeat both its doc_id and its text are one document, of which one
+    row stays.  Texts without words are copies of each other only in this way.
+    """
+    classes = stored(near_duplicate_classes(docs), "document-classes")
     copies = classes.filter("doc_id != class_id").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["gone"], "left_anti")
+    kept = docs.join(copies, docs["doc_id"] == copies["gone"], "left_anti")
+    again = classes.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
+    again = again.select(F.col("doc_id").alias("repeated"))
+    repeats = docs["doc_id"].eqNullSafe(again["repeated"])
+    once = kept.join(again, repeats, "left_semi").withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"])
+    return kept.join(again, repeats, "left_anti").unionByName(once.drop("__text"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ SEED = 17
 
 _BUCKETS = 4096  # parts of a source whose documents are put in order separately
 _SLOT_RUN = 4096  # slots made from one row
-_MULTIPLIER = 2_147_483_647  # prime, so it permutes the indexes of any smaller or unrelated count
+_SWAPS = 24  # rounds of the permutation
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -96,10 +96,18 @@ def place_documents(docs: DataFrame) -> DataFrame:
 
 
 def _permuted(index: Column, count: Column, source_no: Column) -> Column:
-    """``index`` under the source's permutation of 0 to ``count`` - 1."""
-    wide = index.cast("decimal(19,0)") * F.lit(_MULTIPLIER).cast("decimal(10,0)")
-    shift = F.pmod(F.xxhash64(source_no, F.lit(SEED)), count)
-    return ((wide + shift) % count).cast("long")
+    """``index`` under the source's permutation of 0 to ``count`` - 1.
+
+    A swap-or-not shuffle (Hoang, Morris and Rogaway 2012): each round pairs the
+    indexes that add up to a secret number, and a hash of the pair tells
+    whether the two change places.
+    """
+
+    def swapped(x: Column, turn: Column) -> Column:
+        partner = F.pmod(F.xxhash64(source_no, turn, F.lit(SEED)) % count - x, count)
+        return F.when(F.xxhash64(F.greatest(x, partner), source_no, turn) % 2 == 0, partner).otherwise(x)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAPS)), index, swapped)
 
 
 def wanted_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SHARDS) -> DataFrame:

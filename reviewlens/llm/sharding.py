@@ -4,20 +4,25 @@ Documents are ordered by a hash of their text, then of their id.  The cut
 points are found without sorting: each round counts the exact bytes under 4,096
 finer key prefixes around every cut point that is still open, until the bytes
 below a prefix are close enough to the wanted share.  The rows are then
-exchanged once.
+exchanged once, in pieces much smaller than a shard; the counts of the pieces
+before it tell where the slots of a piece begin.
 """
 
 from __future__ import annotations
 
+from math import ceil, log
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.tables import stored, table
+from reviewlens.operators.sizing import small
 
 ROW_OVERHEAD = 8  # bytes a row takes besides its text
 KEY_DIGITS = 32  # 16 hex digits of the text's hash, 16 of the id's
 ROUND_DIGITS = 3  # digits settled by one count
 TOLERANCE = 0.002  # of a shard's share
+PIECE_BYTES = 64 * 1024**2  # of the rows that one task puts in order, or little more
 
 
 def _hex(value: Column) -> Column:
@@ -72,11 +77,36 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float = TOLERANCE) -
     return [splitters[cut] for cut in sorted(splitters)]
 
 
-def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
+def _digits(size: int, piece_bytes: int) -> int:
+    """Hex digits of a hash that part ``size`` bytes into pieces of at most ``piece_bytes``; one at least."""
+    return min(max(ceil(log(max(size, 1) / piece_bytes, 16)), 1), 15)
+
+
+def copied_texts(keys: DataFrame, digits: int, piece_bytes: int) -> DataFrame:
+    """Texts whose copies alone fill more than a piece: ``__copied`` (the hash) and the ``__digits`` that cut them.
+
+    There are at most as many as pieces.  Only parts that are much too large are searched.
+    """
+    size = F.sum("size").alias("size")
+    part = F.substring("key", 1, digits).alias("part")
+    heavy = keys.groupBy(part).agg(size).filter(F.col("size") > 4 * piece_bytes).select("part")
+    texts = (
+        keys.withColumn("part", part)
+        .join(F.broadcast(heavy), "part", "left_semi")
+        .groupBy(F.substring("key", 1, 16).alias("__copied"))
+        .agg(size)
+        .filter(F.col("size") > piece_bytes)
+    )
+    cut = F.least(F.ceil(F.log(F.col("size") / piece_bytes) / log(16)), F.lit(15)).cast("int")
+    return texts.select("__copied", F.greatest(cut, F.lit(1)).alias("__digits"))
+
+
+def shard_documents(docs: DataFrame, shards: int, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """``docs`` with ``shard_size`` (bytes), ``shard`` (from 0) and ``slot`` (from 0, gapless).
 
     Shards differ in bytes by little more than one document.  Equal texts lie
-    next to each other and share a shard unless a cut falls among them.  A null
+    next to each other and share a shard unless a cut falls among them.  One
+    task puts about ``piece_bytes`` in order, however large a shard is.  A null
     text has no bytes of its own, and null texts count as equal.  Rows equal in
     text and doc_id stay together.  An empty table stays empty.  Columns named
     like the three new ones are replaced.
@@ -87,14 +117,29 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     splitters = find_splitters(keys, shards)
     below = F.array(*[F.lit(s) for s in splitters]) if splitters else F.array().cast("array<string>")
     shard = F.size(F.filter(below, lambda s: s <= F.col("__key"))).cast("int")
-    in_shard = Window.partitionBy("shard").orderBy("__key", "doc_id")
-    return (
-        docs.withColumn("__key", key)
-        .withColumn("shard_size", size)
-        .withColumn("shard", shard)
-        .withColumn("slot", F.row_number().over(in_shard).cast("long") - 1)
-        .drop("__key")
-    )
+    digits = _digits(keys.agg(F.sum("size")).first()[0] or 0, piece_bytes)
+    copied = small(stored(copied_texts(keys, digits, piece_bytes), "shard-copied"))
+    piece = ["shard", "__part", "__cut"]
+
+    def placed(rows: DataFrame) -> DataFrame:
+        # "G" sorts after every hex digit: a text of its own comes after the others of its part.
+        alone = F.coalesce(F.concat(F.lit("G"), "__copied"), F.lit(""))
+        return (
+            rows.join(copied, F.substring("__key", 1, 16) == F.col("__copied"), "left")
+            .withColumn("shard", shard)
+            .withColumn("__part", F.concat(F.substring("__key", 1, digits), alone))
+            .withColumn("__cut", F.coalesce(F.expr("substring(__key, 17, __digits)"), F.lit("")))
+            .drop("__copied", "__digits")
+        )
+
+    before = Window.partitionBy("shard").orderBy("__part", "__cut").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed(keys.select(F.col("key").alias("__key"))).groupBy(piece).agg(F.count("*").alias("n"))
+    starts = stored(counts.select(*piece, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__start")), "shard-pieces")
+    in_piece = F.row_number().over(Window.partitionBy(piece).orderBy("__key", "doc_id"))
+    rows = placed(docs.withColumn("__key", key).withColumn("shard_size", size)).withColumn("__nth", in_piece)
+    columns = [c for c in docs.columns if c not in ("shard_size", "shard", "slot")]
+    slot = (F.col("__start") + F.col("__nth") - 1).alias("slot")
+    return rows.join(starts, piece).select(*[f"`{c}`" for c in columns], "shard_size", "shard", slot)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

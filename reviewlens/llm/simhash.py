@@ -46,5 +46,19 @@ def block_keys(print_: Column, blocks: int, equal: int) -> Column:
     return F.array(*[F.xxhash64(F.lit(i), *[part[b] for b in chosen]) for i, chosen in enumerate(combinations(range(blocks), equal))])
 
 
+def blocks_of(print_: Column) -> list[Column]:
+    """The four 16-bit blocks of a fingerprint, each a number of its own range."""
+    return [F.shiftrightunsigned(print_, 16 * i).bitwiseAND(0xFFFF) + (i << 16) for i in range(4)]
+
+
+def near_blocks(print_: Column, radius: int) -> Column:
+    """All values of ``blocks_of`` at most ``radius`` bits from those of a fingerprint.
+
+    Fingerprints that differ in fewer than ``4 * (radius + 1)`` bits have such a block in common.
+    """
+    masks = F.lit([mask for mask in range(1 << 16) if mask.bit_count() <= radius])
+    return F.flatten(F.array(*[F.transform(masks, block.bitwiseXOR) for block in blocks_of(print_)]))
+
+
 def hamming(a: Column, b: Column) -> Column:
     return F.bit_count(a.bitwiseXOR(b))
