@@ -7,7 +7,7 @@ Every text is counted whole; tasks send each distinct n-gram once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,19 +59,8 @@ def _merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return all_codes[first], np.add.reduceat(all_counts[order], first)
 
 
-def _once_a_text(codes: np.ndarray, first: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's different n-grams, and the index of each text's first one."""
-    text = np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first))
-    keys = np.unique((text << np.uint64(order * BITS)) | codes)
-    own = (keys >> np.uint64(order * BITS)).astype(np.int64)
-    return keys & np.uint64((1 << order * BITS) - 1), np.searchsorted(own, np.arange(len(first)))
-
-
-def count_grams(docs: DataFrame, order: int, once: bool = False) -> DataFrame:
-    """Counts (label, gram, n) of the n-grams in all texts of ``docs`` (label int, text).
-
-    ``once`` counts the texts that hold an n-gram instead of its occurrences.
-    """
+def count_grams(docs: DataFrame, order: int) -> DataFrame:
+    """Counts (label, gram, n) of the n-grams in all texts of ``docs`` (label int, text)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, tuple[list, list]] = {}
@@ -79,8 +68,6 @@ def count_grams(docs: DataFrame, order: int, once: bool = False) -> DataFrame:
             labels = batch.column("label").to_numpy(zero_copy_only=False)
             for row, data, offsets in chunks(batch.column("text")):
                 codes, first = grams(data, offsets, order)
-                if once:
-                    codes, first = _once_a_text(codes, first, order)
                 here = labels[row : row + len(offsets) - 1]
                 for label in np.unique(here):
                     own = codes[np.repeat(here == label, np.diff(first))]
@@ -138,13 +125,16 @@ def discounted(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return (counts - off) / total[at], contexts, np.bincount(at, off, len(contexts)) / total
 
 
-def kneser_ney(codes: np.ndarray, counts: np.ndarray, order: int) -> list[Level]:
-    """Interpolated model from the sorted n-grams of the highest order; the lowest order comes first."""
+def kneser_ney(codes: np.ndarray, counts: np.ndarray, order: int, below: Sequence[Level] = ()) -> list[Level]:
+    """Interpolated model from the sorted n-grams of the highest order; the lowest order comes first.
+
+    The lowest orders are taken from ``below``, if given; it must know their n-grams.
+    """
     tables = [(codes.astype(np.int64), counts)]
     for k in range(order - 1, 0, -1):  # lower orders count the different symbols seen before a gram
         tables.insert(0, np.unique(tables[0][0] & ((1 << BITS * k) - 1), return_counts=True))
-    levels: list[Level] = []
-    for k, (grams_k, counts_k) in enumerate(tables, 1):
+    levels = list(below)
+    for k, (grams_k, counts_k) in enumerate(tables[len(below) :], len(below) + 1):
         share, contexts, backoff = discounted(grams_k, counts_k)
         at = np.searchsorted(contexts, grams_k >> BITS)
         lower = look_up(levels[-1].grams, levels[-1].p, grams_k & ((1 << BITS * (k - 1)) - 1), 0) if levels else 1 / (1 << BITS)

@@ -1,4 +1,8 @@
-"""Toxicity scores from class-conditional language models."""
+"""Toxicity scores from class-conditional language models.
+
+A text is as toxic as its most toxic passage: the one where the toxic model's
+log-likelihood exceeds the ordinary model's by most.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm import class_model
 from reviewlens.llm.tables import table
 
-MARGIN = 2.0  # log-odds an expression needs before it counts as telling
+PASSAGE = 20  # characters, about three words
 FOLDS = 5  # of doc_id; the first is held out for testing, the last sets the score's curve
 
 
@@ -24,7 +28,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     text that speaks for neither class.  Repeated rows score alike.
     """
     taught = labels.select("doc_id", F.col("toxic").alias("label")).filter(_fold(F.col("doc_id")) != 0)
-    model = class_model.fit(docs.select("doc_id", "text"), taught, _fold(F.col("doc_id")) == FOLDS - 1, MARGIN)
+    model = class_model.fit(docs.select("doc_id", "text"), taught, _fold(F.col("doc_id")) == FOLDS - 1, PASSAGE)
     scored = class_model.mean_odds(docs, model, ["doc_id"])
     score = class_model.probability(model, F.col("odds"))
     return scored.select(
