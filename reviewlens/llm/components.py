@@ -55,17 +55,22 @@ def linked_groups(
 
     ``members`` (bucket, node) says which nodes may be alike; ``similar`` takes
     pairs (a, b) and returns those that are.  All nodes of a bucket are first
-    compared with three of them.  Only nodes that this leaves in different
-    components are then compared with each other, so a large group of copies
-    costs a few comparisons a node, and no link within a bucket is missed.
+    compared with three of them, among these the one that meets most others: what
+    many texts were copied from is like more of them than they are like each
+    other.  Only nodes that this leaves in different components are then compared
+    with each other, so a large group of copies costs a few comparisons a node,
+    and no link within a bucket is missed.
 
     ``sketches`` (node, sketch) keeps that second comparison cheap: only pairs
     for which ``may_link(sketch, sketch)`` holds leave the join.  It must hold
     for every pair that ``similar`` accepts.  Large buckets are joined in blocks,
     so that no task has one to itself.
     """
-    leaders = members.groupBy("bucket").agg(
-        F.array_distinct(F.array(F.min("node"), F.max("node"), F.min_by("node", F.xxhash64("node")))).alias("leaders")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
+    meets = members.join(sizes, "bucket").groupBy("node").agg(F.sum("n").alias("meets"))
+    busiest = F.max(F.struct("meets", "node"))["node"]
+    leaders = members.join(meets, "node").groupBy("bucket").agg(
+        F.array_distinct(F.array(F.min("node"), F.max("node"), busiest)).alias("leaders")
     )
     shared = stored(members.join(leaders.filter("size(leaders) > 1"), "bucket"), "buckets")
     first = shared.select(F.explode("leaders").alias("a"), F.col("node").alias("b")).filter("a != b").distinct()

@@ -10,13 +10,13 @@ distance, and of each connected group one occurrence stays.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import linked_groups
+from reviewlens.llm.edit_distance import edits_within
 from reviewlens.llm.tables import stored, table
 from reviewlens.operators.sizing import small
 
@@ -58,41 +58,6 @@ def line_buckets(lines: DataFrame) -> DataFrame:
     return keyed.join(small(stored(shared.select("bucket"), "shared-line-keys")), "bucket", "left_semi").distinct()
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def _equal_letters(a: Column, b: Column, cut: Callable[[Column, Column], Column]) -> Column:
-    """How many letters ``cut(a, n)`` and ``cut(b, n)`` can take and be equal, for strings that differ; found by halving."""
-    steps = F.array(*(F.lit(1 << k) for k in range(22, -1, -1)))
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(cut(a, n + step) == cut(b, n + step), n + step).otherwise(n))
-
-
-def edits_within(a: Column, b: Column, most: Column) -> Column:
-    """Whether the strings ``a`` and ``b``, which differ, are at most ``most`` edits apart.
-
-    Equal letters at both ends cost no edit.  Without them the middles of near
-    copies are short, whatever the length of the lines.
-    """
-
-    def first(text: Column, n: Column) -> Column:
-        return F.substring(text, F.lit(1), n)
-
-    def compare(rest: Column) -> Column:
-        def middles(same: Column) -> Column:
-            a, b = (first(rest[name], F.length(rest[name]) - same) for name in ("a", "b"))
-            return F.call_function("levenshtein", a, b, most) >= 0
-
-        return _let(_equal_letters(rest["a"], rest["b"], F.right), middles)
-
-    def behind(same: Column) -> Column:
-        rest = [F.substring(text, same + 1, F.length(text)).alias(name) for text, name in ((a, "a"), (b, "b"))]
-        return _let(F.struct(*rest), compare)
-
-    return _let(_equal_letters(a, b, first), behind)
-
-
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs (a, b) whose edit similarity reaches the threshold."""
     near = (
