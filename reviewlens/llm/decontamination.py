@@ -5,7 +5,8 @@ SimHash is looked up in an index that holds the items under every value near
 one of their four blocks; the weighted similarity of the five-word shingles then
 decides.  A window that reaches the threshold lacks few of an item's shingles,
 so it holds one of the item's rarest; fingerprints are made only for documents
-that do, around the shingles shared.
+that do, around the shingles shared.  Pairs that hold enough shared shingles, but
+that the index misses, are compared without it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.simhash import bit_sums, blocks_of, fingerprint, hamming, near_blocks
 from reviewlens.llm.tables import stored, table
+from reviewlens.operators.sizing import narrowed, small
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -69,7 +71,7 @@ def _rare_shingles(known: DataFrame, hits: DataFrame) -> DataFrame:
     """(item, shingle): as many of each item's rarest shingles as a matching window cannot all lack."""
     counts = hits.groupBy("shingle").agg(F.count("*").alias("n"))
     n_shingles = F.col("n_words") - SHINGLE_WORDS + 1
-    shared = F.ceil(2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY) * n_shingles - 1e-9)
+    shared = F.ceil(MIN_SIMILARITY * n_shingles - 1e-9)  # a document's last windows are shorter and need no more
     by_count = Window.partitionBy("item").orderBy(F.coalesce("n", F.lit(0)), "shingle")
     ranked = known.join(counts, "shingle", "left").withColumn("nth", F.row_number().over(by_count))
     return ranked.filter(F.col("nth") <= n_shingles - shared + 1).select("item", "shingle").distinct()
@@ -93,27 +95,19 @@ def _matches(docs: DataFrame, items: DataFrame) -> DataFrame:
         "benchmark-shared",
     )
     # All shared shingles together must reach the threshold, wherever they are.
-    enough = (
+    enough = stored(
         shared.groupBy("doc", "item", "n_words")
-        .agg(F.count_distinct("at").alias("n"))
-        .filter(F.col("n") >= MIN_SIMILARITY * (F.col("n_words") - SHINGLE_WORDS + 1))
+        .agg(F.array_sort(F.collect_set("at")).alias("places"))
+        .withColumn("least", F.ceil(MIN_SIMILARITY * (F.col("n_words") - SHINGLE_WORDS + 1) - 1e-9).cast("int"))
+        .filter(F.size("places") >= F.col("least")),
+        "benchmark-candidates",
     )
-    starts = stored(
-        shared.join(enough, ["doc", "item"], "left_semi")
-        .select("doc", "n_words", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("start"))
-        .distinct(),
-        "benchmark-windows",
+    keyed = docs.select("doc_id", "text", _document(F.col("doc_id"), F.col("text")).alias("doc"))
+    texts = stored(narrowed(keyed, enough.select("doc").distinct()).dropDuplicates(["doc"]), "benchmark-texts")
+    aligned = shared.join(enough, ["doc", "item"], "left_semi").select(
+        "doc", "n_words", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("start")
     )
-    windows = starts.groupBy("doc").agg(F.collect_list(F.struct("n_words", "start")).alias("windows"))
-    cut = "transform(windows, w -> struct(w.n_words, w.start, slice(all_words, w.start + 1, w.n_words) as words))"
-    pieces = (
-        docs.select("doc_id", "text", _document(F.col("doc_id"), F.col("text")).alias("doc"))
-        .join(windows, "doc")
-        .select("doc_id", "doc", "windows", word_list(F.col("text")).alias("all_words"))
-        .select("doc_id", "doc", F.explode(F.expr(cut)).alias("w"))
-        .select("doc_id", "doc", "w.n_words", "w.start", "w.words")
-    )
-    windows = stored(_signed(pieces.distinct(), ["doc_id", "doc", "n_words", "start"]), "benchmark-prints")
+    windows = _windows(texts, aligned)
     index = stored(
         signed_items.select("item", "n_words", "print", F.explode(near_blocks(F.col("print"), BLOCK_RADIUS)).alias("block")),
         "benchmark-index",
@@ -126,12 +120,40 @@ def _matches(docs: DataFrame, items: DataFrame) -> DataFrame:
         .select("doc", "n_words", "start", "item")
         .distinct()
     )
+    found = stored(_alike(meet, windows, signed_items), "benchmark-found")
+
+    # Fingerprints can lie further apart than RADIUS, and an item's parts can stand in another order.  So pairs not
+    # found yet are compared in every window that begins with a shared shingle and holds enough of them.
+    holds_enough = F.filter(
+        "places", lambda at, i: F.get("places", i + F.col("least") - 1) < at + F.col("n_words") - SHINGLE_WORDS + 1
+    )
+    rest = enough.join(found, ["doc", "item"], "left_anti").select("doc", "item", "n_words", F.explode(holds_enough).alias("start"))
+    rest = stored(rest, "benchmark-rest")
+    return found.unionByName(_alike(rest, _windows(texts, rest), signed_items)).drop("item")
+
+
+def _windows(texts: DataFrame, starts: DataFrame) -> DataFrame:
+    """The signed windows (doc_id, doc, n_words, start) that ``starts`` (doc, n_words, start) names."""
+    starts = starts.select("doc", "n_words", "start").distinct()
+    listed = starts.groupBy("doc").agg(F.collect_list(F.struct("n_words", "start")).alias("windows"))
+    cut = "transform(windows, w -> struct(w.n_words, w.start, slice(all_words, w.start + 1, w.n_words) as words))"
+    pieces = (
+        texts.join(listed, "doc")
+        .select("doc_id", "doc", "windows", word_list(F.col("text")).alias("all_words"))
+        .select("doc_id", "doc", F.explode(F.expr(cut)).alias("w"))
+        .select("doc_id", "doc", "w.n_words", "w.start", "w.words")
+    )
+    return stored(_signed(pieces, ["doc_id", "doc", "n_words", "start"]), "benchmark-prints")
+
+
+def _alike(pairs: DataFrame, windows: DataFrame, signed_items: DataFrame) -> DataFrame:
+    """The pairs (doc, n_words, start, item) of a window and an item whose similarity reaches the threshold."""
     return (
-        meet.join(windows.withColumnRenamed("shingles", "a").drop("print"), ["doc", "n_words", "start"])
+        pairs.join(windows.withColumnRenamed("shingles", "a").drop("print"), ["doc", "n_words", "start"])
         .join(signed_items.select("item_id", "item", F.col("shingles").alias("b")), "item")
         .withColumn("similarity", weighted_similarity("a", "b"))
         .filter(F.col("similarity") >= MIN_SIMILARITY)
-        .select("doc", "doc_id", "item_id", "n_words", "start", "similarity")
+        .select("doc", "doc_id", "item", "item_id", "n_words", "start", "similarity")
     )
 
 
@@ -151,8 +173,8 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
-    found = _matches(docs, items).select(F.col("doc").alias("__found")).distinct()
-    return docs.join(found, _document(docs["doc_id"], docs["text"]) == found["__found"], "left_anti")
+    found = stored(_matches(docs, items).select(F.col("doc").alias("__found")).distinct(), "benchmark-documents")
+    return docs.join(small(found), _document(docs["doc_id"], docs["text"]) == found["__found"], "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,21 @@ def test_search_matches_brute_force(spark):
     assert 10 < clean == decontamination.without_benchmark_items(table, benchmark).count()
 
 
+def test_parts_in_another_order_and_cut_ends(spark):
+    rng = random.Random(23)
+    items = [(i, sentence(rng, 100)) for i in range(8)]
+    docs = []
+    for i, text in items:
+        words = text.split(" ")
+        docs.append((i, " ".join([*sentence(rng, 15).split(" "), *words[45:], *words[:45], *sentence(rng, 15).split(" ")])))
+        docs.append((10 + i, f"{sentence(rng, 15)} {' '.join(words[:84])}"))  # 80 of 96 shingles
+        docs.append((20 + i, f"{sentence(rng, 15)} {' '.join(words[:70])}"))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_benchmark_items(table, benchmark).collect()}
+    assert found == {(k + i, i) for i in range(8) for k in (0, 10)}
+
+
 def test_source_order_is_a_permutation(spark):
     for n in (1, 2, 462, 2046, 4097):
         index = spark.range(n).select(mixing._permuted(F.col("id"), F.lit(n).cast("long"), F.lit(3)).alias("to"), "id")
