@@ -6,6 +6,8 @@ stay in whole-stage code generation and never call back into Python.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,14 +19,11 @@ WHITE_SPACE_CLASS = r"\t-\r\x1c-\x1f\x85\p{Z}"
 WORD_PATTERN = f"[^{WHITE_SPACE_CLASS}]+"
 OUTER_WHITE_SPACE = f"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$"
 
-# ASCII punctuation, the characters of Python's string.punctuation:
-# ! " # $ % & ' ( ) * + , - . / : ; < = > ? @ [ \ ] ^ _ ` { | } ~
-ASCII_PUNCTUATION_CLASS = r"!-/:-@\[-`{-~"
-OUTER_PUNCTUATION = f"^[{ASCII_PUNCTUATION_CLASS}]+|[{ASCII_PUNCTUATION_CLASS}]+$"
+ASCII_PUNCTUATION = string.punctuation
 
 # Word-count normalisation keeps ASCII letters and digits only.
 NON_ALNUM = "[^a-zA-Z0-9]"
-NORMALIZED_TOKEN = "[a-z0-9]+"
+ALNUM_RUN = "[a-zA-Z0-9]+"
 
 
 def strip_white_space(c: Column) -> Column:
@@ -48,8 +47,11 @@ def normalize(c: Column) -> Column:
 
 
 def normalized_tokens(c: Column) -> Column:
-    """Maximal runs of [a-z0-9] in the normalised text, as an array."""
-    return F.regexp_extract_all(normalize(c), F.lit(NORMALIZED_TOKEN), 0)
+    """Maximal runs of [a-z0-9] in the normalised text, as an array.
+
+    They are cut from the text as it is: replacing each other character first takes most of the time.
+    """
+    return F.transform(F.regexp_extract_all(c, F.lit(ALNUM_RUN), 0), F.lower)
 
 
 def count_char(c: Column, ch: str) -> Column:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.parsing import round_half_up
 from reviewlens.functions.text import (
-    OUTER_PUNCTUATION,
+    ASCII_PUNCTUATION,
     count_char,
     is_upper,
     words,
@@ -59,7 +59,7 @@ def scoring_tokens(text: Column) -> Column:
     kept = F.filter(words(text), lambda t: F.length(t) > 1)
 
     def strip(t: Column) -> Column:
-        s = F.regexp_replace(t, OUTER_PUNCTUATION, "")
+        s = F.btrim(t, F.lit(ASCII_PUNCTUATION))
         return F.when(F.length(s) >= 2, s).otherwise(t)
 
     return F.transform(kept, strip)
