@@ -30,6 +30,23 @@ def review_tokens(reviews: DataFrame, key: str = "review_id", text: str = "text"
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
+def counted_words(rows: DataFrame, key: str, words: Column) -> DataFrame:
+    """One row per different word of each row's ``words``: key, word, and ``n``, how often it occurs there.
+
+    Each row's words are sorted and counted in place, so no task holds the words of many rows.
+    """
+    each = rows.select(key, F.sort_array(words).alias("words"))
+    starts = F.transform("words", lambda word, i: F.when((i == 0) | (word != F.get("words", i - 1)), i))
+    runs = each.select(key, "words", F.array_compact(starts).alias("starts"))
+
+    def run(at: Column, i: Column) -> Column:
+        end = F.coalesce(F.get("starts", i + 1), F.size("words"))
+        return F.struct(F.get("words", at).alias("word"), (end - at).cast("long").alias("n"))
+
+    counts = F.transform("starts", run)
+    return runs.select(key, F.inline(counts))
+
+
 def drop_stopwords(tokens: DataFrame, stopwords: DataFrame, col: str = "token") -> DataFrame:
     """Rows whose token is not in the (cleaned) stop list."""
     return tokens.join(stopwords, F.col(col) == stopwords["term"], "left_anti")

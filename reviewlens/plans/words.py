@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from reviewlens.functions.text import normalize, word_count, words
 from reviewlens.operators.sizing import materialize
 from reviewlens.operators.stats import global_top_k, top_k
-from reviewlens.operators.tokens import cloud_words, drop_stopwords, lemmatize, review_tokens, tag_adjectives
+from reviewlens.operators.tokens import cloud_words, counted_words, drop_stopwords, lemmatize, review_tokens, tag_adjectives
 from reviewlens.plans.sentiment import SCORED_REVIEWS_SQL, scored_reviews
 from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, dedupe_reviews, distinct_reviews, raw_reviews
 from reviewlens.sources.words import (
@@ -49,14 +49,8 @@ def review_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Case-sensitive count of each white-space word within each review.
-
-    Reviews arrive hash-partitioned by review_id, so grouping by
-    (review_id, word) needs no further shuffle.
-    """
-    reviews = distinct_reviews(spark, data_dir).where(F.col("text").isNotNull())
-    exploded = reviews.select("review_id", F.explode(words(F.col("text"))).alias("word"))
-    return exploded.groupBy("review_id", "word").agg(F.count("*").alias("n"))
+    """Case-sensitive count of each white-space word within each review."""
+    return counted_words(distinct_reviews(spark, data_dir), "review_id", words(F.col("text")))
 
 
 def tokens_without_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
