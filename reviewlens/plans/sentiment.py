@@ -30,6 +30,7 @@ from reviewlens.operators.stats import (
     global_top_k,
     top_k,
 )
+from reviewlens.operators.tokens import counted_words
 from reviewlens.plans.reviews import _sql_band, band_domain, first_reviews, grade_band, sample_reviews_n, sql_histogram
 from reviewlens.sources.csv_io import publish_csv, read_csv
 from reviewlens.sources.reviews import VALIDATED_REVIEWS_SQL, dedupe_reviews, distinct_reviews, located_reviews, raw_reviews, sql_strip
@@ -390,12 +391,12 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_terms_top(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k most frequent lower-cased scoring tokens that the lexicon lacks."""
-    tokens = scoring_token_rows(spark, data_dir)
+    terms = F.transform(scoring_tokens(F.col("text")), F.lower)
+    found = counted_words(distinct_reviews(spark, data_dir), "review_id", terms)
     lexicon = word_table(spark, data_dir, "lexicon")
-    unknown = tokens.join(lexicon, F.col("term_lc") == lexicon["term"], "left_anti")
-    counts = unknown.groupBy(F.col("term_lc").alias("term")).agg(
-        F.count("*").alias("n"), F.count_distinct("review_id").alias("reviews")
-    )
+    unknown = found.join(lexicon, F.col("word") == lexicon["term"], "left_anti")
+    # Each review has one row for a word, so reviews are counted without telling them apart.
+    counts = unknown.groupBy(F.col("word").alias("term")).agg(F.sum("n").alias("n"), F.count("*").alias("reviews"))
     ranked = global_top_k(counts, [F.col("n").desc(), F.col("term")], k)
     return ranked.select("rank", "term", "n", "reviews")
 
