@@ -7,12 +7,13 @@ emphatic punctuation and squashed to [-1, 1] by ``S / sqrt(S^2 + 15)``.
 
 Plan shape (no Python on the executors):
 
-1. Per text row, array expressions build the scoring tokens and, for every
-   position, a struct with the token and its three predecessors and one
-   successor.  Review-level facts (mixed capitals, first "but", punctuation
-   emphasis, token count) are computed on the array, in the same row.
-2. ``explode_outer`` turns positions into rows; this is a narrow step, so all
-   rows of one text stay in the task that read it.
+1. One pattern cuts the scoring tokens from each text.  Review-level facts
+   (mixed capitals, first "but", punctuation emphasis, token count) are computed
+   on their array, in the same row.
+2. ``posexplode_outer`` turns tokens into rows; this is a narrow step, so all
+   rows of one text stay in the task that read it.  A row names the token's
+   neighbours by their places in the array, so Spark copies them for the rows
+   that are left after the first look-up only.
 3. A broadcast hash join with the lexicon looks up each token; rows whose token
    has no valence are dropped except one anchor row per text.  Three more
    broadcast lookups fetch the predecessors' entries for the surviving rows.
@@ -33,9 +34,9 @@ from pyspark.sql import functions as F
 from reviewlens.functions.parsing import round_half_up
 from reviewlens.functions.text import (
     ASCII_PUNCTUATION,
+    WHITE_SPACE_CLASS,
     count_char,
     is_upper,
-    words,
 )
 
 # Rule constants of the scoring model (Hutto and Gilbert 2014).
@@ -53,16 +54,19 @@ NORMALIZATION_ALPHA = 15.0  # compound = S / sqrt(S^2 + alpha)
 NANO = 1_000_000_000  # values are summed as integers of 1e-9
 
 
+_PUNCT = "".join(f"\\{c}" for c in ASCII_PUNCTUATION)
+_INNER, _EDGE = f"[^{WHITE_SPACE_CLASS}]", f"[^{WHITE_SPACE_CLASS}{_PUNCT}]"
+SCORING_TOKEN_PATTERN = "|".join([
+    f"[a-zA-Z0-9]{{2,}}+(?=[ \\n]|[{_PUNCT}]*+(?!{_INNER}))",  # most words, found fast; the next form has them too
+    f"{_EDGE}{_INNER}*{_EDGE}",  # from a word's first to its last character that is no punctuation
+    f"(?<!{_INNER})(?={_INNER}{{2}})[{_PUNCT}]*{_EDGE}?[{_PUNCT}]*(?!{_INNER})",  # a whole word with one or none of them
+])
+
+
 def scoring_tokens(text: Column) -> Column:
     """White-space words longer than one character, outer ASCII punctuation
     stripped when at least two characters remain (so ``:)`` survives)."""
-    kept = F.filter(words(text), lambda t: F.length(t) > 1)
-
-    def strip(t: Column) -> Column:
-        s = F.btrim(t, F.lit(ASCII_PUNCTUATION))
-        return F.when(F.length(s) >= 2, s).otherwise(t)
-
-    return F.transform(kept, strip)
+    return F.regexp_extract_all(text, F.lit(SCORING_TOKEN_PATTERN), 0)
 
 
 def _emphasis_nano(text: Column) -> Column:
@@ -117,17 +121,6 @@ def token_rows(
     t = F.col("_toks")
     n = F.when(t.isNotNull(), F.size(t))  # size() of null depends on settings
 
-    def shifted(k: int) -> Column:
-        # The token k places back at every position (null before the start),
-        # built from slices so no per-element lambda runs.
-        if k > 0:
-            pad = F.array(*[F.lit(None).cast("string")] * k)
-            return F.slice(F.concat(pad, t), 1, n)
-        return F.slice(F.concat(t, F.array(F.lit(None).cast("string"))), 2, n)
-
-    ctx = F.arrays_zip(
-        t.alias("tok"), shifted(1).alias("p1"), shifted(2).alias("p2"), shifted(3).alias("p3"), shifted(-1).alias("n1")
-    )
     lowered = F.split(F.lower(F.concat_ws(" ", t)), " ")
     # Review-level facts are computed in their own projection below the
     # generator.  Expressions placed in the same select as a generator are
@@ -137,13 +130,14 @@ def token_rows(
         *keys,
         *[f"_{c}" for c in carry],
         n.alias("n_tok"),
-        (F.exists(t, is_upper) & F.exists(t, lambda w: ~is_upper(w))).alias("cap_diff"),
+        # Asked for upper-case words only, so the text has one of these already.
+        F.exists(t, lambda w: ~is_upper(w)).alias("cap_diff"),
         F.array_position(lowered, "but").cast("int").alias("but_at"),
         "emph_nano",
-        ctx.alias("_ctx"),
+        "_toks",
     )
     first = F.coalesce(F.col("pos"), F.lit(0)) == 0
-    exploded = facts.select("*", F.posexplode_outer("_ctx").alias("pos", "c")).select(
+    exploded = facts.select("*", F.posexplode_outer("_toks").alias("pos", "tok")).select(
         *keys,
         *[F.when(first, F.col(f"_{c}")).alias(c) for c in carry],
         "n_tok",
@@ -151,7 +145,9 @@ def token_rows(
         "but_at",
         "emph_nano",
         "pos",
-        "c.*",
+        "tok",
+        *[F.get("_toks", F.col("pos") - d).alias(f"p{d}") for d in (1, 2, 3)],
+        F.get("_toks", F.col("pos") + 1).alias("n1"),
     )
 
     side = _lexicon_side(lexicon, release)
@@ -159,32 +155,50 @@ def token_rows(
     # Keep sentiment-bearing tokens, and position 0 (or the empty-text row) as an
     # anchor so every text reaches the aggregate.
     looked = looked.where(F.col("val0").isNotNull() | F.col("pos").isNull() | (F.col("pos") == 0))
+    # A step with a lambda is not fused with its neighbours.  Fused, the words'
+    # tests and the rules make one method of over 8,000 bytes, which the JVM
+    # never compiles.
+    before = F.transform(F.array("p1", "p2", "p3"), F.lower)
+    looked = looked.select("*", F.when(F.col("val0").isNotNull(), before).alias("low"), *_context())
     for d in (1, 2, 3):
-        key = F.when(F.col("val0").isNotNull(), F.lower(F.col(f"p{d}")))
+        key = F.get("low", F.lit(d - 1))
         looked = _lookup(looked, side, key, str(d), release)
     return looked
 
 
+def _context() -> list[Column]:
+    """What the rules ask about a token's own spelling and that of its neighbours."""
+    low = {d: F.lower(F.col(f"p{d}")) for d in (1, 2, 3)}
+    so_this = {d: low[d].isin("so", "this") for d in (1, 2)}
+    tests = {
+        "kind_of": (F.lower(F.col("tok")) == "kind") & (F.lower(F.col("n1")) == "of"),
+        "never_so2": (low[2] == "never") & so_this[1],
+        "never_so3": ((low[3] == "never") & so_this[2]) | so_this[1],
+        "hedged": (low[3].isin("kind", "sort") & (low[2] == "of")) | (low[2].isin("kind", "sort") & (low[1] == "of")),
+        "least": (low[1] == "least") & ~F.coalesce(low[2].isin("at", "very"), F.lit(False)),
+        "caps0": is_upper(F.col("tok")) & F.col("cap_diff"),
+    }
+    for d in (1, 2, 3):
+        tests[f"caps{d}"] = is_upper(F.col(f"p{d}")) & F.col("cap_diff")
+        tests[f"not{d}"] = low[d].contains("n't")
+    return [F.coalesce(test, F.lit(False)).alias(name) for name, test in tests.items()]
+
+
 def _negated(d: int) -> Column:
-    word = F.col(f"p{d}")
-    return F.coalesce(F.col(f"neg{d}"), F.lit(False)) | F.lower(word).contains("n't")
+    return F.coalesce(F.col(f"neg{d}"), F.lit(False)) | F.col(f"not{d}")
 
 
 def token_values(rows: DataFrame) -> DataFrame:
     """Add ``v``, the token's final value after the rules, and ``active``, false for tokens that have none (0)."""
-    low = {d: F.lower(F.col(f"p{d}")) for d in (1, 2, 3)}
-    so_this = {d: low[d].isin("so", "this") for d in (1, 2)}
-    kind_of = (F.lower(F.col("tok")) == "kind") & (F.lower(F.col("n1")) == "of")
-    active = F.col("val0").isNotNull() & F.col("boost0").isNull() & ~F.coalesce(kind_of, F.lit(False))
+    active = F.col("val0").isNotNull() & F.col("boost0").isNull() & ~F.col("kind_of")
 
     # Step 1: lexicon valence, moved away from zero for an upper-case word in
     # mixed-case text.
-    caps = is_upper(F.col("tok")) & F.col("cap_diff")
     v = F.col("val0")
     out = rows.withColumn(
         "v_base",
         F.when(
-            caps,
+            F.col("caps0"),
             F.when(v > 0, v + F.lit(CAPS_INCREMENT)).otherwise(v - F.lit(CAPS_INCREMENT)),
         ).otherwise(v),
     )
@@ -193,8 +207,7 @@ def token_values(rows: DataFrame) -> DataFrame:
         cur = F.col(prev)
         ran = F.col(f"p{d}").isNotNull() & F.col(f"val{d}").isNull()
         boost = F.col(f"boost{d}")
-        upper_boost = is_upper(F.col(f"p{d}")) & F.col("cap_diff")
-        scalar = boost + F.when(upper_boost, F.lit(CAPS_INCREMENT)).otherwise(F.lit(0.0))
+        scalar = boost + F.when(F.col(f"caps{d}"), F.lit(CAPS_INCREMENT)).otherwise(F.lit(0.0))
         scalar = F.when(cur < 0, -scalar).otherwise(scalar) * F.lit(DISTANCE_SCALE[d])
         boosted = F.when(boost.isNotNull(), cur + scalar).otherwise(cur)
         out = out.withColumn(f"v_boost{d}", F.when(ran, boosted).otherwise(cur))
@@ -202,30 +215,24 @@ def token_values(rows: DataFrame) -> DataFrame:
         if d == 1:
             rule = F.when(_negated(1), b * F.lit(NEGATION_SCALAR)).otherwise(b)
         elif d == 2:
-            never_so = (low[2] == "never") & so_this[1]
             rule = (
-                F.when(never_so, b * F.lit(NEVER_SO_SCALAR_D2))
+                F.when(F.col("never_so2"), b * F.lit(NEVER_SO_SCALAR_D2))
                 .when(_negated(2), b * F.lit(NEGATION_SCALAR))
                 .otherwise(b)
             )
         else:
-            never_so = ((low[3] == "never") & so_this[2]) | so_this[1]
-            hedged_pair = ((low[3].isin("kind", "sort")) & (low[2] == "of")) | (
-                (low[2].isin("kind", "sort")) & (low[1] == "of")
-            )
             ruled = (
-                F.when(F.coalesce(never_so, F.lit(False)), b * F.lit(NEVER_SO_SCALAR_D3))
+                F.when(F.col("never_so3"), b * F.lit(NEVER_SO_SCALAR_D3))
                 .when(_negated(3), b * F.lit(NEGATION_SCALAR))
                 .otherwise(b)
             )
-            rule = F.when(F.coalesce(hedged_pair, F.lit(False)), ruled - F.lit(HEDGE_DECREMENT)).otherwise(ruled)
+            rule = F.when(F.col("hedged"), ruled - F.lit(HEDGE_DECREMENT)).otherwise(ruled)
         out = out.withColumn(f"v_ctx{d}", F.when(ran, rule).otherwise(F.col(f"v_boost{d}")))
         prev = f"v_ctx{d}"
 
-    least = (low[1] == "least") & ~F.coalesce(low[2].isin("at", "very"), F.lit(False))
     out = out.withColumn(
         "v_least",
-        F.when(F.coalesce(least, F.lit(False)), F.col(prev) * F.lit(NEGATION_SCALAR)).otherwise(F.col(prev)),
+        F.when(F.col("least"), F.col(prev) * F.lit(NEGATION_SCALAR)).otherwise(F.col(prev)),
     )
     but_at = F.col("but_at") - 1
     contrast = (
