@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import normalized_tokens
+from reviewlens.functions.text import ALNUM_RUN
 
 ADJECTIVE_TAGS = ("JJ", "JJR", "JJS")
 # Suffixes that mark an unknown word as an adjective (a baseline tagger rule).
@@ -25,9 +25,10 @@ CLOUD_WORD_PATTERN = r"[\p{L}\p{N}_][\p{L}\p{N}_']*"
 
 def review_tokens(reviews: DataFrame, key: str = "review_id", text: str = "text") -> DataFrame:
     """One row per normalised token: key, pos (from 0), token."""
-    return reviews.where(F.col(text).isNotNull()).select(
-        key, F.posexplode(normalized_tokens(F.col(text))).alias("pos", "token")
-    ).withColumn("pos", F.col("pos").cast("int"))
+    runs = F.regexp_extract_all(F.col(text), F.lit(ALNUM_RUN), 0)
+    found = reviews.where(F.col(text).isNotNull()).select(key, F.posexplode(runs).alias("pos", "token"))
+    # Lower-casing rows is several times faster than lower-casing the elements of an array.
+    return found.select(key, F.col("pos").cast("int").alias("pos"), F.lower("token").alias("token"))
 
 
 def counted_words(rows: DataFrame, key: str, words: Column) -> DataFrame:
@@ -77,7 +78,10 @@ def tag_adjectives(lemmatized: DataFrame, pos_tags: DataFrame) -> DataFrame:
 
 def cloud_words(text: Column) -> Column:
     """Word-cloud words of a text, in order: lower case, trailing 's removed,
-    all-digit words dropped."""
+    all-digit words dropped.
+
+    Words hold no spaces, so a text's words are changed together, joined by spaces.
+    """
     found = F.regexp_extract_all(text, F.lit(CLOUD_WORD_PATTERN), 0)
-    lowered = F.transform(found, lambda w: F.regexp_replace(F.lower(w), "'s$", ""))
-    return F.filter(lowered, lambda w: ~w.rlike(r"^\p{Nd}+$") & (F.length(w) > 0))
+    singular = F.regexp_replace(F.lower(F.array_join(found, " ")), "'s(?![^ ])", "")
+    return F.filter(F.split(F.regexp_replace(singular, r"(?<![^ ])\p{Nd}++(?![^ ])", ""), " "), lambda w: w != "")

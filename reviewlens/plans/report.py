@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import word_count
+from reviewlens.operators.sizing import materialize
 from reviewlens.operators.stats import confidence_band, equal_width_histogram, least_squares
 from reviewlens.plans import reviews, sentiment, series, words
 from reviewlens.sources.storage import new_run_dir
@@ -50,14 +51,15 @@ def review_analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     points = scored.where(F.col("score").isNotNull()).select(
         "review_id", "score", word_count(F.col("text")).alias("n_words")
     )
-    series_points = series.length_by_score_from(points)
+    series_points = materialize(series.length_by_score_from(points))  # three tables read it
+    vocabulary = words.cloud_vocabulary(scored, stopwords)
     tables = {
         "grade_histogram": equal_width_histogram(scored, "grade", 10),
         "grade_counts": reviews.grade_counts_from(scored),
         "grade_band_shares": reviews.grade_band_shares_from(spark, scored),
         "score_histogram": equal_width_histogram(scored, "score", 15),
-        "word_cloud_weights": words.word_cloud_weights_from(scored, stopwords),
-        "collocations": words.collocations_from(scored, stopwords),
+        "word_cloud_weights": words.word_cloud_weights_from(vocabulary),
+        "collocations": words.collocations_from(scored, vocabulary, stopwords),
         "class_counts": sentiment.class_counts_from(scored),
         "top_adjectives_by_class": words.top_adjectives_from(
             words.adjective_counts_from(spark, data_dir, scored), word_table(spark, data_dir, "exclusions")

@@ -77,11 +77,13 @@ def adjective_counts_from(spark: SparkSession, data_dir: str, scored: DataFrame)
     """Count the adjectives of scored reviews (``text``, ``target``) per (target, term).
 
     A token takes its review's class along, so tokens and classes are not joined.
+    Each class's different tokens are counted first and looked up once.
     """
     found = review_tokens(scored.where(F.col("target").isNotNull()), key="target")
-    kept = drop_stopwords(found, word_table(spark, data_dir, "stopwords"))
+    counted = found.groupBy("target", "token").agg(F.count("*").alias("n"))
+    kept = drop_stopwords(counted, word_table(spark, data_dir, "stopwords"))
     adjectives = tag_adjectives(lemmatize(kept, word_table(spark, data_dir, "lemmas")), word_table(spark, data_dir, "pos_tags"))
-    return adjectives.groupBy("target", "term").agg(F.count("*").alias("n"))
+    return adjectives.groupBy("target", "term").agg(F.sum("n").alias("n"))
 
 
 def top_adjectives_by_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -145,22 +147,25 @@ def distinctive_terms(terms: DataFrame, k: int) -> DataFrame:
 def word_cloud_weights(spark: SparkSession, data_dir: str, max_words: int = 200) -> DataFrame:
     """Top non-stop words with plurals merged, weighted by the top count."""
     reviews = distinct_reviews(spark, data_dir)
-    return word_cloud_weights_from(reviews, word_table(spark, data_dir, "stopwords"), max_words)
+    return word_cloud_weights_from(cloud_vocabulary(reviews, word_table(spark, data_dir, "stopwords")), max_words)
 
 
-def word_cloud_weights_from(reviews: DataFrame, stopwords: DataFrame, max_words: int = 200) -> DataFrame:
-    """Word-cloud weights of the ``text`` of a frame with one row per review.
+def cloud_vocabulary(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Each different non-stop word of the ``text`` of all reviews with its count: word, n.
 
-    The vocabulary is counted with a partial aggregate; plural merging is a
-    join of the vocabulary with itself on the singular form, so its cost
-    follows the vocabulary, not the corpus.
+    It is materialised, because its users read it several times.
     """
     texts = reviews.where(F.col("text").isNotNull())
-    found = texts.select(F.explode(cloud_words(F.col("text"))).alias("word"))
-    counted = drop_stopwords(found, stopwords, "word")
-    # The vocabulary (one row per distinct word) is read three times below; it
-    # is materialised once so the texts are tokenised once.
-    vocab = materialize(counted.groupBy("word").agg(F.count("*").alias("n")))
+    counted = texts.select(F.explode(cloud_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    return materialize(drop_stopwords(counted, stopwords, "word"))
+
+
+def word_cloud_weights_from(vocab: DataFrame, max_words: int = 200) -> DataFrame:
+    """Word-cloud weights from a ``cloud_vocabulary``.
+
+    Plural merging is a join of the vocabulary with itself on the singular
+    form, so its cost follows the vocabulary, not the corpus.
+    """
     singular = F.expr("substring(word, 1, length(word) - 1)")
     plural = F.col("word").endswith("s") & ~F.col("word").endswith("ss") & (F.length("word") > 1)
     candidates = vocab.where(plural).select("word", singular.alias("single"))
@@ -178,28 +183,23 @@ def word_cloud_weights_from(reviews: DataFrame, stopwords: DataFrame, max_words:
 def collocations(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
     """Adjacent non-stop word pairs whose Dunning log-likelihood ratio exceeds the threshold."""
     reviews = distinct_reviews(spark, data_dir)
-    return collocations_from(reviews, word_table(spark, data_dir, "stopwords"), threshold)
+    stopwords = word_table(spark, data_dir, "stopwords")
+    return collocations_from(reviews, cloud_vocabulary(reviews, stopwords), stopwords, threshold)
 
 
-def collocations_from(reviews: DataFrame, stopwords: DataFrame, threshold: float = 30.0) -> DataFrame:
-    """Collocations of the ``text`` of a frame with one row per review."""
+def collocations_from(reviews: DataFrame, vocab: DataFrame, stopwords: DataFrame, threshold: float = 30.0) -> DataFrame:
+    """Collocations of the ``text`` of a frame with one row per review, and its ``cloud_vocabulary``."""
     seq = reviews.where(F.col("text").isNotNull()).select(cloud_words(F.col("text")).alias("w"))
-    neighbours = F.transform(
-        F.sequence(F.lit(1), F.size("w") - 1),
-        lambda i: F.struct(F.get(F.col("w"), i - 1).alias("word1"), F.get(F.col("w"), i).alias("word2")),
-    )
-    # As a filter, the length check would tokenise every text a second time.
-    pairs = seq.select(F.explode(F.when(F.size("w") >= 2, neighbours)).alias("p")).select("p.word1", "p.word2")
+    # Without "outer", Spark would tokenise every text a second time to leave out empty ones.
+    pairs = seq.select("w", F.posexplode_outer("w").alias("i", "word1")).select("word1", F.get("w", F.col("i") + 1).alias("word2"))
+    pairs = pairs.where(F.col("word2").isNotNull())
     stop1 = stopwords.select(F.col("term").alias("word1"))
     stop2 = stopwords.select(F.col("term").alias("word2"))
     pairs = pairs.join(stop1, "word1", "left_anti").join(stop2, "word2", "left_anti")
     pair_counts = pairs.groupBy("word1", "word2").agg(F.count("*").alias("c12"))
-    singles = drop_stopwords(seq.select(F.explode("w").alias("word")), stopwords, "word")
-    # Word counts (one row per distinct word) feed c1, c2 and N; materialised once.
-    word_counts = materialize(singles.groupBy("word").agg(F.count("*").alias("c")))
-    total = word_counts.agg(F.sum("c").alias("N"))
-    c1 = word_counts.select(F.col("word").alias("word1"), F.col("c").alias("c1"))
-    c2 = word_counts.select(F.col("word").alias("word2"), F.col("c").alias("c2"))
+    total = vocab.agg(F.sum("n").alias("N"))
+    c1 = vocab.select(F.col("word").alias("word1"), F.col("n").alias("c1"))
+    c2 = vocab.select(F.col("word").alias("word2"), F.col("n").alias("c2"))
     joined = pair_counts.join(c1, "word1").join(c2, "word2").crossJoin(F.broadcast(total))
     joined = joined.where(F.col("N") != F.col("c1"))
 
