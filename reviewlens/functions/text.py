@@ -50,8 +50,10 @@ def normalized_tokens(c: Column) -> Column:
     """Maximal runs of [a-z0-9] in the normalised text, as an array.
 
     They are cut from the text as it is: replacing each other character first takes most of the time.
+    They hold no spaces, so they are lower-cased together, joined by spaces.
     """
-    return F.transform(F.regexp_extract_all(c, F.lit(ALNUM_RUN), 0), F.lower)
+    found = F.regexp_extract_all(c, F.lit(ALNUM_RUN), 0)
+    return F.array_remove(F.split(F.lower(F.array_join(found, " ")), " "), "")
 
 
 def count_char(c: Column, ch: str) -> Column:

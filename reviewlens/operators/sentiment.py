@@ -7,9 +7,9 @@ emphatic punctuation and squashed to [-1, 1] by ``S / sqrt(S^2 + 15)``.
 
 Plan shape (no Python on the executors):
 
-1. One pattern cuts the scoring tokens from each text.  Review-level facts
-   (mixed capitals, first "but", punctuation emphasis, token count) are computed
-   on their array, in the same row.
+1. One pattern cuts the scoring tokens from each text; they are lower-cased
+   together.  Review-level facts (mixed capitals, first "but", punctuation
+   emphasis, token count) are computed on their array, in the same row.
 2. ``posexplode_outer`` turns tokens into rows; this is a narrow step, so all
    rows of one text stay in the task that read it.  A row names the token's
    neighbours by their places in the array, so Spark copies them for the rows
@@ -51,6 +51,8 @@ EXCLAMATION_EACH, EXCLAMATION_MAX = 0.292, 4  # per "!", counted up to four
 QUESTION_EACH, QUESTION_MANY = 0.18, 0.96  # per "?" for two or three, flat above three
 NORMALIZATION_ALPHA = 15.0  # compound = S / sqrt(S^2 + alpha)
 
+RULE_WORDS = ("never", "so", "this", "kind", "sort", "of", "least", "at", "very")  # told apart by their place here
+
 NANO = 1_000_000_000  # values are summed as integers of 1e-9
 
 
@@ -111,81 +113,85 @@ def token_rows(
 ) -> DataFrame:
     """One row per sentiment-bearing token (plus one anchor row per text).
 
-    Output: keys, n_tok, cap_diff, but_at, emph_nano, pos, tok, the
-    predecessors p1..p3 with their lexicon entries, and the token's own entry.
+    Output: keys, carry, n_tok, emph_nano, pos, tok, the token's own lexicon
+    entry and those of its three predecessors, and what the rules ask about them.
     """
     text = F.col(text_col)
-    toks = scoring_tokens(text)
     carried = [F.col(c).alias(f"_{c}") for c in carry]
-    staged = df.select(*keys, *carried, toks.alias("_toks"), _emphasis_nano(text).alias("emph_nano"))
+    staged = df.select(*keys, *carried, scoring_tokens(text).alias("_toks"), _emphasis_nano(text).alias("emph_nano"))
     t = F.col("_toks")
-    n = F.when(t.isNotNull(), F.size(t))  # size() of null depends on settings
-
+    # Lower-casing a text's tokens together is several times faster than one by one.
     lowered = F.split(F.lower(F.concat_ws(" ", t)), " ")
-    # Review-level facts are computed in their own projection below the
+    # Review-level facts are computed in their own projections below the
     # generator.  Expressions placed in the same select as a generator are
     # evaluated after it, once per exploded row, which would make each of them
     # quadratic in the text length.
-    facts = staged.select(
+    facts = staged.select("*", lowered.alias("_low")).select(
         *keys,
         *[f"_{c}" for c in carry],
-        n.alias("n_tok"),
+        F.when(t.isNotNull(), F.size(t)).alias("n_tok"),  # size() of null depends on settings
         # Asked for upper-case words only, so the text has one of these already.
         F.exists(t, lambda w: ~is_upper(w)).alias("cap_diff"),
-        F.array_position(lowered, "but").cast("int").alias("but_at"),
+        F.array_position("_low", "but").cast("int").alias("but_at"),
         "emph_nano",
         "_toks",
+        "_low",
     )
-    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
-    exploded = facts.select("*", F.posexplode_outer("_toks").alias("pos", "tok")).select(
+    # A text without tokens has one empty word here, so every text has a first row.
+    # Without "outer", Spark would tokenise every text a second time to leave out empty ones.
+    words = facts.select("*", F.posexplode_outer("_low").alias("pos", "low0"))
+    exploded = words.select(
         *keys,
-        *[F.when(first, F.col(f"_{c}")).alias(c) for c in carry],
+        *[F.when(F.col("pos") == 0, F.col(f"_{c}")).alias(c) for c in carry],
         "n_tok",
         "cap_diff",
         "but_at",
         "emph_nano",
         "pos",
-        "tok",
-        *[F.get("_toks", F.col("pos") - d).alias(f"p{d}") for d in (1, 2, 3)],
-        F.get("_toks", F.col("pos") + 1).alias("n1"),
+        "low0",
+        F.get("_toks", F.col("pos")).alias("tok"),
+        F.get("_low", F.col("pos") + 1).alias("next"),
+        *[F.get("_toks", F.col("pos") - d).alias(f"tok{d}") for d in (1, 2, 3)],
+        *[F.get("_low", F.col("pos") - d).alias(f"low{d}") for d in (1, 2, 3)],
     )
-
     side = _lexicon_side(lexicon, release)
-    looked = _lookup(exploded, side, F.lower(F.col("tok")), "0", release)
-    # Keep sentiment-bearing tokens, and position 0 (or the empty-text row) as an
-    # anchor so every text reaches the aggregate.
-    looked = looked.where(F.col("val0").isNotNull() | F.col("pos").isNull() | (F.col("pos") == 0))
-    # A step with a lambda is not fused with its neighbours.  Fused, the words'
-    # tests and the rules make one method of over 8,000 bytes, which the JVM
-    # never compiles.
-    before = F.transform(F.array("p1", "p2", "p3"), F.lower)
-    looked = looked.select("*", F.when(F.col("val0").isNotNull(), before).alias("low"), *_context())
+    looked = _lookup(exploded, side, F.col("low0"), "0", release)
+    # Keep sentiment-bearing tokens, and position 0 as an anchor so every text reaches the aggregate.
+    looked = looked.where(F.col("val0").isNotNull() | (F.col("pos") == 0))
+    looked = looked.select(
+        *keys,
+        *carry,
+        "n_tok",
+        "emph_nano",
+        "but_at",
+        "pos",
+        "tok",
+        "val0",
+        "boost0",
+        ((F.col("low0") == "kind") & F.coalesce(F.col("next") == "of", F.lit(False))).alias("kind_of"),
+        _caps("tok", "low0").alias("caps0"),
+        *[_caps(f"tok{d}", f"low{d}").alias(f"caps{d}") for d in (1, 2, 3)],
+        *[f"low{d}" for d in (1, 2, 3)],
+        *[F.coalesce(F.find_in_set(f"low{d}", F.lit(",".join(RULE_WORDS))), F.lit(0)).alias(f"word{d}") for d in (1, 2, 3)],
+    )
     for d in (1, 2, 3):
-        key = F.get("low", F.lit(d - 1))
-        looked = _lookup(looked, side, key, str(d), release)
+        looked = _lookup(looked, side, F.col(f"low{d}"), str(d), release)
     return looked
 
 
-def _context() -> list[Column]:
-    """What the rules ask about a token's own spelling and that of its neighbours."""
-    low = {d: F.lower(F.col(f"p{d}")) for d in (1, 2, 3)}
-    so_this = {d: low[d].isin("so", "this") for d in (1, 2)}
-    tests = {
-        "kind_of": (F.lower(F.col("tok")) == "kind") & (F.lower(F.col("n1")) == "of"),
-        "never_so2": (low[2] == "never") & so_this[1],
-        "never_so3": ((low[3] == "never") & so_this[2]) | so_this[1],
-        "hedged": (low[3].isin("kind", "sort") & (low[2] == "of")) | (low[2].isin("kind", "sort") & (low[1] == "of")),
-        "least": (low[1] == "least") & ~F.coalesce(low[2].isin("at", "very"), F.lit(False)),
-        "caps0": is_upper(F.col("tok")) & F.col("cap_diff"),
-    }
-    for d in (1, 2, 3):
-        tests[f"caps{d}"] = is_upper(F.col(f"p{d}")) & F.col("cap_diff")
-        tests[f"not{d}"] = low[d].contains("n't")
-    return [F.coalesce(test, F.lit(False)).alias(name) for name, test in tests.items()]
+def _caps(tok: str, low: str) -> Column:
+    """Whether a token, given with its lower-case form, is upper case in a text that is not so throughout."""
+    word = F.col(tok)
+    return F.coalesce((word != F.col(low)) & (F.upper(word) == word) & F.col("cap_diff"), F.lit(False))
+
+
+def _is_word(d: int, *words: str) -> Column:
+    """Whether the token ``d`` places back is one of these ``RULE_WORDS``."""
+    return F.col(f"word{d}").isin(*(RULE_WORDS.index(w) + 1 for w in words))
 
 
 def _negated(d: int) -> Column:
-    return F.coalesce(F.col(f"neg{d}"), F.lit(False)) | F.col(f"not{d}")
+    return F.coalesce(F.col(f"neg{d}"), F.lit(False)) | F.col(f"low{d}").contains("n't")
 
 
 def token_values(rows: DataFrame) -> DataFrame:
@@ -202,38 +208,38 @@ def token_values(rows: DataFrame) -> DataFrame:
             F.when(v > 0, v + F.lit(CAPS_INCREMENT)).otherwise(v - F.lit(CAPS_INCREMENT)),
         ).otherwise(v),
     )
+    never_so2 = _is_word(2, "never") & _is_word(1, "so", "this")
+    never_so3 = (_is_word(3, "never") & _is_word(2, "so", "this")) | _is_word(1, "so", "this")
+    hedged = (_is_word(3, "kind", "sort") & _is_word(2, "of")) | (_is_word(2, "kind", "sort") & _is_word(1, "of"))
     prev = "v_base"
     for d in (1, 2, 3):
         cur = F.col(prev)
-        ran = F.col(f"p{d}").isNotNull() & F.col(f"val{d}").isNull()
+        ran = F.col(f"low{d}").isNotNull() & F.col(f"val{d}").isNull()
         boost = F.col(f"boost{d}")
         scalar = boost + F.when(F.col(f"caps{d}"), F.lit(CAPS_INCREMENT)).otherwise(F.lit(0.0))
         scalar = F.when(cur < 0, -scalar).otherwise(scalar) * F.lit(DISTANCE_SCALE[d])
-        boosted = F.when(boost.isNotNull(), cur + scalar).otherwise(cur)
-        out = out.withColumn(f"v_boost{d}", F.when(ran, boosted).otherwise(cur))
+        out = out.withColumn(f"v_boost{d}", F.when(ran & boost.isNotNull(), cur + scalar).otherwise(cur))
         b = F.col(f"v_boost{d}")
         if d == 1:
             rule = F.when(_negated(1), b * F.lit(NEGATION_SCALAR)).otherwise(b)
         elif d == 2:
             rule = (
-                F.when(F.col("never_so2"), b * F.lit(NEVER_SO_SCALAR_D2))
+                F.when(never_so2, b * F.lit(NEVER_SO_SCALAR_D2))
                 .when(_negated(2), b * F.lit(NEGATION_SCALAR))
                 .otherwise(b)
             )
         else:
             ruled = (
-                F.when(F.col("never_so3"), b * F.lit(NEVER_SO_SCALAR_D3))
+                F.when(never_so3, b * F.lit(NEVER_SO_SCALAR_D3))
                 .when(_negated(3), b * F.lit(NEGATION_SCALAR))
                 .otherwise(b)
             )
-            rule = F.when(F.col("hedged"), ruled - F.lit(HEDGE_DECREMENT)).otherwise(ruled)
-        out = out.withColumn(f"v_ctx{d}", F.when(ran, rule).otherwise(F.col(f"v_boost{d}")))
+            rule = ruled - F.when(hedged, F.lit(HEDGE_DECREMENT)).otherwise(F.lit(0.0))
+        out = out.withColumn(f"v_ctx{d}", F.when(ran, rule).otherwise(b))
         prev = f"v_ctx{d}"
 
-    out = out.withColumn(
-        "v_least",
-        F.when(F.col("least"), F.col(prev) * F.lit(NEGATION_SCALAR)).otherwise(F.col(prev)),
-    )
+    least = _is_word(1, "least") & ~_is_word(2, "at", "very")
+    out = out.withColumn("v_least", F.when(least, F.col(prev) * F.lit(NEGATION_SCALAR)).otherwise(F.col(prev)))
     but_at = F.col("but_at") - 1
     contrast = (
         F.when((F.col("but_at") > 0) & (F.col("pos") < but_at), F.lit(BUT_BEFORE))

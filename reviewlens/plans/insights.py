@@ -71,7 +71,8 @@ def mention_sentiment(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """
     words = F.array_distinct(normalized_tokens(F.col("line")))
     target = sentiment_class(F.col("score"))
-    mentions = lines.select("review_id", "score", target.alias("target"), F.explode(words).alias("term")).join(terms, "term")
+    # Without "outer", Spark may tokenise every line a second time to leave out empty ones.
+    mentions = lines.select("review_id", "score", target.alias("target"), F.explode_outer(words).alias("term")).join(terms, "term")
     by_review = mentions.groupBy("review_id", "term").agg(
         F.count("*").alias("lines"),
         F.sum("score").alias("score"),

@@ -26,6 +26,16 @@ def test_rules_compile(spark, lexicon, whole_plans, capsys):
     assert sizes and max(sizes) < 8000
 
 
+def test_words_are_prepared_once_for_each_text(spark, lexicon, whole_plans, capsys):
+    """Steps on single words run in compiled code, without a lambda, and no text is cut into words twice."""
+    texts = spark.createDataFrame([(1, "Very good, but not great!")], "k int, text string")
+    score_texts(texts, ["k"], "text", F.broadcast(lexicon), carry=["text"]).explain()
+    plan = capsys.readouterr().out
+    of_words, of_texts = plan.split("Generate posexplode")
+    assert "lambdafunction" not in of_words
+    assert plan.count("regexp_extract_all") == of_texts.count("regexp_extract_all") == 1
+
+
 def test_scoring_tokens_follow_their_description(spark):
     texts = [
         "a I, :) (x) 'tis it's. !!a!! é été, \U0001f600 \U0001f600\U0001f600 --- 5. ab!c $ab ab$ a!b",
