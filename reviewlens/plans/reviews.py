band_class_crosstab: look up grade bands in a list

Symptom: band_class_crosstab spent 763 seconds of JVM CPU for each GB of reviews.
Evidence: The filter on the band repeated the grade's parsing dozens of times. The generated read step had a method of 21,725 bytes; the JVM interprets methods over 8,000 bytes and never compiles them.
Fix: The band is looked up by the grade in a short constant list, so the filter names the grade once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1033 -> 613 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 76 -> 42 s, peak JVM execution memory of a task 219 -> 219 MB; at 6 GB of input CPU 5089 -> 2744 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 132 -> 73 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 942 -> 638 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 72 -> 46 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -32,13 +32,14 @@ from reviewlens.sources.tables import REVIEWS_SCHEMA
 GRADE_BANDS = (("96-100", 96, 100), ("90-95", 90, 95), ("80-89", 80, 89), ("70-79", 70, 79))
 
 
-def grade_band(grade):
-    """Band label of a grade, or null below 70 / for a null grade."""
-    expr = None
-    for label, lo, hi in GRADE_BANDS:
-        cond = grade.between(lo, hi)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr
+def grade_band(grade: Column) -> Column:
+    """Band label of a grade, or null below 70 / for a null grade.
+
+    The label is looked up by the grade, so that a filter on the band names the
+    grade only once: Spark repeats the grade's parsing wherever a filter names it.
+    """
+    labels = [next((label for label, lo, hi in GRADE_BANDS if lo <= g <= hi), None) for g in range(101)]
+    return F.get(F.array(*[F.lit(label) for label in labels]), grade)
 
 
 def band_domain(spark: SparkSession) -> DataFrame:

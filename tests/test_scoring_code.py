@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators.sentiment import score_texts, scoring_tokens
+from reviewlens.plans.sentiment import band_class_crosstab
 
 
 @pytest.fixture
@@ -26,6 +27,13 @@ def test_rules_compile(spark, lexicon, whole_plans, capsys):
     assert sizes and max(sizes) < 8000
 
 
+def test_reading_reviews_by_grade_band_compiles(spark, small_dir, whole_plans, capsys):
+    """Reviews without a band are left out where the texts are read, in code that is short enough to compile."""
+    band_class_crosstab(spark, small_dir).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_words_are_prepared_once_for_each_text(spark, lexicon, whole_plans, capsys):
     """Steps on single words run in compiled code, without a lambda, and no text is cut into words twice."""
     texts = spark.createDataFrame([(1, "Very good, but not great!")], "k int, text string")
