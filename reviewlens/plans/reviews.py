band_class_crosstab: fixed bands and classes need no Python workers

Symptom: band_class_crosstab started Python workers and 36 tasks to list its eight result cells.
Evidence: The lists of bands and classes were made as Python rows. Their cross join became a cartesian product, which read them again for each pair of partitions: 16 seconds of Python CPU for each GB of reviews.
Fix: Both lists are constant rows of the plan, so Spark broadcasts one of them and reads the other once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1033 -> 613 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 76 -> 42 s, peak JVM execution memory of a task 219 -> 219 MB; at 6 GB of input CPU 5089 -> 2744 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 132 -> 73 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 942 -> 638 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 72 -> 46 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -44,7 +44,8 @@ def grade_band(grade: Column) -> Column:
 
 def band_domain(spark: SparkSession) -> DataFrame:
     """The four band labels, for zero-filling per-band results."""
-    return spark.createDataFrame([(label,) for label, _, _ in GRADE_BANDS], "band string")
+    labels = ", ".join(f"('{label}')" for label, _, _ in GRADE_BANDS)
+    return spark.sql(f"VALUES {labels} AS bands(band)")
 
 
 # ---------------------------------------------------------------- profiling

@@ -46,7 +46,7 @@ SCORES_CSV_SCHEMA = StructType(
 
 def class_domain(spark: SparkSession) -> DataFrame:
     """The two sentiment classes, for zero-filling per-class results."""
-    return spark.createDataFrame([(0,), (1,)], "target int")
+    return spark.sql("VALUES (0), (1) AS classes(target)")
 
 
 def scored_reviews(spark: SparkSession, data_dir: str, breakdown: bool = False) -> DataFrame:

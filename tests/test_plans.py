@@ -24,6 +24,12 @@ def test_no_python_on_executors(spark, small_dir, query):
         assert node not in plan
 
 
+@pytest.mark.parametrize("query", [reviews.grade_band_shares, sentiment.band_class_crosstab, sentiment.length_by_class])
+def test_fixed_bands_and_classes_need_no_python_workers(spark, small_dir, query):
+    plan = executed(query(spark, small_dir))
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan and "CartesianProduct" not in plan
+
+
 def test_lexicon_lookups_are_broadcast(spark, small_dir):
     plan = executed(sentiment.review_scores(spark, small_dir))
     assert plan.count("BroadcastHashJoin") >= 4
