@@ -66,29 +66,21 @@ def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def mention_sentiment(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """Sentiment of scored lines (review_id, line, score) for each of ``terms`` that they mention.
 
-    Lines lie together by review, so each review's mentions are summed in place
-    and a common noun sends one row a review to the final sums at most.
+    Lines lie together by review, so each review's mentions are put in order by
+    term in place, and the first one of a term counts the review.  A task sums
+    by term only; it holds no sums for each review.
     """
     words = F.array_distinct(normalized_tokens(F.col("line")))
-    target = sentiment_class(F.col("score"))
     # Without "outer", Spark may tokenise every line a second time to leave out empty ones.
-    mentions = lines.select("review_id", "score", target.alias("target"), F.explode_outer(words).alias("term")).join(terms, "term")
-    by_review = mentions.groupBy("review_id", "term").agg(
+    mentions = lines.select("review_id", "score", F.explode_outer(words).alias("term")).join(terms, "term")
+    before = F.lag("term").over(Window.partitionBy("review_id").orderBy("term"))
+    target = sentiment_class(F.col("score"))
+    marked = mentions.select("term", "score", target.alias("target"), (~before.eqNullSafe(F.col("term"))).alias("first"))
+    return marked.groupBy("term").agg(
         F.count("*").alias("lines"),
-        F.sum("score").alias("score"),
-        F.count("score").alias("scored"),
-        F.count("target").alias("classed"),
-        F.count_if(F.col("target") == 1).alias("positive"),
-    )
-
-    def ratio(n: str, of: str) -> Column:
-        return F.when(F.sum(of) > 0, F.sum(n) / F.sum(of))
-
-    return by_review.groupBy("term").agg(
-        F.sum("lines").alias("lines"),
-        F.count("*").alias("reviews"),
-        ratio("score", "scored").alias("mean_score"),
-        ratio("positive", "classed").alias("positive_share"),
+        F.count_if("first").alias("reviews"),
+        F.avg("score").alias("mean_score"),
+        F.avg("target").alias("positive_share"),
     )
 
 
