@@ -257,9 +257,19 @@ def distinct_texts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts shared by two or more distinct reviews, compared exactly."""
+    """Texts shared by two or more distinct reviews, compared exactly.
+
+    A review is alone if no other has its text's hash.  Those reviews are left out
+    before texts are brought together, so few texts are shuffled a second time.
+    """
+    hashed = raw_reviews(spark, data_dir).where("text <> ''").select("review_id", F.xxhash64("text").alias("hash"))
+    by_hash = hashed.groupBy("hash").agg(
+        F.min("review_id").alias("review_id"), F.max("review_id").alias("last"), F.bool_or(F.col("review_id").isNull()).alias("unnamed")
+    )
+    alone = by_hash.where("review_id = last and not unnamed").select("review_id")
     reviews = distinct_reviews(spark, data_dir).where(F.col("text").isNotNull() & (F.col("text") != ""))
-    grouped = reviews.groupBy("text").agg(
+    # The list grows with the table, so each task looks up its own part of it; nothing is broadcast.
+    grouped = reviews.join(alone.hint("shuffle_hash"), "review_id", "left_anti").groupBy("text").agg(
         F.count("*").alias("n_reviews"), F.min("review_id").alias("min_review_id"), F.max("review_id").alias("max_review_id")
     )
     return grouped.where(F.col("n_reviews") >= 2)
